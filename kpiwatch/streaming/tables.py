@@ -1,0 +1,93 @@
+"""Latest-wins upserts into Parquet tables, safe to rerun.
+
+Without a transactional table format the target is kept as *versions*:
+``<target>/v=<n>`` holds a complete copy of the table and a version is only
+read once its ``_SUCCESS`` marker exists.  An upsert reads the newest
+complete version, merges the new rows with the latest-wins rule (a
+``max_by`` per key, so an older version arriving late never replaces a newer
+one and a replayed batch changes nothing) and writes the next version.
+Streaming jobs name the version after the micro-batch id, which makes a
+replayed batch overwrite exactly the version it wrote before.
+
+On a platform with a transactional table format this module is where a
+``MERGE INTO`` would go.
+"""
+
+from __future__ import annotations
+
+import os
+import re
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_VERSION = re.compile(r"^v=(\d+)$")
+
+
+def _local(path: str) -> str | None:
+    if path.startswith("file:"):
+        return path[5:]
+    if "://" in path:
+        return None
+    return path
+
+
+def _fs_versions(spark: SparkSession, target: str) -> list[int]:
+    """Complete versions under ``target``, newest last (any Hadoop file system)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(target)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    out = []
+    for st in fs.listStatus(hpath):
+        m = _VERSION.match(st.getPath().getName())
+        if m and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+            out.append(int(m.group(1)))
+    return sorted(out)
+
+
+def latest_version(spark: SparkSession, target: str, below: int | None = None) -> int | None:
+    versions = [v for v in _fs_versions(spark, target) if below is None or v < below]
+    return versions[-1] if versions else None
+
+
+def read_current(spark: SparkSession, target: str, schema=None, below: int | None = None) -> DataFrame | None:
+    """The newest complete version of the table (optionally older than ``below``)."""
+    v = latest_version(spark, target, below)
+    if v is None:
+        return None
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{target.rstrip('/')}/v={v}")
+
+
+def merge_latest(current: DataFrame | None, updates: DataFrame, keys: list[str],
+                 order: list[str]) -> DataFrame:
+    """Latest row per key among the current table and the updates."""
+    rows = updates if current is None else current.unionByName(updates)
+    cols = rows.columns
+    return (rows.groupBy(*keys)
+            .agg(F.max_by(F.struct(*cols), F.struct(*order)).alias("_r"))
+            .select(*[F.col(f"_r.{c}").alias(c) for c in cols]))
+
+
+def write_version(df: DataFrame, target: str, version: int) -> str:
+    path = f"{target.rstrip('/')}/v={version}"
+    df.write.mode("overwrite").parquet(path)
+    return path
+
+
+def upsert_latest(spark: SparkSession, updates: DataFrame, target: str, keys: list[str],
+                  order: list[str], version: int | None = None) -> DataFrame:
+    """Merge ``updates`` into ``target`` by key, latest ``order`` wins; returns the new table.
+
+    ``version`` defaults to one past the newest version.  Passing the same
+    version again (a replay) rebuilds it from the version before it.
+    """
+    if version is None:
+        last = latest_version(spark, target)
+        version = 0 if last is None else last + 1
+    current = read_current(spark, target, updates.schema, below=version)
+    merged = merge_latest(current, updates, keys, order)
+    path = write_version(merged, target, version)
+    return spark.read.parquet(path)
