@@ -19,18 +19,20 @@ def _decimal(x: Column) -> Column:
     return x.try_cast(_DEC)
 
 
-def _fixed(x: Column, digits: int, grouped: bool) -> Column:
-    """``x`` (a double) rounded half away from zero and printed with ``digits`` decimals."""
-    d = F.round(_decimal(x), digits)
+def _print(d: Column, digits: int, grouped: bool) -> Column:
+    """Print an already rounded decimal with exactly ``digits`` decimals."""
     if grouped:
         return F.format_number(d, digits)
-    fmt = f"%.{digits}f"
-    return F.format_string(fmt, d)
+    return d.cast(f"decimal(38,{digits})").cast("string")
+
+
+def _fixed(x: Column, digits: int, grouped: bool) -> Column:
+    """``x`` (a double) rounded half away from zero and printed with ``digits`` decimals."""
+    return _print(F.round(_decimal(x), digits), digits, grouped)
 
 
 def _fixed_scaled(x: Column, factor: float, digits: int, grouped: bool) -> Column:
-    d = F.round(_decimal(x) * F.lit(factor).cast("decimal(20,6)"), digits)
-    return F.format_number(d, digits) if grouped else F.format_string(f"%.{digits}f", d)
+    return _print(F.round(_decimal(x) * F.lit(factor).cast("decimal(20,6)"), digits), digits, grouped)
 
 
 def format_value(value: Column, value_format: Column) -> Column:
