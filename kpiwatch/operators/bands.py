@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
 # Frequency presets: rows per window (and seasonal lag) for each grain.
 FREQUENCY_WINDOWS = {"daily": 365, "weekly": 52, "monthly": 12, "quarterly": 4}
@@ -47,8 +48,15 @@ def check_window(window: int) -> None:
 def band_stats(df: DataFrame, value: str, keys: list[str], order: str,
                window: int = DEFAULT_WINDOW, center: str = "center",
                deviation: str = "_dev") -> DataFrame:
-    """Add the rolling centre and deviation columns (independent of ``k``)."""
+    """Add the rolling centre and deviation columns (independent of ``k``).
+
+    Integer-valued series (counts, e.g. the daily preset's 365-row window)
+    use exact prefix sums, which cost O(rows) whatever the window; other
+    series aggregate their sliding frame directly.
+    """
     check_window(window)
+    if isinstance(df.schema[value].dataType, IntegralType):
+        return _integral_band_stats(df, value, keys, order, window, center, deviation)
     w = Window.partitionBy(*keys).orderBy(order).rowsBetween(-(window - 1), Window.currentRow)
     v = F.col(value)
     n = F.count(v).over(w)
@@ -61,6 +69,35 @@ def band_stats(df: DataFrame, value: str, keys: list[str], order: str,
     })
 
 
+def _integral_band_stats(df: DataFrame, value: str, keys: list[str], order: str, window: int,
+                         center: str, deviation: str) -> DataFrame:
+    """Rolling mean and sample deviation of an integer series from exact running sums.
+
+    Running count, sum and sum of squares (as exact decimals) minus their
+    values ``window`` rows earlier give each frame's figures without
+    revisiting the frame.  The variance ``(n * sumsq - sum^2) / (n (n - 1))``
+    is computed exactly, so a flat frame has deviation exactly 0.
+    """
+    w = Window.partitionBy(*keys).orderBy(order)
+    running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    v = F.col(value).cast("decimal(38,0)")
+    cols = {"__c": F.count(v).over(running), "__s": F.sum(v).over(running),
+            "__q": F.sum(v * v).over(running)}
+    out = df.withColumns(cols)
+    zero = F.lit(0).cast("decimal(38,0)")
+    n = F.col("__c") - F.coalesce(F.lag("__c", window).over(w), F.lit(0))
+    total = F.coalesce(F.col("__s"), zero) - F.coalesce(F.lag("__s", window).over(w), zero)
+    squares = F.coalesce(F.col("__q"), zero) - F.coalesce(F.lag("__q", window).over(w), zero)
+    out = out.withColumns({"__n": n, "__t": total, "__sq": squares})
+    ready = F.col("__n") >= min_history(window)
+    spread = (F.col("__n") * F.col("__sq") - F.col("__t") * F.col("__t")).cast("double")
+    var = spread / (F.col("__n") * (F.col("__n") - 1)).cast("double")
+    return out.withColumns({
+        center: F.when(ready, F.col("__t").cast("double") / F.col("__n").cast("double")),
+        deviation: F.when(ready, F.when(spread <= 0, F.lit(0.0)).otherwise(F.sqrt(var))),
+    }).drop("__c", "__s", "__q", "__n", "__t", "__sq")
+
+
 def band_signal(value: Column, upper: Column, lower: Column, center: Column) -> Column:
     return (F.when(center.isNull(), "warming_up")
             .when(value > upper, "above_band")

@@ -27,7 +27,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiwatch.functions.dates import FAR_PERIOD, GRAIN_MONTHS
-from kpiwatch.operators.common import null_safe_join, union_all
 
 KPI_COLUMNS = [
     "month", "mrr", "arr", "active_customers", "starting_customers", "new_customers",
@@ -67,43 +66,87 @@ def period_spine(facts: DataFrame, keys: tuple[str, ...] = (), grain: str = "mon
 
 
 def period_deltas(facts: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Per ``(keys, period)``: MRR and active-customer deltas, churned and new figures."""
+    """Per ``(keys, period)``: MRR and active-customer deltas, churned and new figures.
+
+    One window pass over the facts of each account (ordered by ``s, e``)
+    finds ``pe``, the furthest inactive period of the account's earlier live
+    intervals; then every fact emits, in a single ``explode``:
+
+    * at ``s``: ``+amount`` if live, and its account as a *new* account;
+    * at ``e``: ``-amount`` if live, ``amount`` as churned MRR, and its
+      account as a *churned* account;
+    * for a live interval reaching past ``pe``: ``+1`` active at
+      ``greatest(s, pe)`` and ``-1`` at ``e`` -- the disjoint pieces of the
+      account's merged intervals.
+
+    Facts are already collapsed per ``(account, s, e)``, so even the hottest
+    account (or the NULL-account group) holds at most months x months rows in
+    the window.  The result also flags the periods where some fact starts
+    (``has_start``), which is all the period spine needs.
+    """
     k = list(keys)
-    s, e, amount = F.col("s"), F.col("e"), F.col("amount")
+    s, e, amount, acct = F.col("s"), F.col("e"), F.col("amount"), F.col("account_id")
     live = s.isNotNull() & (e.isNull() | (e > s))
-    live_facts = facts.filter(live)
-    mrr_up = live_facts.select(*k, s.alias("month"), amount.alias("d_mrr"))
-    mrr_down = live_facts.filter(e.isNotNull()).select(*k, e.alias("month"), (-amount).alias("d_mrr"))
-    churned = facts.filter(e.isNotNull()).select(*k, e.alias("month"), amount.alias("churned_mrr"))
-
-    accounts = facts.filter(F.col("account_id").isNotNull())
-    intervals = (accounts.filter(live)
-                 .select(*k, "account_id", "s", F.coalesce(e, F.lit(FAR_PERIOD).cast("date")).alias("e")))
+    far = F.lit(FAR_PERIOD).cast("date")
+    e_far = F.coalesce(e, far)
+    counted = live & acct.isNotNull()
     prior = (Window.partitionBy(*k, "account_id").orderBy("s", "e")
              .rowsBetween(Window.unboundedPreceding, -1))
-    pieces = (intervals.withColumn("pe", F.max("e").over(prior))
-              .filter(F.col("pe").isNull() | (F.col("e") > F.col("pe")))
-              .withColumn("ps", F.greatest("s", "pe")))
-    far = F.lit(FAR_PERIOD).cast("date")
-    active_up = pieces.select(*k, F.col("ps").alias("month"), F.lit(1).alias("d_active"))
-    active_down = (pieces.filter(F.col("e") != far)
-                   .select(*k, F.col("e").alias("month"), F.lit(-1).alias("d_active")))
-    churned_accounts = (accounts.filter(e.isNotNull()).select(*k, e.alias("month"), "account_id")
-                        .distinct().select(*k, "month", F.lit(1).alias("churned_customers")))
-    new_accounts = (accounts.filter(s.isNotNull()).select(*k, s.alias("month"), "account_id")
-                    .distinct().select(*k, "month", F.lit(1).alias("new_customers")))
-
-    parts = union_all([mrr_up, mrr_down, churned, active_up, active_down,
-                       churned_accounts, new_accounts])
-    return parts.groupBy(*k, "month").agg(
+    t = facts.withColumn("__pe", F.max(F.when(counted, e_far)).over(prior))
+    pe = F.col("__pe")
+    piece = counted & (pe.isNull() | (e_far > pe))
+    dec = "decimal(38,2)"
+    none_dec = F.lit(None).cast(dec)
+    none_str = F.lit(None).cast("string")
+    none_int = F.lit(None).cast("int")
+
+    def point(month, d_mrr, churned, churn_acct, new_acct, d_active, is_start):
+        return F.struct(month.alias("month"), d_mrr.cast(dec).alias("d_mrr"), churned.cast(dec).alias("churned_mrr"),
+                        churn_acct.alias("churn_acct"), new_acct.alias("new_acct"),
+                        d_active.alias("d_active"), F.lit(is_start).alias("is_start"))
+
+    events = F.array(
+        point(s, F.when(live, amount), none_dec, none_str, acct, none_int, True),
+        point(e, F.when(live, -amount), amount, acct, none_str, none_int, False),
+        point(F.when(piece, F.greatest(s, pe)), none_dec, none_dec, none_str, none_str, F.lit(1), False),
+        point(F.when(piece & e.isNotNull(), e), none_dec, none_dec, none_str, none_str, F.lit(-1), False),
+    )
+    rows = (t.select(*k, F.explode(events).alias("p")).select(*k, "p.*")
+            .filter(F.col("month").isNotNull()))
+    return rows.groupBy(*k, "month").agg(
         F.sum("d_mrr").alias("d_mrr"),
         F.sum("d_active").alias("d_active"),
         F.sum("churned_mrr").alias("churned_mrr"),
-        F.sum("churned_customers").alias("churned_customers"),
-        F.sum("new_customers").alias("new_customers"),
+        F.count_distinct("churn_acct").alias("churned_customers"),
+        F.count_distinct("new_acct").alias("new_customers"),
+        F.max("is_start").alias("has_start"),
     )
 
 
+def fill_spine(deltas: DataFrame, keys: tuple[str, ...] = (), grain: str = "month") -> DataFrame:
+    """Gap-free periods from the first start to the last start or inactive period.
+
+    Each delta row is expanded to the periods up to the next delta row
+    (``lead``), so empty periods appear with zero deltas -- no join with a
+    separate calendar.  Periods before the first start (churn dated before
+    any subscription began) fall off.
+    """
+    k = list(keys)
+    step_months = GRAIN_MONTHS[grain]
+    wk = Window.partitionBy(*k).orderBy("month")
+    nxt = F.lead("month").over(wk)
+    t = deltas.withColumn("__next", nxt).withColumn(
+        "__fill", F.explode(F.sequence(F.col("month"),
+                                       F.coalesce(F.add_months(F.col("__next"), -step_months), F.col("month")),
+                                       F.expr(f"INTERVAL {step_months} MONTH"))))
+    own = F.col("__fill") == F.col("month")
+    t = t.select(*k, F.col("__fill").alias("month"),
+                 *[F.when(own, F.col(c)).alias(c) for c in
+                   ("d_mrr", "d_active", "churned_mrr", "churned_customers", "new_customers", "has_start")])
+    lo = F.min(F.when(F.col("has_start"), F.col("month"))).over(Window.partitionBy(*k))
+    return t.withColumn("__lo", lo).filter(F.col("month") >= F.col("__lo")).drop("__lo", "has_start")
+
+
 def kpi_table(facts: DataFrame, keys: tuple[str, ...] = (), grain: str = "month",
               gross_margin: float = DEFAULT_GROSS_MARGIN, fill_growth: bool = False) -> DataFrame:
     """The 22-column KPI table (after ``keys``) from lifecycle facts.
@@ -112,10 +155,7 @@ def kpi_table(facts: DataFrame, keys: tuple[str, ...] = (), grain: str = "month"
     forward before taking growth rates (only ARPU can be missing).
     """
     k = list(keys)
-    spine = period_spine(facts, keys, grain)
-    deltas = period_deltas(facts, keys)
-    on = k + ["month"]
-    base = (spine.join(deltas, on, "left") if not k else null_safe_join(spine, deltas, on, "left"))
+    base = fill_spine(period_deltas(facts, keys), keys, grain)
     zero_dec = F.lit(0).cast("decimal(38,2)")
     base = base.select(
         *k, "month",

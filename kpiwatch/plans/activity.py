@@ -12,6 +12,7 @@ from kpiwatch.operators.kpis import period_deltas, period_spine
 from kpiwatch.operators.lifecycle import latest_versions
 from kpiwatch.plans import kpi_reports
 from kpiwatch.sources.headers import SUBSCRIPTION_ROLES, bind_roles, normalize_headers
+from kpiwatch.session import materialize
 from kpiwatch.sources.tables import read_table
 
 USAGE_MULTIPLIER = 1.25
@@ -151,7 +152,7 @@ def revenue_cohorts_by_referral(spark: SparkSession, data_dir: str) -> DataFrame
     so no account is ever expanded to months.  Running sums run over the KPI
     month range of each cohort; rows before the cohort month are cut after.
     """
-    facts = kpi_reports.account_churn_facts(spark, data_dir)
+    facts = materialize(kpi_reports.account_churn_facts(spark, data_dir))
     accounts = read_table(spark, data_dir, "accounts").select(
         "account_id", F.lower(F.trim(F.col("referral_source"))).alias("referral_source"),
         F.trunc("signup_date", "month").alias("cohort_month"))

@@ -15,6 +15,7 @@ from kpiwatch.sources.headers import (
     CHURN_ROLES, SUBSCRIPTION_ROLES, binding_rows,
 )
 from kpiwatch.sources.tables import read_table
+from kpiwatch.session import materialize
 
 
 def account_churn_facts(spark: SparkSession, data_dir: str, grain: str = "month") -> DataFrame:
@@ -86,23 +87,28 @@ def active_customers_approx(spark: SparkSession, data_dir: str, lg_config_k: int
 
     For very large books: one HyperLogLog sketch of account ids is built per
     ``(s, e)`` pair of lifecycle facts (map-side, so account ids are never
-    shuffled), each pair's sketch is replicated to the months it covers (at
-    most months x months pairs in all, whatever the row count) and the
-    sketches of a month are unioned.  ``lg_config_k = 12`` gives about 1.6%
-    relative error; small counts are exact.
+    shuffled), and this months-x-months table is saved once.  Each live
+    pair's sketch is replicated to the months it covers and unioned per
+    month; new customers union the sketches sharing a start.
+    ``lg_config_k = 12`` gives about 1.6% relative error; small counts are exact.
     """
-    from kpiwatch.operators.kpis import period_spine
-    facts = account_churn_facts(spark, data_dir).filter(F.col("account_id").isNotNull())
-    spine = period_spine(account_churn_facts(spark, data_dir))
-    hi = spine.select(F.max("month")).scalar()
+    facts = account_churn_facts(spark, data_dir)
     s, e = F.col("s"), F.col("e")
-    pairs = (facts.filter(s.isNotNull() & (e.isNull() | (e > s)))
-             .groupBy("s", "e").agg(F.hll_sketch_agg("account_id", lg_config_k).alias("sk")))
-    active = (pairs.select(F.explode(F.sequence(s, F.coalesce(F.add_months(e, -1), hi),
-                                                F.expr("INTERVAL 1 MONTH"))).alias("month"), "sk")
+    pairs = materialize(facts.groupBy("s", "e").agg(
+        F.hll_sketch_agg(F.col("account_id"), lg_config_k).alias("sk"),
+        F.count(F.col("account_id")).alias("n_accounts")))
+    bounds = pairs.agg(F.min("s").alias("lo"), F.greatest(F.max("s"), F.max("e")).alias("hi")).first()
+    if bounds.lo is None:
+        return spark.createDataFrame([], "month date, approx_active_customers bigint, approx_new_customers bigint")
+    lo, hi = F.lit(bounds.lo), F.lit(bounds.hi)
+    step = F.expr("INTERVAL 1 MONTH")
+    with_accounts = pairs.filter(F.col("n_accounts") > 0)
+    live = with_accounts.filter(s.isNotNull() & (e.isNull() | (e > s)))
+    active = (live.select(F.explode(F.sequence(s, F.coalesce(F.add_months(e, -1), hi), step)).alias("month"), "sk")
               .groupBy("month").agg(F.hll_sketch_estimate(F.hll_union_agg("sk")).alias("a")))
-    new = (facts.filter(s.isNotNull()).groupBy(s.alias("month"))
-           .agg(F.hll_sketch_estimate(F.hll_sketch_agg("account_id", lg_config_k)).alias("n")))
+    new = (with_accounts.filter(s.isNotNull()).groupBy(s.alias("month"))
+           .agg(F.hll_sketch_estimate(F.hll_union_agg("sk")).alias("n")))
+    spine = spark.range(1).select(F.explode(F.sequence(lo, hi, step)).alias("month"))
     return (spine.join(active, "month", "left").join(new, "month", "left")
             .select("month", F.coalesce("a", F.lit(0)).cast("long").alias("approx_active_customers"),
                     F.coalesce("n", F.lit(0)).cast("long").alias("approx_new_customers")))
@@ -170,7 +176,11 @@ def caution_message(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def period_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """First and last KPI month with ``Jan 2023`` style labels (one row, NULLs when empty)."""
-    t = monthly_kpis(spark, data_dir)
+    return coverage(monthly_kpis(spark, data_dir))
+
+
+def coverage(t: DataFrame) -> DataFrame:
+    """First and last month of a KPI table with their display labels."""
     one = t.agg(F.min("month").alias("first_month"), F.max("month").alias("last_month"))
     return one.select("first_month", "last_month",
                       month_year_label(F.col("first_month")).alias("first_label"),
@@ -179,7 +189,11 @@ def period_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each KPI row as a JSON record, NULLs written as ``null`` and months as ``yyyy-MM-dd``."""
-    t = monthly_kpis(spark, data_dir)
+    return json_records(monthly_kpis(spark, data_dir))
+
+
+def json_records(t: DataFrame) -> DataFrame:
+    """``(month, record)`` with the KPI row as a JSON object."""
     record = F.to_json(F.struct(*[F.date_format("month", "yyyy-MM-dd").alias("month")]
                                 + [F.col(c) for c in KPI_COLUMNS[1:]]),
                        {"ignoreNullFields": "false"})

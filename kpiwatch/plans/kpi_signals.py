@@ -17,6 +17,7 @@ from kpiwatch.operators.kpis import KPI_COLUMNS, SIGNAL_METRICS, kpi_long_form
 from kpiwatch.operators.summary import SUMMARY_COLUMNS, signal_frame, summarize
 from kpiwatch.operators.views import last_n, view_size
 from kpiwatch.plans import kpi_reports
+from kpiwatch.session import materialize
 from kpiwatch.sources.tables import read_table
 
 BAND_COLUMNS = ["center", "upper", "lower", "signal"]
@@ -95,21 +96,20 @@ def run_board_build(spark: SparkSession, data_dir: str, out_dir: str) -> dict[st
     ``coverage/`` the covered month range.
     """
     out = out_dir.rstrip("/")
-    kpis = kpi_reports.monthly_kpis(spark, data_dir)
+    kpis = materialize(kpi_reports.monthly_kpis(spark, data_dir))
     kpis.write.mode("overwrite").option("header", True).csv(f"{out}/kpis")
     banded = board_bands(kpis)
     wide_scenario_table(kpis, banded).write.mode("overwrite").partitionBy("scenario_id") \
         .option("header", True).csv(f"{out}/scenarios")
-    kpi_reports.kpi_json_export(spark, data_dir).select(F.col("record").alias("value")) \
+    kpi_reports.json_records(kpis).select(F.col("record").alias("value")) \
         .write.mode("overwrite").text(f"{out}/records")
-    kpi_reports.period_coverage(spark, data_dir).write.mode("overwrite").option("header", True) \
-        .csv(f"{out}/coverage")
+    kpi_reports.coverage(kpis).write.mode("overwrite").option("header", True).csv(f"{out}/coverage")
     return {name: f"{out}/{name}" for name in ("kpis", "scenarios", "records", "coverage")}
 
 
 def run_segment_scenario_bands(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """One wide table per scenario, partitioned by segment."""
-    kpis = kpi_reports.segment_monthly_kpis(spark, data_dir)
+    kpis = materialize(kpi_reports.segment_monthly_kpis(spark, data_dir))
     wide = wide_scenario_table(kpis, board_bands(kpis, ("segment",)), ("segment",))
     wide.write.mode("overwrite").partitionBy("scenario_id", "segment").parquet(out_dir)
 
@@ -119,32 +119,29 @@ def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         "metric", F.col("label").alias("metric_label_text"), "value_format", "direction")
 
 
-def _kpi_caution_flag(kpis: DataFrame, keys: tuple[str, ...]) -> DataFrame:
-    """Per ``(keys, month, metric)`` the metric's own caution flag."""
-    flags = F.array(
-        F.struct(F.lit("customer_churn_rate").alias("metric"), F.col("customer_churn_caution").alias("caution")),
-        F.struct(F.lit("revenue_churn_rate").alias("metric"), F.col("revenue_churn_caution").alias("caution")),
-    )
-    return kpis.select(*keys, "month", F.inline(flags))
+def kpi_signal_long(kpis: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """The five KPI signals as ``(keys..., metric, month, value, caution)`` in one pass.
+
+    ``caution`` is the metric's own small-base flag (churn metrics only).
+    """
+    own_flag = {"customer_churn_rate": "customer_churn_caution", "revenue_churn_rate": "revenue_churn_caution"}
+    points = F.array(*[
+        F.struct(F.lit(m).alias("metric"), F.col(m).cast("double").alias("value"),
+                 (F.coalesce(F.col(own_flag[m]), F.lit(False)) if m in own_flag else F.lit(False)).alias("caution"))
+        for m in SIGNAL_METRICS])
+    return kpis.select(*keys, "month", F.inline(points))
 
 
 def kpi_signal_frame(spark: SparkSession, data_dir: str, kpis: DataFrame,
                      keys: tuple[str, ...] = ()) -> DataFrame:
     """Every signal of every KPI series, with catalog metadata and the caution flag."""
-    long = kpi_signal_series(kpis, keys).join(_catalog(spark, data_dir), "metric", "left")
-    flags = _kpi_caution_flag(kpis, keys)
-    on = [*keys, "month", "metric"]
-    if keys:
-        long = null_safe_join(long, flags, on, "left")
-    else:
-        long = long.join(flags, on, "left")
-    long = long.withColumn("caution", F.coalesce(F.col("caution"), F.lit(False)))
+    long = kpi_signal_long(kpis, keys).join(_catalog(spark, data_dir), "metric", "left")
     return signal_frame(long, [*keys, "metric"], "month", window=DEFAULT_WINDOW, multiplier=BOARD_MULTIPLIER)
 
 
 def signal_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per KPI metric and month: bands, signal, momentum, baseline, latest event and caution."""
-    kpis = kpi_reports.monthly_kpis(spark, data_dir)
+    kpis = materialize(kpi_reports.monthly_kpis(spark, data_dir))
     frame = kpi_signal_frame(spark, data_dir, kpis)
     events = ev.current_events(read_table(spark, data_dir, "business_events"))
     asof = ev.events_asof(kpis.select(F.col("month").alias("period")), events).withColumnRenamed("period", "month")
@@ -201,7 +198,7 @@ def event_asof(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def event_explained_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """KPI alert points with the as-of event and whether it is recent enough to explain them."""
-    kpis = kpi_reports.monthly_kpis(spark, data_dir)
+    kpis = materialize(kpi_reports.monthly_kpis(spark, data_dir))
     long = kpi_signal_series(kpis)
     banded = add_signal_bands(long, "value", ["metric"], "month", DEFAULT_WINDOW, BOARD_MULTIPLIER)
     alerts = banded.filter(F.col("signal").isin("above_band", "below_band"))
@@ -227,7 +224,7 @@ def month_distance_report(spark: SparkSession, data_dir: str) -> DataFrame:
     The KPI months form a gap-free range, so each event is expanded over the
     range bounds (two scalar subqueries) instead of being paired by a join.
     """
-    kpis = kpi_reports.monthly_kpis(spark, data_dir)
+    kpis = materialize(kpi_reports.monthly_kpis(spark, data_dir))
     lo = kpis.select(F.min("month")).scalar()
     hi = kpis.select(F.max("month")).scalar()
     events = _events(spark, data_dir)

@@ -48,11 +48,9 @@ def account_features(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("u_rows"), F.sum("usage_count").alias("u_count"),
         F.sum("error_count").alias("u_errors"), F.max("usage_date").alias("u_last"))
     sub_map = subs.select("subscription_id", "account_id").filter(F.col("account_id").isNotNull())
-    as_of = per_sub.select(F.max("u_last")).scalar()
     usage_feats = per_sub.join(sub_map, "subscription_id").groupBy("account_id").agg(
         F.sum("u_rows").alias("usage_rows"), F.sum("u_count").alias("usage_count"),
-        F.sum("u_errors").alias("usage_errors"),
-        F.datediff(as_of, F.max("u_last")).alias("days_since_usage"))
+        F.sum("u_errors").alias("usage_errors"), F.max("u_last").alias("u_last"))
     feats = (accounts.select("account_id", "seats", "is_trial", "signup_date", "churn_flag",
                              F.lower(F.trim("plan_tier")).alias("plan"))
              .join(sub_feats, "account_id", "left")
@@ -71,14 +69,14 @@ def account_features(spark: SparkSession, data_dir: str) -> DataFrame:
             "usage_count", "usage_errors")],
         F.coalesce(F.col("satisfaction"), F.lit(3.0)).alias("satisfaction"),
         F.coalesce(F.col("resolution_hours"), F.lit(0.0)).alias("resolution_hours"),
-        F.coalesce(F.col("days_since_usage").cast("double"), F.lit(3650.0)).alias("days_since_usage"),
+        F.coalesce(F.datediff("u_last", "signup_date").cast("double"), F.lit(-1.0)).alias("days_of_usage"),
     )
 
 
 FEATURES = ["seats", "is_trial", "plan_enterprise", "plan_pro", "signup_year", "n_subscriptions",
             "mrr_total", "ended_share", "auto_renew_share", "downgrade_share", "upgrade_share",
             "trial_share", "n_tickets", "escalation_share", "usage_rows", "usage_count", "usage_errors",
-            "satisfaction", "resolution_hours", "days_since_usage"]
+            "satisfaction", "resolution_hours", "days_of_usage"]
 
 
 def train_churn_model(features: DataFrame):

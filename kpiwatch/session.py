@@ -47,3 +47,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
     spark.conf.set("spark.checkpoint.dir", local)
     spark.sparkContext.setCheckpointDir(local)
     return local
+
+
+def materialize(df):
+    """Compute ``df`` once and cut its lineage, in the shared checkpoint folder.
+
+    Used where a small intermediate result (a KPI table, a table of sketches)
+    feeds several branches of one report: each branch then reads the saved
+    result instead of recomputing the whole pipeline, and a lost executor
+    cannot force a recomputation from the raw tables.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
