@@ -12,12 +12,29 @@ from kpiwatch.plans.inputs import (
     account_churn, account_segments, current_subscriptions, subscription_cancellations,
 )
 from kpiwatch.sources.headers import (
-    CHURN_ROLES, SUBSCRIPTION_ROLES, binding_rows,
+    CHURN_ROLES, SUBSCRIPTION_ROLES, binding_rows, bound_churn, bound_subscriptions,
 )
 from kpiwatch.sources.tables import read_table
 from kpiwatch.session import materialize
 
 
+def kpis_from_frames(subscriptions: DataFrame, churn: DataFrame | None = None,
+                     gross_margin: float = 0.80, grain: str = "month") -> DataFrame:
+    """The KPI table from any subscription and churn DataFrames (CSV, Parquet, tables).
+
+    Headers are normalised and roles bound by alias; the churn feed is
+    joined by subscription id when it has one, else by account, else only
+    end dates count.  Versioned exports (an ``updated_at`` column) are
+    reduced to their latest version first.
+    """
+    subs = lc.latest_versions(bound_subscriptions(subscriptions))
+    terms = lc.subscription_terms(subs, grain)
+    if churn is None:
+        return kpi_table(lc.lifecycle_facts(terms, None, "none", grain), grain=grain, gross_margin=gross_margin)
+    bound, kind = bound_churn(churn)
+    return kpi_table(lc.lifecycle_facts(terms, bound, kind, grain), grain=grain, gross_margin=gross_margin)
+
+
 def account_churn_facts(spark: SparkSession, data_dir: str, grain: str = "month") -> DataFrame:
     terms = lc.subscription_terms(current_subscriptions(spark, data_dir), grain)
     churn, kind = account_churn(spark, data_dir)
