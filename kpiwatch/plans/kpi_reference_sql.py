@@ -160,3 +160,43 @@ SELECT t.subscription_id, t.account_id, t.s AS start_period,
        COALESCE(c.c, t.end_p) AS inactive_period, t.amount
 FROM terms t LEFT JOIN churn c ON t.account_id = c.account_id
 """
+
+SUBSCRIPTION_MONTH_MEMBERSHIPS_SQL = "WITH rows AS (" + LIFECYCLE_ROWS_SQL + """),
+bounds AS (SELECT greatest(max(start_period), max(inactive_period)) AS hi FROM rows)
+SELECT subscription_id, account_id, CAST(m AS DATE) AS month, amount
+FROM rows, bounds,
+     unnest(generate_series(CAST(start_period AS TIMESTAMP),
+                            CAST(COALESCE(inactive_period - INTERVAL 1 MONTH, hi) AS TIMESTAMP),
+                            INTERVAL 1 MONTH)) AS g(m)
+WHERE start_period IS NOT NULL AND (inactive_period IS NULL OR inactive_period > start_period)
+"""
+
+LIFECYCLE_SNAPSHOT_SQL = "WITH rows AS (" + LIFECYCLE_ROWS_SQL + """)
+SELECT subscription_id, account_id, start_period, inactive_period,
+  COALESCE(start_period <= DATE '2024-06-01', false)
+    AND COALESCE(inactive_period IS NULL OR inactive_period > DATE '2024-06-01', false) AS is_active,
+  COALESCE(start_period < DATE '2024-06-01', false)
+    AND COALESCE(inactive_period IS NULL OR inactive_period >= DATE '2024-06-01', false) AS is_starting,
+  COALESCE(inactive_period = DATE '2024-06-01', false) AS is_churned,
+  COALESCE(start_period = DATE '2024-06-01', false) AS is_new
+FROM rows
+"""
+
+REVENUE_COHORTS_BY_REFERRAL_SQL = "WITH kpi AS (" + MONTHLY_KPIS_SQL + "), rows AS (" + LIFECYCLE_ROWS_SQL + """),
+cohort_of AS (
+  SELECT account_id, lower(trim(referral_source)) AS referral_source,
+         CAST(date_trunc('month', signup_date) AS DATE) AS cohort_month
+  FROM accounts
+),
+cohorts AS (SELECT referral_source, cohort_month, count(*) AS cohort_accounts FROM cohort_of GROUP BY ALL),
+grid AS (SELECT c.*, k.month FROM cohorts c JOIN kpi k ON k.month >= c.cohort_month),
+tagged AS (SELECT r.*, c.referral_source, c.cohort_month FROM rows r JOIN cohort_of c USING (account_id))
+SELECT g.referral_source, g.cohort_month, g.month, CAST(g.cohort_accounts AS BIGINT) AS cohort_accounts,
+  count(DISTINCT CASE WHEN t.start_period <= g.month AND (t.inactive_period IS NULL OR t.inactive_period > g.month)
+                      THEN t.account_id END) AS active_accounts,
+  CAST(COALESCE(sum(CASE WHEN t.start_period <= g.month AND (t.inactive_period IS NULL OR t.inactive_period > g.month)
+                         THEN t.amount END), 0) AS DECIMAL(38,2)) AS mrr
+FROM grid g LEFT JOIN tagged t
+  ON t.referral_source IS NOT DISTINCT FROM g.referral_source AND t.cohort_month = g.cohort_month
+GROUP BY g.referral_source, g.cohort_month, g.month, g.cohort_accounts
+"""

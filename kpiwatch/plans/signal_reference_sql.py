@@ -246,3 +246,135 @@ SELECT tenant_id, metric, period,
   strftime(period, '%Y-%m') AS period_label
 FROM sig
 """
+
+# The five KPI signals of the monthly KPI table as one "series" per metric.
+def _kpi_series():
+    from kpiwatch.plans.kpi_reference_sql import MONTHLY_KPIS_SQL
+    return "kpi AS (" + MONTHLY_KPIS_SQL + """),
+long AS (
+  SELECT * FROM (SELECT month, mrr_growth_rate, arpu_growth_rate, active_customer_growth_rate,
+                        customer_churn_rate, revenue_churn_rate, customer_churn_caution, revenue_churn_caution FROM kpi)
+  UNPIVOT INCLUDE NULLS (value FOR metric IN (mrr_growth_rate, arpu_growth_rate, active_customer_growth_rate,
+                                              customer_churn_rate, revenue_churn_rate))
+),
+series AS (
+  SELECT 'all' AS tenant_id, l.metric, l.month AS period, CAST(NULL AS VARCHAR) AS segment, l.value,
+         m.direction, m.value_format,
+         CASE l.metric WHEN 'customer_churn_rate' THEN l.customer_churn_caution
+                       WHEN 'revenue_churn_rate' THEN l.revenue_churn_caution ELSE false END AS caution
+  FROM long l LEFT JOIN metric_catalog m USING (metric)
+)"""
+
+
+def _events():
+    from kpiwatch.plans.board_reference_sql import _EVENTS
+    return _EVENTS
+
+
+_TIMELINE_TAIL = """
+SELECT {cols} s.value, s.center, s.upper, s.lower, s.signal, s.previous_change, s.seasonal_change,
+  s.recent_average, s.baseline_average, s.shift, s.status AS baseline_status, a.event_id, a.label AS event_label,
+  COALESCE((year(s.period) * 12 + month(s.period)) - (year(a.event_month) * 12 + month(a.event_month)) BETWEEN 0 AND 3,
+           false) AS explained,
+  {caution} AS caution
+FROM judged s JOIN asof_ev a USING (tenant_id, metric, period)
+"""
+
+_ASOF = """
+asof_ev AS (
+  SELECT * FROM (
+    SELECT s.tenant_id, s.metric, s.period, e.event_id, e.label, e.month AS event_month,
+           row_number() OVER (PARTITION BY s.tenant_id, s.metric, s.period ORDER BY e.month DESC, e.seq DESC) AS rk
+    FROM series s LEFT JOIN events e
+      ON e.month <= s.period {scope}
+  ) WHERE rk = 1
+)"""
+
+SIGNAL_TIMELINE_SQL = ("WITH " + _events().strip() + ",\n" + _kpi_series() + ",\n"
+                       + ",\n".join(p.format(k=1.25).strip() for p in (_BANDS, _FINITE))
+                       + ",\n" + _ASOF.format(scope="").strip()
+                       + _TIMELINE_TAIL.format(cols="s.metric, s.period AS month,", caution="s.caution"))
+
+TENANT_SIGNAL_TIMELINE_SQL = ("WITH " + _events().strip() + ",\n"
+                              + ",\n".join(p.format(k=1.25).strip() for p in (_SERIES, _BANDS, _FINITE))
+                              + ",\n" + _ASOF.format(
+                                  scope="AND (e.scope IS NULL OR lower(trim(e.scope)) = lower(trim(s.segment)))").strip()
+                              + _TIMELINE_TAIL.format(cols="s.tenant_id, s.metric, s.period,", caution="false"))
+
+_CARD = """
+lat AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY tenant_id, metric ORDER BY period DESC) AS rk,
+           count(*) OVER (PARTITION BY tenant_id, metric) AS n_view,
+           bool_or({flag}) OVER (PARTITION BY tenant_id, metric) AS any_flag
+    FROM streaks WHERE value IS NOT NULL) WHERE rk = 1
+),
+keyset AS (SELECT DISTINCT tenant_id, metric FROM series),
+c1 AS (
+  SELECT k.tenant_id, k.metric, l.period, l.value, l.signal, l.seasonal_change, l.shift, l.baseline_average,
+    l.status AS baseline_status, l.n_view, l.any_flag, {flag_latest} AS own_flag,
+    CASE WHEN l.n_view >= 2 THEN l.previous_change END AS prev,
+    least(l.streak, l.n_view) AS streak_v,
+    lower(trim(l.direction)) = 'lower' AS low,
+    CASE WHEN l.signal = 'above_band' THEN CASE WHEN lower(trim(l.direction)) = 'lower' THEN 'risk' ELSE 'opportunity' END
+         WHEN l.signal = 'below_band' THEN CASE WHEN lower(trim(l.direction)) = 'lower' THEN 'opportunity' ELSE 'risk' END
+         WHEN l.signal IS NOT NULL THEN 'normal' END AS rt
+  FROM keyset k LEFT JOIN lat l USING (tenant_id, metric)
+),
+c2 AS (
+  SELECT *,
+    CASE WHEN prev IS NULL THEN NULL WHEN prev = 0 THEN 'normal'
+         WHEN (prev > 0) = COALESCE(low, false) THEN 'risk' ELSE 'opportunity' END AS pt,
+    CASE WHEN seasonal_change IS NULL THEN NULL WHEN seasonal_change = 0 THEN 'normal'
+         WHEN (seasonal_change > 0) = COALESCE(low, false) THEN 'risk' ELSE 'opportunity' END AS st
+  FROM c1
+)
+SELECT {keys} CASE WHEN period IS NULL THEN 'no_data' ELSE 'ok' END AS status,
+  period AS latest_month, value AS latest_value, rt AS range_tone, prev AS previous_change,
+  seasonal_change,
+  CASE WHEN period IS NULL THEN NULL WHEN pt = 'risk' OR st = 'risk' THEN 'risk'
+       WHEN pt = 'opportunity' OR st = 'opportunity' THEN 'opportunity' ELSE 'normal' END AS momentum_tone,
+  CAST(streak_v AS INTEGER) AS streak,
+  CASE WHEN period IS NULL THEN NULL WHEN streak_v = 0 THEN 'normal' ELSE rt END AS persistence_tone,
+  baseline_status, shift AS baseline_shift,
+  {caution} AS caution,
+  CASE WHEN period IS NULL THEN NULL WHEN signal = 'warming_up' THEN 'warming_up' WHEN signal = 'normal' THEN 'in_band'
+       WHEN metric IN ('mrr_growth_rate', 'arpu_growth_rate', 'active_customer_growth_rate') THEN
+         CASE WHEN rt = 'risk' AND value < 0 THEN metric || '.risk_negative'
+              WHEN rt = 'risk' THEN metric || '.risk_positive' ELSE metric || '.opportunity' END
+       WHEN metric IN ('customer_churn_rate', 'revenue_churn_rate') THEN
+         CASE WHEN rt = 'risk' THEN metric || '.risk' ELSE metric || '.opportunity' END
+       ELSE 'outside_range' END AS range_code,
+  CASE WHEN period IS NULL THEN NULL
+       WHEN pt IS NULL AND st IS NULL THEN 'no_history'
+       WHEN pt = 'risk' AND st = 'risk' THEN 'both_risk'
+       WHEN pt = 'opportunity' AND st = 'opportunity' THEN 'both_opportunity'
+       WHEN pt = 'risk' AND st = 'opportunity' THEN 'previous_risk_seasonal_opportunity'
+       WHEN pt = 'opportunity' AND st = 'risk' THEN 'previous_opportunity_seasonal_risk'
+       WHEN pt = 'risk' THEN 'previous_risk' WHEN pt = 'opportunity' THEN 'previous_opportunity'
+       WHEN st = 'risk' THEN 'seasonal_risk' ELSE 'seasonal_other' END AS momentum_code,
+  CASE WHEN period IS NULL THEN NULL WHEN streak_v = 0 THEN 'no_break'
+       WHEN streak_v = 1 THEN CASE WHEN rt = 'risk' THEN 'fresh_risk' ELSE 'fresh_favourable' END
+       ELSE CASE WHEN rt = 'risk' THEN 'lasting_risk' ELSE 'lasting_favourable' END END AS persistence_code,
+  CASE WHEN period IS NULL THEN NULL WHEN shift IS NULL THEN 'insufficient_history'
+       WHEN abs(shift) <= greatest(0.01 * abs(baseline_average), 0.0001) THEN 'flat'
+       WHEN metric IN ('mrr_growth_rate', 'arpu_growth_rate', 'active_customer_growth_rate',
+                       'customer_churn_rate', 'revenue_churn_rate')
+         THEN metric || CASE WHEN shift < 0 THEN '.down' ELSE '.up' END
+       ELSE 'generic' END AS baseline_code
+FROM c2
+"""
+
+_KPI_CAUTION = """CASE WHEN period IS NULL THEN NULL
+       WHEN own_flag AND metric = 'customer_churn_rate' THEN 'small_customer_base'
+       WHEN own_flag AND metric = 'revenue_churn_rate' THEN 'small_mrr_or_high_churn'
+       WHEN metric IN ('customer_churn_rate', 'revenue_churn_rate') AND any_flag THEN 'flagged_in_view' END"""
+
+SIGNAL_SUMMARY_SQL = ("WITH " + _kpi_series() + ",\n"
+                      + ",\n".join(p.format(k=1.25).strip() for p in (_BANDS, _FINITE)) + ",\n"
+                      + _CARD.format(keys="metric,", flag="caution", flag_latest="l.caution",
+                                     caution=_KPI_CAUTION).strip())
+
+TENANT_SIGNAL_SUMMARY_SQL = ("WITH " + ",\n".join(p.format(k=1.25).strip() for p in (_SERIES, _BANDS, _FINITE))
+                             + ",\n" + _CARD.format(keys="tenant_id, metric,", flag="false", flag_latest="false",
+                                                    caution="CAST(NULL AS VARCHAR)").strip())

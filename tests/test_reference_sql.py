@@ -17,6 +17,9 @@ CASES = [
     (kpi_reports.segment_monthly_kpis, K.SEGMENT_MONTHLY_KPIS_SQL),
     (kpi_reports.quarterly_kpis, K.QUARTERLY_KPIS_SQL),
     (kpi_reports.lifecycle_rows, K.LIFECYCLE_ROWS_SQL),
+    (kpi_reports.subscription_month_memberships, K.SUBSCRIPTION_MONTH_MEMBERSHIPS_SQL),
+    (kpi_reports.lifecycle_snapshot, K.LIFECYCLE_SNAPSHOT_SQL),
+    (activity.revenue_cohorts_by_referral, K.REVENUE_COHORTS_BY_REFERRAL_SQL),
     (kpi_reports.kpi_growth_padded, B.KPI_GROWTH_PADDED_SQL),
     (kpi_reports.caution_rollup, B.CAUTION_ROLLUP_SQL),
     (kpi_reports.period_coverage, B.PERIOD_COVERAGE_SQL),
@@ -53,6 +56,8 @@ CASES = [
     (tenant_signals.momentum_tone, T.MOMENTUM_TONE_SQL),
     (tenant_signals.persistence_read, T.PERSISTENCE_READ_SQL),
     (tenant_signals.display_labels, T.DISPLAY_LABELS_SQL),
+    (kpi_signals.signal_timeline, T.SIGNAL_TIMELINE_SQL),
+    (tenant_signals.tenant_signal_timeline, T.TENANT_SIGNAL_TIMELINE_SQL),
 ]
 
 
@@ -61,7 +66,7 @@ def test_matches_reference_on_odd_tables(spark, odd_dir, fn, sql):
     assert_same(fn(spark, odd_dir), duck(odd_dir), sql)
 
 
-KPI_CASES = CASES[:7]
+KPI_CASES = CASES[:10]
 
 
 @pytest.mark.parametrize("fn,sql", KPI_CASES, ids=[f.__name__ for f, _ in KPI_CASES])
@@ -72,3 +77,19 @@ def test_kpis_match_reference_at_small_scale(spark, small_dir, fn, sql):
 def test_momentum_story_codes(spark, odd_dir):
     got = tenant_signals.momentum_story(spark, odd_dir)
     assert_same(got, duck(odd_dir), T.MOMENTUM_STORY_CODES_SQL, ["tenant_id", "metric", "period", "code"])
+
+
+SUMMARY_COLUMNS = ["status", "latest_month", "latest_value", "range_tone", "previous_change", "seasonal_change",
+                   "momentum_tone", "streak", "persistence_tone", "baseline_status", "baseline_shift", "caution",
+                   "range_code", "momentum_code", "persistence_code", "baseline_code"]
+
+
+def test_signal_summary_matches_reference_except_wording(spark, odd_dir):
+    got = kpi_signals.signal_summary(spark, odd_dir)
+    assert got.filter("narrative IS NULL").count() == 0
+    assert_same(got, duck(odd_dir), T.SIGNAL_SUMMARY_SQL, ["metric", *SUMMARY_COLUMNS])
+
+
+def test_tenant_signal_summary_matches_reference_except_wording(spark, odd_dir):
+    got = tenant_signals.tenant_signal_summary(spark, odd_dir)
+    assert_same(got, duck(odd_dir), T.TENANT_SIGNAL_SUMMARY_SQL, ["tenant_id", "metric", *SUMMARY_COLUMNS])
