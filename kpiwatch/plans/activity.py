@@ -97,15 +97,19 @@ def run_churn_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     t.filter("is_orphan").write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/quarantine")
 
 
-def _usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Feature usage with exact copies (same ``usage_id``) collapsed."""
+def _usage(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    """Feature usage with exact copies (same ``usage_id``) collapsed.
+
+    Only ``columns`` travel through the de-duplication shuffle of this, the
+    largest table; copies are identical, so any row of an id will do.
+    """
     u = read_table(spark, data_dir, "feature_usage")
-    return latest_versions(u, "usage_id", "logged_at")
+    return u.select("usage_id", *[c for c in columns if c != "usage_id"]).dropDuplicates(["usage_id"])
 
 
 def usage_daily_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily usage per feature (days without usage are 0), watched with the daily preset."""
-    u = _usage(spark, data_dir).filter(F.col("feature_name").isNotNull())
+    u = _usage(spark, data_dir, ["feature_name", "usage_date", "usage_count"]).filter(F.col("feature_name").isNotNull())
     daily = (u.groupBy(feature_key(F.col("feature_name")).alias("feature"), "usage_date")
              .agg(F.sum(F.coalesce(F.col("usage_count"), F.lit(0))).cast("long").alias("value")))
     bounds = daily.groupBy("feature").agg(F.min("usage_date").alias("lo"), F.max("usage_date").alias("hi"))
@@ -132,7 +136,8 @@ def support_weekly_signals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def beta_feature_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly beta-feature adoption: subscriptions using it and their share of active users."""
-    u = _usage(spark, data_dir).withColumn("month", F.trunc("usage_date", "month"))
+    u = (_usage(spark, data_dir, ["subscription_id", "usage_date", "feature_name", "usage_count", "is_beta_feature"])
+         .withColumn("month", F.trunc("usage_date", "month")))
     active = u.groupBy("month").agg(F.count_distinct("subscription_id").alias("_active"))
     beta = (u.filter(F.col("is_beta_feature") & F.col("feature_name").isNotNull())
             .groupBy(feature_key(F.col("feature_name")).alias("feature"), "month")
