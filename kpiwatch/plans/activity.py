@@ -90,6 +90,23 @@ def churn_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("_known").isNull().alias("is_orphan"))
 
 
+def churn_reason_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly churn by normalised reason: events, accounts, refunds and share of the month's events.
+
+    Built on the cleaned feed (copies dropped, reasons trimmed and
+    lower-cased; a missing reason is its own group), to explain the months
+    the churn bands flag.
+    """
+    c = churn_ingest(spark, data_dir)
+    g = c.groupBy("churn_month", "reason_code").agg(
+        F.count(F.lit(1)).alias("events"),
+        F.count_distinct("account_id").alias("accounts"),
+        F.sum("refund_amount_usd").cast("decimal(38,2)").alias("refunds_usd"),
+        F.sum(F.col("is_reactivation").cast("int")).cast("long").alias("reactivation_events"))
+    month_total = F.sum("events").over(Window.partitionBy("churn_month"))
+    return g.withColumn("share", F.col("events") / month_total)
+
+
 def run_churn_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the cleaned churn table and the orphan events' quarantine."""
     t = churn_ingest(spark, data_dir)

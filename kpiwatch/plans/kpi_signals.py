@@ -153,6 +153,25 @@ def signal_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
         ev.explained(F.col("event_month"), F.col("month")).alias("explained"), "caution")
 
 
+def segment_signal_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The KPI signal timeline of every industry segment, with events scoped to the segment.
+
+    Events without a scope apply to every segment; scoped events only to
+    the segment they name (case and outer spaces ignored).
+    """
+    kpis = materialize(kpi_reports.segment_monthly_kpis(spark, data_dir))
+    frame = kpi_signal_frame(spark, data_dir, kpis, ("segment",))
+    periods = kpis.select("segment", F.col("month").alias("period"))
+    asof = ev.scoped_events_asof(periods, _events(spark, data_dir)).select(
+        F.col("segment_key").alias("segment"), F.col("period").alias("month"), "event_id", "label", "event_month")
+    out = null_safe_join(frame, asof, ["segment", "month"], "left")
+    return out.select(
+        "segment", "metric", "month", "value", "center", "upper", "lower", "signal", "previous_change",
+        "seasonal_change", "recent_average", "baseline_average", "shift", "baseline_status",
+        "event_id", F.col("label").alias("event_label"),
+        ev.explained(F.col("event_month"), F.col("month")).alias("explained"), "caution")
+
+
 def signal_summary(spark: SparkSession, data_dir: str, view=None) -> DataFrame:
     """The summary card of each KPI signal (latest value, verdicts, codes, caution, narrative)."""
     kpis = kpi_reports.monthly_kpis(spark, data_dir)

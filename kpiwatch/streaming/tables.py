@@ -15,7 +15,6 @@ On a platform with a transactional table format this module is where a
 
 from __future__ import annotations
 
-import os
 import re
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,14 +23,6 @@ from pyspark.sql import functions as F
 _VERSION = re.compile(r"^v=(\d+)$")
 
 
-def _local(path: str) -> str | None:
-    if path.startswith("file:"):
-        return path[5:]
-    if "://" in path:
-        return None
-    return path
-
-
 def _fs_versions(spark: SparkSession, target: str) -> list[int]:
     """Complete versions under ``target``, newest last (any Hadoop file system)."""
     jvm = spark.sparkContext._jvm

@@ -117,3 +117,27 @@ def test_rebase_restarts_the_bands(spark, tmp_path):
     assert out[("tn_a", date(2023, 6, 1))].signal != "warming_up"
     assert out[("tn_b", date(2023, 1, 1))].regime_start is None
     assert out[("tn_b", date(2023, 1, 1))].signal != "warming_up"
+
+
+def test_segment_timeline_bands_equal_segment_board(spark, odd_dir):
+    from kpiwatch.plans import kpi_signals
+    tl = kpi_signals.segment_signal_timeline(spark, odd_dir)
+    board = kpi_signals.segment_scenario_bands(spark, odd_dir).filter(F.col("scenario_id") == "normal").drop("scenario_id")
+    cols = ["segment", "metric", "month", "value", "center", "upper", "lower", "signal"]
+    assert rows_of_spark(tl, cols) == rows_of_spark(board, cols)
+    scoped = tl.filter(F.col("event_id") == "ev_campaign").select("segment").distinct().collect()
+    assert all(r.segment == "edtech" for r in scoped)
+
+
+def test_churn_reason_mix_equals_brute_force(spark, odd_dir):
+    from kpiwatch.plans import activity
+    from tests.helpers import duck
+    got = activity.churn_reason_mix(spark, odd_dir)
+    sql = """
+    WITH c AS (SELECT DISTINCT * FROM churn_events),
+    g AS (SELECT CAST(date_trunc('month', churn_date) AS DATE) AS churn_month, lower(trim(reason_code)) AS reason_code,
+                 count(*) AS events, count(DISTINCT account_id) AS accounts, sum(refund_amount_usd) AS refunds_usd,
+                 CAST(sum(CAST(is_reactivation AS INTEGER)) AS BIGINT) AS reactivation_events
+          FROM c GROUP BY ALL)
+    SELECT *, events / sum(events) OVER (PARTITION BY churn_month) AS share FROM g"""
+    assert rows_of_spark(got, got.columns) == rows_of_sql(duck(odd_dir), sql, got.columns)
