@@ -275,3 +275,25 @@ SELECT priority, week_start, value, center, upper, lower,
        WHEN value < lower THEN 'below_band' ELSE 'normal' END AS signal
 FROM b
 """
+
+USAGE_STREAM_DAILY_TOTALS_SQL = """
+WITH u AS (SELECT DISTINCT * FROM feature_usage)
+SELECT usage_date, replace(lower(trim(feature_name)), ' ', '_') AS feature,
+  CAST(count(*) AS BIGINT) AS events,
+  CAST(COALESCE(sum(usage_count), 0) AS BIGINT) AS usage_count,
+  CAST(COALESCE(sum(usage_duration_secs), 0) AS BIGINT) AS duration_secs,
+  CAST(COALESCE(sum(error_count), 0) AS BIGINT) AS errors,
+  CAST(count(DISTINCT subscription_id) AS BIGINT) AS subscriptions
+FROM u GROUP BY 1, 2
+"""
+
+METRIC_LONG_FORM_SQL = "WITH " + _KPI + """,
+long AS (
+  SELECT * FROM (SELECT month, mrr_growth_rate, arpu_growth_rate, active_customer_growth_rate,
+                        customer_churn_rate, revenue_churn_rate FROM kpi)
+  UNPIVOT INCLUDE NULLS (value FOR metric IN (mrr_growth_rate, arpu_growth_rate, active_customer_growth_rate,
+                                              customer_churn_rate, revenue_churn_rate))
+)
+SELECT l.metric, l.month, l.value, c.label, c.value_format, c.direction
+FROM long l LEFT JOIN metric_catalog c USING (metric)
+"""

@@ -378,3 +378,49 @@ SIGNAL_SUMMARY_SQL = ("WITH " + _kpi_series() + ",\n"
 TENANT_SIGNAL_SUMMARY_SQL = ("WITH " + ",\n".join(p.format(k=1.25).strip() for p in (_SERIES, _BANDS, _FINITE))
                              + ",\n" + _CARD.format(keys="tenant_id, metric,", flag="false", flag_latest="false",
                                                     caution="CAST(NULL AS VARCHAR)").strip())
+
+_STATS = """
+stats AS (
+  SELECT *, count(value) OVER w AS n_, min(value) OVER w AS lo_, max(value) OVER w AS hi_,
+         avg(value) OVER w AS mean_, stddev_samp(value) OVER w AS sd_
+  FROM series
+  WINDOW w AS (PARTITION BY {part} ORDER BY period ROWS BETWEEN 11 PRECEDING AND CURRENT ROW)
+),
+cd AS (
+  SELECT *, CASE WHEN n_ >= 6 THEN CASE WHEN lo_ = hi_ THEN lo_ ELSE mean_ END END AS center,
+            CASE WHEN n_ >= 6 THEN CASE WHEN lo_ = hi_ THEN 0.0 ELSE sd_ END END AS dev
+  FROM stats
+)"""
+
+
+def _scenarios():
+    from kpiwatch.plans.board_reference_sql import SCENARIO_NORMALIZE_SQL
+    return "scen AS (" + SCENARIO_NORMALIZE_SQL + ")"
+
+
+SCENARIO_SWEEP_SQL = ("WITH " + _SERIES.strip() + ",\n" + _STATS.format(part="tenant_id, metric").strip() + ",\n"
+                      + _scenarios() + """
+SELECT scen.scenario_id, tenant_id, metric, period, value, center,
+       center + scen.k * dev AS upper, center - scen.k * dev AS lower,
+       CASE WHEN center IS NULL THEN 'warming_up' WHEN value > center + scen.k * dev THEN 'above_band'
+            WHEN value < center - scen.k * dev THEN 'below_band' ELSE 'normal' END AS signal
+FROM cd CROSS JOIN scen
+""")
+
+REBASED_BANDS_SQL = ("WITH " + _events().strip() + ",\n" + _SERIES.strip().replace("series AS (", "series0 AS (") + """,
+series AS (
+  SELECT * FROM (
+    SELECT s.*, e.month AS regime_start,
+           row_number() OVER (PARTITION BY s.tenant_id, s.metric, s.period ORDER BY e.month DESC NULLS LAST) AS rk_
+    FROM series0 s LEFT JOIN events e
+      ON e.rebase AND e.month <= s.period
+     AND (e.scope IS NULL OR lower(trim(e.scope)) = lower(trim(s.segment)))
+  ) WHERE rk_ = 1
+),
+""" + _STATS.format(part="tenant_id, metric, regime_start").strip() + """
+SELECT tenant_id, metric, period, value, regime_start, center, center + 1.25 * dev AS upper,
+       center - 1.25 * dev AS lower,
+       CASE WHEN center IS NULL THEN 'warming_up' WHEN value > center + 1.25 * dev THEN 'above_band'
+            WHEN value < center - 1.25 * dev THEN 'below_band' ELSE 'normal' END AS signal
+FROM cd
+""")

@@ -56,6 +56,9 @@ CASES = [
     (tenant_signals.momentum_tone, T.MOMENTUM_TONE_SQL),
     (tenant_signals.persistence_read, T.PERSISTENCE_READ_SQL),
     (tenant_signals.display_labels, T.DISPLAY_LABELS_SQL),
+    (tenant_signals.scenario_sweep, T.SCENARIO_SWEEP_SQL),
+    (tenant_signals.rebased_bands, T.REBASED_BANDS_SQL),
+    (kpi_reports.metric_long_form, B.METRIC_LONG_FORM_SQL),
     (kpi_signals.signal_timeline, T.SIGNAL_TIMELINE_SQL),
     (tenant_signals.tenant_signal_timeline, T.TENANT_SIGNAL_TIMELINE_SQL),
 ]
