@@ -20,10 +20,10 @@ def test_csv_export_round_trip_gives_same_kpis(spark, small_dir, tmp_path):
     subs.select([F.col(c).alias(c.replace("_", " ").title()) for c in subs.columns]) \
         .coalesce(1).write.option("header", True).csv(f"{folder}/tmp_subs")
     churn.drop("feedback_text").coalesce(1).write.option("header", True).csv(f"{folder}/tmp_churn")
-    for name, src in (("ravenstack_subscriptions.csv", "tmp_subs"), ("ravenstack_churn_events.csv", "tmp_churn")):
+    for name, src in (("billing_subscriptions.csv", "tmp_subs"), ("billing_churn_events.csv", "tmp_churn")):
         part = [f for f in os.listdir(f"{folder}/{src}") if f.endswith(".csv")][0]
         os.link(f"{folder}/{src}/{part}", f"{folder}/{name}")
-    assert find_export(spark, folder, "churn").endswith("ravenstack_churn_events.csv")
+    assert find_export(spark, folder, "churn").endswith("billing_churn_events.csv")
     data = load_dataset(spark, folder)
     got = kpi_reports.kpis_from_frames(data["subscriptions"], data["churn_events"])
     want = kpi_reports.monthly_kpis(spark, small_dir)
