@@ -167,58 +167,62 @@ def kpi_table(facts: DataFrame, keys: tuple[str, ...] = (), grain: str = "month"
     )
     wk = Window.partitionBy(*k).orderBy("month")
     running = wk.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    t = (base
-         .withColumn("mrr_dec", F.sum("d_mrr").over(running))
-         .withColumn("active_customers", F.sum("d_active").over(running).cast("long")))
-    t = (t.withColumn("starting_mrr_dec", F.coalesce(F.lag("mrr_dec").over(wk), zero_dec))
-         .withColumn("starting_customers", F.coalesce(F.lag("active_customers").over(wk), F.lit(0)).cast("long")))
-
-    mrr = F.col("mrr_dec").cast("double")
+    # Stage 1: stock figures as running sums of the deltas.
+    t = base.select(*k, "month", "churned_mrr_dec", "churned_customers", "new_customers",
+                    F.sum("d_mrr").over(running).alias("mrr_dec"),
+                    F.sum("d_active").over(running).cast("long").alias("active_customers"))
+    # Stage 2: starting figures (previous period's stock) and the ratios.
+    starting_mrr = F.coalesce(F.lag("mrr_dec").over(wk), zero_dec)
+    starting_customers = F.coalesce(F.lag("active_customers").over(wk), F.lit(0)).cast("long")
+    t = t.select(*k, "month", "mrr_dec", "active_customers", "churned_mrr_dec", "churned_customers",
+                 "new_customers", starting_mrr.alias("starting_mrr_dec"),
+                 starting_customers.alias("starting_customers"))
+    rate = _ratio(F.col("churned_customers"), F.col("starting_customers"))
+    arpu = _ratio(F.col("mrr_dec"), F.col("active_customers"))
     t = t.select(
         *k, "month",
-        mrr.alias("mrr"),
+        F.col("mrr_dec").cast("double").alias("mrr"),
         (F.col("mrr_dec") * 12).cast("double").alias("arr"),
         "active_customers", "starting_customers", "new_customers",
         (F.col("new_customers") - F.col("churned_customers")).alias("net_customer_adds"),
-        _ratio(F.col("mrr_dec"), F.col("active_customers")).alias("arpu"),
-        _ratio(F.col("churned_customers"), F.col("starting_customers")).alias("customer_churn_rate"),
+        arpu.alias("arpu"),
+        rate.alias("customer_churn_rate"),
         _ratio(F.col("churned_mrr_dec"), F.col("starting_mrr_dec")).alias("revenue_churn_rate"),
+        F.when(rate > 0, arpu * gross_margin / rate).alias("ltv_raw"),
         "churned_customers",
         F.col("starting_mrr_dec").cast("double").alias("starting_mrr"),
         F.col("churned_mrr_dec").cast("double").alias("churned_mrr"),
     )
-    rate = F.col("customer_churn_rate")
-    t = t.withColumn("ltv_raw", F.when(rate > 0, F.col("arpu") * gross_margin / rate))
-
-    def growth(c: str):
-        x = F.col(c)
-        if fill_growth:
-            x = F.last(x, ignorenulls=True).over(running)
-        return x
+    # Stage 3: growth against the previous period, smoothed churn, lifetime value and cautions.
+    def level(c: str):
+        return F.last(F.col(c), ignorenulls=True).over(running) if fill_growth else F.col(c)
 
     if fill_growth:
-        t = t.withColumns({f"_f_{c}": growth(c) for c in ("mrr", "arpu", "active_customers")})
+        t = t.select("*", *[level(c).alias(f"_f_{c}") for c in ("mrr", "arpu", "active_customers")])
         src = {c: f"_f_{c}" for c in ("mrr", "arpu", "active_customers")}
     else:
         src = {c: c for c in ("mrr", "arpu", "active_customers")}
     smooth_w = wk.rowsBetween(-(SMOOTHING_PERIODS - 1), Window.currentRow)
-    t = t.withColumns({
-        "mrr_growth_rate": _ratio(F.col(src["mrr"]), F.lag(src["mrr"]).over(wk)) - 1,
-        "arpu_growth_rate": _ratio(F.col(src["arpu"]), F.lag(src["arpu"]).over(wk)) - 1,
-        "active_customer_growth_rate": _ratio(F.col(src["active_customers"]),
-                                              F.lag(src["active_customers"]).over(wk)) - 1,
-        "customer_churn_rate_smoothed_6p": F.when(F.count(rate).over(smooth_w) >= SMOOTHING_MIN_VALUES,
-                                                  F.avg(rate).over(smooth_w)),
-    })
+    rate = F.col("customer_churn_rate")
+    smoothed = F.when(F.count(rate).over(smooth_w) >= SMOOTHING_MIN_VALUES, F.avg(rate).over(smooth_w))
+    t = t.select(
+        "*",
+        (_ratio(F.col(src["mrr"]), F.lag(src["mrr"]).over(wk)) - 1).alias("mrr_growth_rate"),
+        (_ratio(F.col(src["arpu"]), F.lag(src["arpu"]).over(wk)) - 1).alias("arpu_growth_rate"),
+        (_ratio(F.col(src["active_customers"]), F.lag(src["active_customers"]).over(wk)) - 1)
+        .alias("active_customer_growth_rate"),
+        smoothed.alias("customer_churn_rate_smoothed_6p"),
+    )
     smoothed = F.col("customer_churn_rate_smoothed_6p")
     customer_caution = F.col("starting_customers") < MIN_STARTING_CUSTOMERS
-    t = t.withColumns({
-        "customer_churn_caution": customer_caution,
-        "revenue_churn_caution": (F.col("starting_mrr") < MIN_STARTING_MRR)
-        | F.coalesce(F.col("revenue_churn_rate") > 1, F.lit(False)),
-        "ltv": F.when(smoothed > 0, F.col("arpu") * gross_margin / smoothed),
-        "ltv_caution": customer_caution | smoothed.isNull(),
-    })
+    t = t.select(
+        "*",
+        customer_caution.alias("customer_churn_caution"),
+        ((F.col("starting_mrr") < MIN_STARTING_MRR)
+         | F.coalesce(F.col("revenue_churn_rate") > 1, F.lit(False))).alias("revenue_churn_caution"),
+        F.when(smoothed > 0, F.col("arpu") * gross_margin / smoothed).alias("ltv"),
+        (customer_caution | smoothed.isNull()).alias("ltv_caution"),
+    )
     return t.select(*k, *KPI_COLUMNS)
 
 
