@@ -89,3 +89,15 @@ def test_colliding_headers_fail(spark):
     df = spark.createDataFrame([("a", "b")], "`MRR Amount` string, mrr_amount string")
     with pytest.raises(ValueError, match="normalise"):
         normalize_headers(df)
+
+
+def test_column_binding_report(spark, small_dir):
+    from kpiwatch.plans import kpi_reports
+    got = {(r.table_name, r.role): r.column for r in kpi_reports.column_binding(spark, small_dir).collect()}
+    assert got[("subscriptions", "amount")] == "mrr_amount"
+    assert got[("subscriptions", "end")] == "end_date"
+    assert got[("churn_events", "churn_subscription")] is None
+    assert got[("churn_events", "churn_account")] == "account_id"
+    assert got[("cancellations", "churn_subscription")] == "subscription_id"
+    assert got[("cancellations", "churn_date")] == "cancelled_at"
+    assert len(got) == 11
