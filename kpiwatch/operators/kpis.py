@@ -100,16 +100,17 @@ def period_deltas(facts: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     none_str = F.lit(None).cast("string")
     none_int = F.lit(None).cast("int")
 
-    def point(month, d_mrr, churned, churn_acct, new_acct, d_active, is_start):
+    def point(month, d_mrr, churned, churn_acct, new_acct, d_active, is_start, is_point):
         return F.struct(month.alias("month"), d_mrr.cast(dec).alias("d_mrr"), churned.cast(dec).alias("churned_mrr"),
                         churn_acct.alias("churn_acct"), new_acct.alias("new_acct"),
-                        d_active.alias("d_active"), F.lit(is_start).alias("is_start"))
+                        d_active.alias("d_active"), F.lit(is_start).alias("is_start"),
+                        F.lit(is_point).alias("is_point"))
 
     events = F.array(
-        point(s, F.when(live, amount), none_dec, none_str, acct, none_int, True),
-        point(e, F.when(live, -amount), amount, acct, none_str, none_int, False),
-        point(F.when(piece, F.greatest(s, pe)), none_dec, none_dec, none_str, none_str, F.lit(1), False),
-        point(F.when(piece & e.isNotNull(), e), none_dec, none_dec, none_str, none_str, F.lit(-1), False),
+        point(s, F.when(live, amount), none_dec, none_str, acct, none_int, True, 1),
+        point(e, F.when(live, -amount), amount, acct, none_str, none_int, False, 1),
+        point(F.when(piece, F.greatest(s, pe)), none_dec, none_dec, none_str, none_str, F.lit(1), False, 0),
+        point(F.when(piece & e.isNotNull(), e), none_dec, none_dec, none_str, none_str, F.lit(-1), False, 0),
     )
     rows = (t.select(*k, F.explode(events).alias("p")).select(*k, "p.*")
             .filter(F.col("month").isNotNull()))
@@ -120,6 +121,7 @@ def period_deltas(facts: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
         F.count_distinct("churn_acct").alias("churned_customers"),
         F.count_distinct("new_acct").alias("new_customers"),
         F.max("is_start").alias("has_start"),
+        F.sum("is_point").cast("long").alias("n_points"),
     )
 
 
@@ -133,6 +135,9 @@ def fill_spine(deltas: DataFrame, keys: tuple[str, ...] = (), grain: str = "mont
     """
     k = list(keys)
     step_months = GRAIN_MONTHS[grain]
+    if "n_points" in deltas.columns:
+        # Months no start or inactive period refers to any more (after incremental updates) drop out.
+        deltas = deltas.filter(F.col("n_points") > 0)
     wk = Window.partitionBy(*k).orderBy("month")
     nxt = F.lead("month").over(wk)
     t = deltas.withColumn("__next", nxt).withColumn(
@@ -154,8 +159,14 @@ def kpi_table(facts: DataFrame, keys: tuple[str, ...] = (), grain: str = "month"
     ``fill_growth`` carries the last known MRR, ARPU and active customers
     forward before taking growth rates (only ARPU can be missing).
     """
+    return kpi_from_deltas(period_deltas(facts, keys), keys, grain, gross_margin, fill_growth)
+
+
+def kpi_from_deltas(deltas: DataFrame, keys: tuple[str, ...] = (), grain: str = "month",
+                    gross_margin: float = DEFAULT_GROSS_MARGIN, fill_growth: bool = False) -> DataFrame:
+    """The KPI table from per-period deltas (see ``period_deltas``); used by incremental jobs too."""
     k = list(keys)
-    base = fill_spine(period_deltas(facts, keys), keys, grain)
+    base = fill_spine(deltas, keys, grain)
     zero_dec = F.lit(0).cast("decimal(38,2)")
     base = base.select(
         *k, "month",

@@ -15,7 +15,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiwatch.operators.kpis import kpi_table
+from kpiwatch.operators.kpis import kpi_from_deltas, period_deltas
 from kpiwatch.operators.common import finite
 from kpiwatch.sources.schemas import SCHEMAS
 from kpiwatch.streaming.tables import latest_version, merge_latest, read_current, write_version
@@ -129,34 +129,60 @@ def stream_churn_kpis(spark: SparkSession, subscriptions_terms: DataFrame, sourc
                       checkpoint: str, max_files: int | None = None, file_glob: str | None = None) -> None:
     """Keep the monthly KPI table current while churn events stream in.
 
-    The subscription side is static: its terms are aggregated once per
-    ``(account, s, end)`` and saved next to the target.  Each batch adds its
-    new churn events (copies dropped by a checkpointed ``dropDuplicates``) to
-    the stored per-(account, month) event counts, and the KPI table is rebuilt
-    from those two compact tables, so late events rewrite every month they
-    affect.
+    Every monthly figure is a sum of per-account contributions (a distinct
+    count is a sum of per-account indicators), so a batch only touches the
+    accounts it names: their contributions under the previous churn counts
+    are subtracted from the stored per-month deltas and their contributions
+    under the new counts added.  Late events therefore rewrite exactly the
+    months they affect, and the work per batch grows with the touched
+    accounts, not with the book.  New events are de-duplicated by a
+    checkpointed ``dropDuplicates`` on ``churn_event_id``.
+
+    Stored next to the KPI versions (``<target>/kpis``): the static
+    subscription terms per ``(account, s, end)``, churn counts per
+    ``(account, month)`` and the per-month deltas, each versioned by batch.
     """
     base = target.rstrip("/")
     subs_path = f"{base}/_subscription_terms"
+    counts_path = f"{base}/_churn_counts"
+    deltas_path = f"{base}/_deltas"
+    kpi_path = f"{base}/kpis"
     if latest_version(spark, subs_path) is None:
         write_version(subscriptions_terms.groupBy("account_id", "s", "end_p")
                       .agg(F.sum("amount").alias("amount")), subs_path, 0)
-    counts_path = f"{base}/_churn_counts"
-    kpi_path = f"{base}/kpis"
+    subs = read_current(spark, subs_path)
+    if latest_version(spark, deltas_path) is None:
+        no_churn = subs.withColumn("churn_key", F.lit(None).cast("string")).limit(0).select(
+            "churn_key", F.lit(None).cast("date").alias("churn_date"), F.lit(None).cast("long").alias("n"))
+        write_version(period_deltas(_facts_from_counts(subs, no_churn)), deltas_path, 0)
 
     def update(batch: DataFrame, batch_id: int) -> None:
+        version = batch_id + 1
         new = (batch.filter(F.col("account_id").isNotNull())
                .groupBy("account_id", F.trunc("churn_date", "month").alias("c"))
                .agg(F.count(F.lit(1)).alias("n")))
-        current = read_current(spark, counts_path, new.schema, below=batch_id)
-        rows = new if current is None else current.unionByName(new)
-        write_version(rows.groupBy("account_id", "c").agg(F.sum("n").alias("n")), counts_path, batch_id)
-        counts = read_current(spark, counts_path)
-        subs = read_current(spark, subs_path)
-        churn = counts.select(F.col("account_id").alias("churn_key"), F.col("c").alias("churn_date"),
-                              F.col("n"))
-        facts = _facts_from_counts(subs, churn)
-        write_version(kpi_table(facts), kpi_path, batch_id)
+        old_counts = read_current(spark, counts_path, new.schema, below=version)
+        rows = new if old_counts is None else old_counts.unionByName(new)
+        write_version(rows.groupBy("account_id", "c").agg(F.sum("n").alias("n")), counts_path, version)
+        new_counts = read_current(spark, counts_path)
+        touched = new.select("account_id").distinct()
+
+        def contributions(counts):
+            if counts is None:
+                counts = new.limit(0)
+            churn = counts.join(touched, "account_id", "left_semi").select(
+                F.col("account_id").alias("churn_key"), F.col("c").alias("churn_date"), "n")
+            return period_deltas(_facts_from_counts(subs.join(touched, "account_id", "left_semi"), churn))
+
+        measures = ["d_mrr", "d_active", "churned_mrr", "churned_customers", "new_customers", "n_points"]
+        removed = contributions(old_counts).select(
+            "month", *[(-F.col(m)).alias(m) for m in measures], "has_start")
+        previous = read_current(spark, deltas_path, below=version)
+        merged = (previous.unionByName(contributions(new_counts)).unionByName(removed)
+                  .groupBy("month").agg(*[F.sum(m).alias(m) for m in measures],
+                                        F.max("has_start").alias("has_start")))
+        write_version(merged, deltas_path, version)
+        write_version(kpi_from_deltas(read_current(spark, deltas_path)), kpi_path, batch_id)
 
     stream = _stream(spark, source, "churn_events", max_files, file_glob).dropDuplicates(["churn_event_id"])
     _run(stream, checkpoint, update)

@@ -99,3 +99,22 @@ def test_churn_stream_kpis_equal_batch(spark, small_dir):
     batch = kpi_reports.monthly_kpis(spark, small_dir)
     assert rows_of_spark(streamed, batch.columns) == rows_of_spark(batch, batch.columns)
     assert streamed.filter(F.col("mrr").isNull()).count() == 0
+
+
+def test_churn_stream_kpis_incremental_batches_equal_batch(spark, odd_dir, tmp_path):
+    from pyspark.sql import Window
+
+    from kpiwatch.plans import kpi_reports
+    from kpiwatch.plans.inputs import subscription_terms_of
+    churn = spark.read.schema(SCHEMAS["churn_events"]).parquet(f"{odd_dir}/churn_events.parquet")
+    parts = churn.withColumn("part", F.ntile(3).over(Window.orderBy("reported_at", "churn_event_id")))
+    staged = str(tmp_path / "staged")
+    parts.write.partitionBy("part").parquet(staged)
+    source, target, ckpt = str(tmp_path / "src"), str(tmp_path / "table"), str(tmp_path / "ckpt")
+    terms = subscription_terms_of(spark, odd_dir)
+    for i in (1, 2, 3):
+        spark.read.schema(SCHEMAS["churn_events"]).parquet(f"{staged}/part={i}").write.mode("append").parquet(source)
+        jobs.stream_churn_kpis(spark, terms, source, target, ckpt)
+    got = read_current(spark, f"{target}/kpis")
+    want = kpi_reports.monthly_kpis(spark, odd_dir)
+    assert rows_of_spark(got, want.columns) == rows_of_spark(want, want.columns)
