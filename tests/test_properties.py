@@ -141,3 +141,24 @@ def test_churn_reason_mix_equals_brute_force(spark, odd_dir):
           FROM c GROUP BY ALL)
     SELECT *, events / sum(events) OVER (PARTITION BY churn_month) AS share FROM g"""
     assert rows_of_spark(got, got.columns) == rows_of_sql(duck(odd_dir), sql, got.columns)
+
+
+def test_single_segment_board_and_summary_equal_whole_business(spark, small_dir, tmp_path):
+    from kpiwatch.plans import kpi_signals
+    folder = str(tmp_path / "one_segment")
+    os.makedirs(folder)
+    for name in ("churn_events", "metric_catalog", "business_events"):
+        os.symlink(os.path.join(small_dir, f"{name}.parquet"), os.path.join(folder, f"{name}.parquet"))
+    accounts = spark.read.parquet(os.path.join(small_dir, "accounts.parquet")).withColumn("industry", F.lit(" Retail "))
+    accounts.write.parquet(os.path.join(folder, "accounts.parquet"))
+    # Keep only subscriptions of known accounts, so the whole book falls in one segment.
+    subs = spark.read.parquet(os.path.join(small_dir, "subscriptions.parquet"))
+    subs.join(accounts.select("account_id"), "account_id", "left_semi").write.parquet(
+        os.path.join(folder, "subscriptions.parquet"))
+    board = kpi_signals.segment_scenario_bands(spark, folder)
+    whole = kpi_signals.board_build(spark, folder)
+    assert {r.segment for r in board.select("segment").distinct().collect()} == {"retail"}
+    assert rows_of_spark(board.drop("segment"), whole.columns) == rows_of_spark(whole, whole.columns)
+    cards = kpi_signals.segment_signal_summary(spark, folder).drop("segment")
+    base = kpi_signals.signal_summary(spark, folder)
+    assert rows_of_spark(cards, base.columns) == rows_of_spark(base, base.columns)
