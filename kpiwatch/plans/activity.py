@@ -151,6 +151,36 @@ def support_weekly_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("priority", "week_start", "value", "center", "upper", "lower", "signal")
 
 
+def support_resolution_signals(spark: SparkSession, data_dir: str, accuracy: int = 10000) -> DataFrame:
+    """Weekly median resolution and first-response times per priority, watched with the weekly preset.
+
+    Medians use ``percentile_approx`` (a bounded-memory sketch merged
+    map-side; exact for groups smaller than ``accuracy``), because a
+    priority-week grows with the data.  Resolution times that are missing or
+    negative (closed before submitted) are not timings and are left out of
+    the median; every ticket still counts in ``tickets``.  Weeks without a
+    timed ticket have a NULL median, which still takes its slot in the band
+    window.
+    """
+    t = read_table(spark, data_dir, "support_tickets")
+    hours = F.col("resolution_time_hours")
+    timed = F.when(hours.isNotNull() & ~F.isnan(hours) & (hours >= 0), hours)
+    weekly = (t.groupBy(F.lower(F.trim(F.col("priority"))).alias("priority"),
+                        week_start(utc_date(F.col("submitted_at"))).alias("week_start"))
+              .agg(F.count(F.lit(1)).alias("tickets"),
+                   F.percentile_approx(timed, 0.5, accuracy).alias("median_resolution_hours"),
+                   F.percentile_approx(F.col("first_response_time_minutes").cast("double"), 0.5, accuracy)
+                   .alias("median_first_response_minutes")))
+    bounds = weekly.groupBy("priority").agg(F.min("week_start").alias("lo"), F.max("week_start").alias("hi"))
+    weeks = bounds.select("priority", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
+    series = (null_safe_join(weeks, weekly, ["priority", "week_start"], "left")
+              .withColumn("tickets", F.coalesce(F.col("tickets"), F.lit(0)).cast("long")))
+    out = add_signal_bands(series, "median_resolution_hours", ["priority"], "week_start",
+                           FREQUENCY_WINDOWS["weekly"], USAGE_MULTIPLIER)
+    return out.select("priority", "week_start", "tickets", "median_resolution_hours",
+                      "median_first_response_minutes", "center", "upper", "lower", "signal")
+
+
 def beta_feature_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly beta-feature adoption: subscriptions using it and their share of active users."""
     u = (_usage(spark, data_dir, ["subscription_id", "usage_date", "feature_name", "usage_count", "is_beta_feature"])

@@ -53,3 +53,25 @@ def test_ticket_forecast_beats_overall_mean_on_held_out_weeks(spark, data_root):
     err_mean = sum(abs(r.mean - r["count"]) for r in j)
     assert err_model <= err_mean * 1.1
     assert all(r.lower <= r.forecast <= r.upper for r in j)
+
+
+def test_support_resolution_medians_and_bands(spark, odd_dir):
+    from kpiwatch.plans import activity
+    from tests.helpers import duck, rows_of_sql, rows_of_spark
+    got = activity.support_resolution_signals(spark, odd_dir)
+    sql = """
+    WITH t AS (
+      SELECT lower(trim(priority)) AS priority,
+             CAST(date_trunc('week', CAST(timezone('UTC', submitted_at) AS DATE)) AS DATE) AS week_start,
+             CASE WHEN resolution_time_hours >= 0 AND NOT isnan(resolution_time_hours)
+                  THEN resolution_time_hours END AS h, CAST(first_response_time_minutes AS DOUBLE) AS r
+      FROM support_tickets)
+    SELECT priority, week_start, count(*) AS tickets, quantile_disc(h, 0.5) AS median_resolution_hours,
+           quantile_disc(r, 0.5) AS median_first_response_minutes
+    FROM t GROUP BY ALL"""
+    cols = ["priority", "week_start", "tickets", "median_resolution_hours", "median_first_response_minutes"]
+    observed = got.filter("tickets > 0")
+    assert rows_of_spark(observed, cols) == rows_of_sql(duck(odd_dir), sql, cols)
+    weeks = got.groupBy("priority").agg(F.count("*").alias("n"), F.min("week_start").alias("lo"),
+                                        F.max("week_start").alias("hi")).collect()
+    assert all(r.n == (r.hi - r.lo).days // 7 + 1 for r in weeks)
