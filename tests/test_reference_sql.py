@@ -96,3 +96,21 @@ def test_signal_summary_matches_reference_except_wording(spark, odd_dir):
 def test_tenant_signal_summary_matches_reference_except_wording(spark, odd_dir):
     got = tenant_signals.tenant_signal_summary(spark, odd_dir)
     assert_same(got, duck(odd_dir), T.TENANT_SIGNAL_SUMMARY_SQL, ["tenant_id", "metric", *SUMMARY_COLUMNS])
+
+
+def test_quarterly_signal_bands_match_reference_up_to_exact_ties(spark, small_dir):
+    from kpiwatch.plans.board_reference_sql import _BOARD
+
+    from tests.helpers import rows_of_sql, rows_of_spark
+    sql = "WITH kpi AS (" + K.QUARTERLY_KPIS_SQL + "),\n" + _BOARD.format(keys="", prev=3, minh=3).strip()
+    got = kpi_signals.quarterly_signal_bands(spark, small_dir)
+    numbers = ["scenario_id", "metric", "month", "value", "center", "upper", "lower"]
+    con = duck(small_dir)
+    assert rows_of_spark(got, numbers) == rows_of_sql(con, sql, numbers)
+    a = {r[:3]: r for r in rows_of_spark(got, numbers + ["signal"])}
+    b = {r[:3]: r for r in rows_of_sql(con, sql, numbers + ["signal"])}
+    for key, row in a.items():
+        if row[-1] != b[key][-1]:
+            value, upper, lower = row[3], row[5], row[6]
+            near = min(abs(value - upper), abs(value - lower))
+            assert near <= 1e-9 * max(1.0, abs(value)), (key, row, b[key])
