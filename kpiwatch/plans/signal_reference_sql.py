@@ -424,3 +424,29 @@ SELECT tenant_id, metric, period, value, regime_start, center, center + 1.25 * d
             WHEN value < center - 1.25 * dev THEN 'below_band' ELSE 'normal' END AS signal
 FROM cd
 """)
+
+
+def _segment_kpi_series():
+    from kpiwatch.plans.kpi_reference_sql import SEGMENT_MONTHLY_KPIS_SQL
+    return "kpi AS (" + SEGMENT_MONTHLY_KPIS_SQL + """),
+long AS (
+  SELECT * FROM (SELECT segment, month, mrr_growth_rate, arpu_growth_rate, active_customer_growth_rate,
+                        customer_churn_rate, revenue_churn_rate, customer_churn_caution, revenue_churn_caution FROM kpi)
+  UNPIVOT INCLUDE NULLS (value FOR metric IN (mrr_growth_rate, arpu_growth_rate, active_customer_growth_rate,
+                                              customer_churn_rate, revenue_churn_rate))
+),
+series AS (
+  SELECT COALESCE(l.segment, '~no segment~') AS tenant_id, l.metric, l.month AS period, l.segment, l.value,
+         m.direction, m.value_format,
+         CASE l.metric WHEN 'customer_churn_rate' THEN l.customer_churn_caution
+                       WHEN 'revenue_churn_rate' THEN l.revenue_churn_caution ELSE false END AS caution
+  FROM long l LEFT JOIN metric_catalog m USING (metric)
+)"""
+
+
+SEGMENT_SIGNAL_TIMELINE_SQL = ("WITH " + _events().strip() + ",\n" + _segment_kpi_series() + ",\n"
+                               + ",\n".join(p.format(k=1.25).strip() for p in (_BANDS, _FINITE))
+                               + ",\n" + _ASOF.format(
+                                   scope="AND (e.scope IS NULL OR lower(trim(e.scope)) = lower(trim(s.segment)))").strip()
+                               + _TIMELINE_TAIL.format(cols="s.segment, s.metric, s.period AS month,",
+                                                       caution="s.caution"))

@@ -61,6 +61,7 @@ CASES = [
     (kpi_reports.metric_long_form, B.METRIC_LONG_FORM_SQL),
     (kpi_signals.signal_timeline, T.SIGNAL_TIMELINE_SQL),
     (tenant_signals.tenant_signal_timeline, T.TENANT_SIGNAL_TIMELINE_SQL),
+    (kpi_signals.segment_signal_timeline, T.SEGMENT_SIGNAL_TIMELINE_SQL),
 ]
 
 
