@@ -450,3 +450,9 @@ SEGMENT_SIGNAL_TIMELINE_SQL = ("WITH " + _events().strip() + ",\n" + _segment_kp
                                    scope="AND (e.scope IS NULL OR lower(trim(e.scope)) = lower(trim(s.segment)))").strip()
                                + _TIMELINE_TAIL.format(cols="s.segment, s.metric, s.period AS month,",
                                                        caution="s.caution"))
+
+SEGMENT_SIGNAL_SUMMARY_SQL = ("WITH " + _segment_kpi_series() + ",\n"
+                              + ",\n".join(p.format(k=1.25).strip() for p in (_BANDS, _FINITE)) + ",\n"
+                              + _CARD.format(keys="CASE WHEN tenant_id = '~no segment~' THEN NULL ELSE tenant_id END "
+                                                  "AS segment, metric,",
+                                             flag="caution", flag_latest="l.caution", caution=_KPI_CAUTION).strip())

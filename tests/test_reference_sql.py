@@ -115,3 +115,8 @@ def test_quarterly_signal_bands_match_reference_up_to_exact_ties(spark, small_di
             value, upper, lower = row[3], row[5], row[6]
             near = min(abs(value - upper), abs(value - lower))
             assert near <= 1e-9 * max(1.0, abs(value)), (key, row, b[key])
+
+
+def test_segment_signal_summary_matches_reference_except_wording(spark, odd_dir):
+    got = kpi_signals.segment_signal_summary(spark, odd_dir)
+    assert_same(got, duck(odd_dir), T.SEGMENT_SIGNAL_SUMMARY_SQL, ["segment", "metric", *SUMMARY_COLUMNS])
