@@ -15,8 +15,7 @@ from bisect import bisect_left
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kpiwatch.llm.tables import count_at_most, saved
-from kpiwatch.sources.tables import read_table
+from kpiwatch.llm.tables import count_at_most, read_table, saved
 
 
 def splitters(keys: DataFrame, parts: int, tolerance: float = 0.001, probes: int = 64) -> list[int]:

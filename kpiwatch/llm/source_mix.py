@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from kpiwatch.llm.tables import read_table
 from kpiwatch.operators.common import null_safe_join
-from kpiwatch.sources.tables import read_table
 
 WORD = r"[^\x20\x09-\x0D]+"
 

@@ -20,8 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiwatch.llm.pieces import PieceEncoder, text_slices
-from kpiwatch.llm.tables import saved
-from kpiwatch.sources.tables import read_table
+from kpiwatch.llm.tables import read_table, saved
 
 SYMBOLS = 1 << 16     # tokens and rules together: symbols take two bytes
 END = 2               # closes every document

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiwatch.llm.components import connected_components
-from kpiwatch.sources.tables import read_table
+from kpiwatch.llm.tables import read_table
 
 
 @dataclass(frozen=True)

@@ -17,9 +17,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiwatch.llm.tables import count_at_most
+from kpiwatch.llm.tables import count_at_most, read_table
 from kpiwatch.llm.words import mix, shingles, word_hashes
-from kpiwatch.sources.tables import read_table
 
 SAMPLES, TERMS, WORDS = 128, 1 << 16, 5
 _MARK = np.full(WORDS - 1, 0x5851F42D4C957F2D, np.uint64)  # stands before the first word
