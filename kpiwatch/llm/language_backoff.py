@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kpiwatch.llm.pieces import PieceEncoder
+from kpiwatch.llm.pieces import PieceEncoder, text_slices
 from kpiwatch.llm.samples import labelled_sample, learnable
 from kpiwatch.llm.tables import read_table, saved
 
@@ -39,7 +39,7 @@ class LanguageModel:
 
     def __init__(self, languages: list[str], counts: pd.DataFrame):
         """``counts`` has ``n`` (0 for words, else the n-gram length), ``term``, ``lang`` and ``count``."""
-        self.languages = languages
+        self.languages, self.encoder = languages, None
         self.tables: list[tuple[dict[str, int], np.ndarray]] = []
         for n in range(GRAMS + 1):
             part = counts[counts["n"] == n]
@@ -49,34 +49,41 @@ class LanguageModel:
                       part["count"].to_numpy(float))
             self.tables.append((terms, np.log(table / table.sum(axis=0, keepdims=True)).astype(np.float32)))
 
-    def word(self, word: str) -> np.ndarray:
-        """Log likelihood of each language for one word, less that of the likeliest."""
+    def likelihoods(self, words: list[str]) -> list[bytes]:
+        """For each word the log likelihood of every language, less that of the likeliest."""
+        found = np.zeros((len(words), len(self.languages)), np.float32)
         terms, table = self.tables[0]
-        if word in terms:
-            found = table[terms[word]]
-        else:
-            found = np.zeros(len(self.languages), np.float32)
-            for n in range(GRAMS, 0, -1):
-                terms, table = self.tables[n]
-                known = [terms[g] for g in grams_of(word, n) if g in terms]
-                if known:
-                    found = table[known].mean(axis=0)
-                    break
-        return (found - found.max()).astype("<f4")
-
-    def scorer(self) -> PieceEncoder:
-        return PieceEncoder(words_of, lambda words: [self.word(w).tobytes() for w in words])
-
-    def predict(self, scorer: PieceEncoder, text: str) -> tuple[str, float]:
-        """Likeliest language, and the mean share of belief that the words give to it."""
+        at = np.fromiter((terms.get(w, -1) for w in words), np.int64, len(words))
+        found[at >= 0] = table[at[at >= 0]]
+        unseen = np.flatnonzero(at < 0).tolist()
+        for n in range(GRAMS, 0, -1):
+            terms, table = self.tables[n]
+            known = [(i, [terms[g] for g in grams_of(words[i], n) if g in terms]) for i in unseen]
+            unseen = [i for i, grams in known if not grams]
+            known = [(i, grams) for i, grams in known if grams]
+            if known:
+                sizes = np.array([len(grams) for _, grams in known])
+                flat = table[np.concatenate([grams for _, grams in known])]
+                found[[i for i, _ in known]] = np.add.reduceat(flat, np.cumsum(sizes) - sizes) / sizes[:, None]
+        found -= found.max(axis=1, keepdims=True)
+        return [row.tobytes() for row in found.astype("<f4")]
+
+    def predict(self, texts: list[str]) -> list[tuple[str, float]]:
+        """Likeliest language of each text, and the mean share of belief that its words give to it."""
         if not self.languages:
-            return UNKNOWN, 0.0
-        likelihoods = np.frombuffer(scorer([text])[0], "<f4").reshape(-1, len(self.languages))
-        if not len(likelihoods):
-            return UNKNOWN, 0.0
-        best = int(likelihoods.sum(axis=0, dtype=float).argmax())
-        belief = np.exp(likelihoods)
-        return self.languages[best], float((belief[:, best] / belief.sum(axis=1)).mean())
+            return [(UNKNOWN, 0.0)] * len(texts)
+        if self.encoder is None:  # kept with the model, so that a worker's next task knows the words already
+            self.encoder = PieceEncoder(words_of, self.likelihoods)
+        found = []
+        for row in self.encoder(texts):
+            likelihoods = np.frombuffer(row, "<f4").reshape(-1, len(self.languages))
+            if not len(likelihoods):
+                found.append((UNKNOWN, 0.0))
+                continue
+            best = int(likelihoods.sum(axis=0, dtype=float).argmax())
+            belief = np.exp(likelihoods)
+            found.append((self.languages[best], float((belief[:, best] / belief.sum(axis=1)).mean())))
+        return found
 
 
 def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", doc_id: str = "doc_id",
@@ -124,11 +131,10 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
     shared = documents.sparkSession.sparkContext.broadcast(model)  # its size is bounded by most_terms
 
     @F.pandas_udf("lang_pred string, score double")
-    def identify(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        model = shared.value
-        scorer = model.scorer()
-        for texts in batches:
-            yield pd.DataFrame([model.predict(scorer, t) for t in texts], columns=["lang_pred", "score"])
+    def identify(texts: pd.Series) -> pd.DataFrame:
+        model, texts = shared.value, texts.tolist()
+        found = [x for part in text_slices(texts) for x in model.predict(texts[part])]
+        return pd.DataFrame(found, columns=["lang_pred", "score"])
 
     found = documents.drop("lang_pred", "score").withColumn("__found", identify(F.coalesce(text, F.lit(""))))
     return found.select("*", "__found.lang_pred", "__found.score").drop("__found")
