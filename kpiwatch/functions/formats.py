@@ -31,15 +31,16 @@ def _fixed(x: Column, digits: int, grouped: bool) -> Column:
     return _print(F.round(_decimal(x), digits), digits, grouped)
 
 
-def _fixed_scaled(x: Column, factor: float, digits: int, grouped: bool) -> Column:
-    return _print(F.round(_decimal(x) * F.lit(factor).cast("decimal(20,6)"), digits), digits, grouped)
+def _fixed_scaled(x: Column, shift: int, digits: int, grouped: bool) -> Column:
+    """Like ``_fixed`` for ``x * 10 ** shift``: rounded once, before it is scaled."""
+    return _print(F.round(_decimal(x), digits + shift) * F.lit(10.0 ** shift).cast("decimal(10,6)"), digits, grouped)
 
 
 def format_value(value: Column, value_format: Column) -> Column:
     """``n/a`` when missing; ``$1,235`` / ``$-40``; ``4.3%``; ``1,235``; ``12.35``."""
     return (F.when(value.isNull(), "n/a")
             .when(value_format == "currency", F.concat(F.lit("$"), _fixed(value, 0, True)))
-            .when(value_format == "percent", F.concat(_fixed_scaled(value, 100, 1, False), F.lit("%")))
+            .when(value_format == "percent", F.concat(_fixed_scaled(value, 2, 1, False), F.lit("%")))
             .when(value_format == "integer", _fixed(value, 0, True))
             .otherwise(_fixed(value, 2, False)))
 
@@ -54,7 +55,7 @@ def format_compact(value: Column) -> Column:
     """``2.5M``, ``1.2K``, ``4.3%`` for non-zero fractions, else a grouped integer; '' when missing."""
     a = F.abs(value)
     return (F.when(value.isNull(), "")
-            .when(a >= 1_000_000, F.concat(_fixed_scaled(value, 0.000001, 1, False), F.lit("M")))
-            .when(a >= 1_000, F.concat(_fixed_scaled(value, 0.001, 1, False), F.lit("K")))
-            .when((value != 0) & (a < 1), F.concat(_fixed_scaled(value, 100, 1, False), F.lit("%")))
+            .when(a >= 1_000_000, F.concat(_fixed_scaled(value, -6, 1, False), F.lit("M")))
+            .when(a >= 1_000, F.concat(_fixed_scaled(value, -3, 1, False), F.lit("K")))
+            .when((value != 0) & (a < 1), F.concat(_fixed_scaled(value, 2, 1, False), F.lit("%")))
             .otherwise(_fixed(value, 0, True)))

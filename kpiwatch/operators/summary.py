@@ -71,7 +71,7 @@ def summarize(frame: DataFrame, keys: list[str], order: str, value: str = "value
     seas = F.col("L.seasonal_change")
     p_tone = tones.change_tone(prev, direction)
     s_tone = tones.change_tone(seas, direction)
-    streak = F.least(F.col("L.streak"), F.col("n_view").cast("int"))
+    streak = F.when(ok, F.least(F.col("L.streak"), F.col("n_view").cast("int")))
     out = g.select(
         *keys, *[c for c in metric_cols if c in ("metric", "direction", "value_format", "metric_label_text")],
         F.when(ok, "ok").otherwise("no_data").alias("status"),

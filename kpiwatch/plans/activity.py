@@ -114,13 +114,15 @@ def run_churn_ingest(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     t.filter("is_orphan").write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/quarantine")
 
 
-def _usage(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+def _usage(spark: SparkSession, data_dir: str, columns: list[str], where=None) -> DataFrame:
     """Feature usage with exact copies (same ``usage_id``) collapsed.
 
-    Only ``columns`` travel through the de-duplication shuffle of this, the
-    largest table; copies are identical, so any row of an id will do.
+    Only ``columns`` of the rows that satisfy ``where`` travel through the
+    de-duplication shuffle of this, the largest table; copies are identical,
+    so any row of an id will do.
     """
     u = read_table(spark, data_dir, "feature_usage")
+    u = u if where is None else u.where(where)
     return u.select("usage_id", *[c for c in columns if c != "usage_id"]).dropDuplicates(["usage_id"])
 
 
@@ -183,11 +185,13 @@ def support_resolution_signals(spark: SparkSession, data_dir: str, accuracy: int
 
 def beta_feature_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly beta-feature adoption: subscriptions using it and their share of active users."""
-    u = (_usage(spark, data_dir, ["subscription_id", "usage_date", "feature_name", "usage_count", "is_beta_feature"])
-         .withColumn("month", F.trunc("usage_date", "month")))
-    active = u.groupBy("month").agg(F.count_distinct("subscription_id").alias("_active"))
-    beta = (u.filter(F.col("is_beta_feature") & F.col("feature_name").isNotNull())
-            .groupBy(feature_key(F.col("feature_name")).alias("feature"), "month")
+    month = F.trunc("usage_date", "month").alias("month")
+    # Copies do not change the number of distinct subscriptions; only the counts of beta rows need them dropped.
+    active = (read_table(spark, data_dir, "feature_usage").select("subscription_id", month)
+              .groupBy("month").agg(F.count_distinct("subscription_id").alias("_active")))
+    beta = (_usage(spark, data_dir, ["subscription_id", "usage_date", "feature_name", "usage_count"],
+                   F.col("is_beta_feature") & F.col("feature_name").isNotNull())
+            .withColumn("month", month).groupBy(feature_key(F.col("feature_name")).alias("feature"), "month")
             .agg(F.count_distinct("subscription_id").alias("subscriptions"),
                  F.sum("usage_count").cast("long").alias("usage_count")))
     return (beta.join(active, "month", "left")

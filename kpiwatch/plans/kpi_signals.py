@@ -99,7 +99,7 @@ def run_board_build(spark: SparkSession, data_dir: str, out_dir: str) -> dict[st
     kpis = materialize(kpi_reports.monthly_kpis(spark, data_dir))
     kpis.write.mode("overwrite").option("header", True).csv(f"{out}/kpis")
     banded = board_bands(kpis)
-    wide_scenario_table(kpis, banded).write.mode("overwrite").partitionBy("scenario_id") \
+    wide_scenario_table(kpis, banded).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("scenario_id") \
         .option("header", True).csv(f"{out}/scenarios")
     kpi_reports.json_records(kpis).select(F.col("record").alias("value")) \
         .write.mode("overwrite").text(f"{out}/records")
@@ -111,7 +111,7 @@ def run_segment_scenario_bands(spark: SparkSession, data_dir: str, out_dir: str)
     """One wide table per scenario, partitioned by segment."""
     kpis = materialize(kpi_reports.segment_monthly_kpis(spark, data_dir))
     wide = wide_scenario_table(kpis, board_bands(kpis, ("segment",)), ("segment",))
-    wide.write.mode("overwrite").partitionBy("scenario_id", "segment").parquet(out_dir)
+    wide.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("scenario_id", "segment").parquet(out_dir)
 
 
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from kpiwatch.functions.dates import utc_date, week_start
 from kpiwatch.operators.lifecycle import amount_decimal, latest_versions
+from kpiwatch.session import materialize
 from kpiwatch.sources.tables import read_table
 
 HOLDOUT_PERCENT = 20
 FORECAST_WEEKS = 8
-TREND_WEEKS = 26
 
 
 def holdout_flag(account_id) -> F.Column:
@@ -97,6 +97,7 @@ def account_churn_model(spark: SparkSession, data_dir: str, model_path: str | No
     """Churn score in [0, 1] for every account, from a model trained on non-holdout accounts."""
     from pyspark.ml.functions import vector_to_array
     feats = account_features(spark, data_dir)
+    feats = materialize(feats)  # used for fitting and for scoring
     model = train_churn_model(feats)
     if model_path:
         model.write().overwrite().save(model_path)
@@ -105,25 +106,29 @@ def account_churn_model(spark: SparkSession, data_dir: str, model_path: str | No
 
 
 def support_volume_forecast(spark: SparkSession, data_dir: str, horizon: int = FORECAST_WEEKS,
-                            trend_weeks: int = TREND_WEEKS, history_end: str | None = None) -> DataFrame:
+                            history_end: str | None = None) -> DataFrame:
     """Weekly ticket volume forecast per priority for the next ``horizon`` weeks.
 
     Per priority (trimmed, lower-cased; NULL is its own group), a linear trend
-    is fitted by least squares (``regr_slope`` / ``regr_intercept``) over the
-    last ``trend_weeks`` complete weeks (empty weeks count as 0), and the
+    is fitted by least squares (``regr_slope`` / ``regr_intercept``) over all
+    complete weeks since its first ticket (empty weeks count as 0), and the
     forecast band is +/- 1.28 residual standard deviations (about 80%).
     ``history_end`` cuts the history for back-testing.
     """
     from kpiwatch.operators.common import null_safe_join
     t = read_table(spark, data_dir, "support_tickets")
-    wk = week_start(utc_date(F.col("submitted_at")))
-    weekly = t.select(F.lower(F.trim("priority")).alias("priority"), wk.alias("week_start"))
+    day = utc_date(F.col("submitted_at"))
+    weekly = t.select(F.lower(F.trim("priority")).alias("priority"), day.alias("day"), week_start(day).alias("week_start"))
     if history_end:
-        weekly = weekly.filter(F.col("week_start") < F.lit(history_end).cast("date"))
-    weekly = weekly.groupBy("priority", "week_start").agg(F.count(F.lit(1)).alias("tickets"))
-    bounds = weekly.groupBy("priority").agg(F.min("week_start").alias("lo"), F.max("week_start").alias("hi"))
+        weekly = weekly.filter(F.col("day") < F.lit(history_end).cast("date"))
+    weekly = weekly.groupBy("priority", "week_start").agg(F.count(F.lit(1)).alias("tickets"), F.max("day").alias("day"))
+    # A week is complete when the feed reaches its last day.
+    weekly = weekly.withColumn("newest", F.max("day").over(Window.partitionBy())).where(
+        F.date_add("week_start", 6) <= F.col("newest"))
+    last = F.date_sub(F.date_trunc("week", F.date_add("newest", 1)).cast("date"), 7)
+    bounds = weekly.groupBy("priority").agg(F.min("week_start").alias("lo"), F.max(last).alias("hi"))
     weeks = bounds.select("priority", "hi", F.explode(F.sequence(
-        F.greatest("lo", F.date_sub("hi", 7 * (trend_weeks - 1))), "hi", F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
+        "lo", "hi", F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
     hist = (null_safe_join(weeks, weekly, ["priority", "week_start"], "left")
             .withColumn("y", F.coalesce("tickets", F.lit(0)).cast("double"))
             .withColumn("x", (F.datediff("week_start", "hi") / 7).cast("double")))

@@ -20,7 +20,7 @@ from kpiwatch.operators.bands import (
     sweep_scenarios,
 )
 from kpiwatch.operators.common import null_safe_join
-from kpiwatch.operators.readings import current_readings, with_catalog
+from kpiwatch.operators.readings import current_readings, merge_reading_state, with_catalog
 from kpiwatch.operators.signals import add_baseline, add_momentum, add_streak, baseline_segments
 from kpiwatch.operators.summary import signal_frame, summarize
 from kpiwatch.operators.views import DEFAULT_VIEW, last_n, latest_observation as latest_obs
@@ -38,15 +38,15 @@ def readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_readings_upsert(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
-    """Upsert the merged readings into the table at ``target`` (Parquet).
+    """Merge the feed into the current readings table at ``target`` (Parquet) and return the new table.
 
-    The existing target and the feed are merged by the same latest-wins rule,
-    so rerunning with the same input gives the same table.
+    The table keeps the ids of all readings it has seen, so restatements are
+    counted across feeds and a feed that comes again changes nothing.
     """
-    from kpiwatch.streaming.tables import upsert_latest
-    feed = readings_upsert(spark, data_dir)
-    return upsert_latest(spark, feed, target, ["tenant_id", "metric", "period"],
-                         ["recorded_at", "reading_id"])
+    from kpiwatch.streaming.tables import latest_version, read_current, write_version
+    state = merge_reading_state(read_table(spark, data_dir, "metric_readings"), read_current(spark, target))
+    last = latest_version(spark, target)
+    return spark.read.parquet(write_version(state, target, 0 if last is None else last + 1))
 
 
 def tenant_series(spark: SparkSession, data_dir: str, with_meta: bool = False) -> DataFrame:

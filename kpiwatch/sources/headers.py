@@ -100,7 +100,7 @@ def bound_subscriptions(df: DataFrame) -> DataFrame:
         F.col(b["account"]).alias("account_id"),
         F.col(b["start"]).alias("start_date"),
         (F.col(b["end"]) if b["end"] else F.lit(None).cast("date")).alias("end_date"),
-        F.col(b["amount"]).alias("amount_raw"),
+        F.col(b["amount"]).cast("string").alias("amount_raw"),
     ]
     if "updated_at" in df.columns:
         cols.append(F.col("updated_at"))

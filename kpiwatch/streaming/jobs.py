@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from kpiwatch.operators.kpis import kpi_from_deltas, period_deltas
 from kpiwatch.operators.common import finite
 from kpiwatch.sources.schemas import SCHEMAS
+from kpiwatch.sources.tables import table_path
 from kpiwatch.streaming.tables import latest_version, merge_latest, read_current, write_version
 
 READING_KEY = ["tenant_id", "metric", "period"]
@@ -34,6 +35,13 @@ def _stream(spark: SparkSession, source: str, table: str, max_files: int | None
     return reader.parquet(source)
 
 
+def _table_files(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str | None]:
+    """Folder to stream ``<table>.parquet`` from, and the file name to pick in it if the table is a single file."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, table))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return (str(path), None) if fs.getFileStatus(path).isDirectory() else (data_dir, path.getName())
+
+
 def _run(query_df: DataFrame, checkpoint: str, fn):
     """Run ``fn(batch_df, batch_id)`` over the stream until the available input is consumed.
 
@@ -74,8 +82,9 @@ def stream_subscriptions_current(spark: SparkSession, source: str, target: str,
 def subscriptions_stream_current(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the subscription export of ``data_dir`` into a current-state table and return it."""
     work = work_folder(spark, "subscriptions_current")
-    stream_subscriptions_current(spark, data_dir, f"{work}/table", f"{work}/checkpoint",
-                                 file_glob="subscriptions.parquet")
+    source, file_name = _table_files(spark, data_dir, "subscriptions")
+    stream_subscriptions_current(spark, source, f"{work}/table", f"{work}/checkpoint",
+                                 file_glob=file_name)
     return read_current(spark, f"{work}/table")
 
 
@@ -118,8 +127,9 @@ def current_readings_view(table: DataFrame) -> DataFrame:
 def readings_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the readings feed of ``data_dir`` into the current readings table and return it."""
     work = work_folder(spark, "readings_current")
-    stream_readings_upsert(spark, data_dir, f"{work}/table", f"{work}/checkpoint",
-                           file_glob="metric_readings.parquet")
+    source, file_name = _table_files(spark, data_dir, "metric_readings")
+    stream_readings_upsert(spark, source, f"{work}/table", f"{work}/checkpoint",
+                           file_glob=file_name)
     return current_readings_view(read_current(spark, f"{work}/table"))
 
 
@@ -201,8 +211,9 @@ def churn_stream_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the churn feed of ``data_dir`` against its subscriptions; return the final KPI table."""
     from kpiwatch.plans.inputs import subscription_terms_of
     work = work_folder(spark, "churn_kpis")
+    source, file_name = _table_files(spark, data_dir, "churn_events")
     stream_churn_kpis(spark, subscription_terms_of(spark, data_dir),
-                      data_dir, f"{work}/table", f"{work}/checkpoint", file_glob="churn_events.parquet")
+                      source, f"{work}/table", f"{work}/checkpoint", file_glob=file_name)
     return read_current(spark, f"{work}/table/kpis")
 
 
@@ -253,6 +264,7 @@ def stream_usage_daily_totals(spark: SparkSession, source: str, target: str, che
 def usage_stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the usage feed of ``data_dir`` and return the final daily totals."""
     work = work_folder(spark, "usage_totals")
-    stream_usage_daily_totals(spark, data_dir, f"{work}/table", f"{work}/checkpoint",
-                              file_glob="feature_usage.parquet")
+    source, file_name = _table_files(spark, data_dir, "feature_usage")
+    stream_usage_daily_totals(spark, source, f"{work}/table", f"{work}/checkpoint",
+                              file_glob=file_name)
     return read_current(spark, f"{work}/table/totals")
