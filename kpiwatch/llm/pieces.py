@@ -24,7 +24,7 @@ class PieceEncoder:
     """
 
     def __init__(self, split: Callable[[str], list[str]], encode: Callable[[list[str]], list[bytes]],
-                 remembered: int = 600_000):
+                 remembered: int = 400_000):
         self.split, self.encode, self.remembered = split, encode, remembered
         self.numbers, self.codes = _Numbers(), []
 
