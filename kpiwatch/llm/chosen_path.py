@@ -154,6 +154,7 @@ def _compare_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Exact links between the sets of each pair of blocks: their number for each set, and enough to connect them."""
     out = []
     for group in groups(batches, ["cluster", "low", "high"]):
+        group = group.drop_duplicates("node")  # repeated rows that different tasks have read
         sets = [np.frombuffer(s, "<u8") for s in group["shingles"]]
         sizes, copies, node = np.array([len(s) for s in sets]), group["copies"].to_numpy(), group["node"].to_numpy()
         common = _overlaps(sets)
@@ -202,7 +203,10 @@ def near_duplicates(documents: DataFrame, recall: float = 0.9999) -> DataFrame:
                .select("*", F.col("least.doc_id").alias("doc_id"), F.col("least.text_key").alias("text_key")).drop("least"))
 
     def take_shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        seen: set[int] = set()  # a row that occurs again, with its id and text, stands for the same set
         for batch in batches:
+            batch = batch[~batch["node"].isin(seen)].drop_duplicates("node")
+            seen.update(batch["node"])
             yield batch.drop(columns="text").assign(shingles=[shingle_set(t).tobytes() for t in batch["text"]])
 
     texts = rows.join(members, rows["doc_id"].eqNullSafe(members["doc_id"]) & (rows["text_key"] == members["text_key"]))
