@@ -4,8 +4,9 @@ Every set of five-word shingles is drawn as a row of minimum hashes, its
 tokens; two rows agree at a position as often as their sets are similar.  A
 run sends each set down a few paths: every step picks positions by a hash of
 the path so far and splits the sets by their tokens there.  Small buckets are
-compared by brute force; buckets that are still large after the last step are
-linked whole.  Runs repeat until a pair at the threshold is met with the
+compared by brute force.  In a large bucket the sets close to its first one are
+linked to it and go no further, so a big group of near-copies costs one step;
+buckets that are still large after the last step are linked whole.  Runs repeat until a pair at the threshold is met with the
 target probability.  Inside the groups so linked, all pairs are then compared
 exactly, block by block, so nothing rests on the estimates but the groups.
 """
@@ -28,6 +29,11 @@ from kpiwatch.llm.words import shingles, word_hashes
 WORDS, SIMILARITY = 5, 0.8
 TOKENS, BRANCHES, DEPTH, SMALL, BLOCK = 128, 2, 4, 32, 256
 
+#: Share of equal tokens that pairs at the threshold reach but for four standard deviations.
+LEAST_AGREEMENT = SIMILARITY - 4 * math.sqrt(SIMILARITY * (1 - SIMILARITY) / TOKENS)
+#: Share of equal tokens from which a set is settled by its link to the first set of a large bucket.
+SETTLED = 0.85
+
 _random = np.random.Generator(np.random.PCG64(29))
 _FACTOR = _random.integers(0, 2**31, TOKENS).astype(np.uint32) * np.uint32(2) + np.uint32(1)
 _SHIFT = _random.integers(0, 2**32, TOKENS).astype(np.uint32)
@@ -68,7 +74,6 @@ def _read_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 def _similar_in_buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Links between the sets of each small bucket whose tokens agree nearly as often as the threshold asks."""
-    least = SIMILARITY - 4 * math.sqrt(SIMILARITY * (1 - SIMILARITY) / TOKENS)
     rest = None
     for batch in _with_end(batches):
         if batch is not None:
@@ -87,7 +92,7 @@ def _similar_in_buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
             if not len(i):
                 break
             for part in np.array_split(i, len(i) // 50_000 + 1):
-                alike = (tokens[part] == tokens[part + step]).mean(axis=1) >= least
+                alike = (tokens[part] == tokens[part + step]).mean(axis=1) >= LEAST_AGREEMENT
                 links.append(np.stack([node[part[alike]], node[part[alike] + step]], axis=1))
         if links:
             yield pd.DataFrame(np.concatenate(links), columns=["a", "b"]).drop_duplicates()
@@ -100,11 +105,27 @@ def _with_end(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame | None]:
     yield None
 
 
+def _compare_with_first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Whether each set of a large bucket is ``linked`` to the first one, and ``settled`` by that.
+
+    The share of unequal tokens is a metric.  So a set that may be similar to
+    a settled one is near enough to the first to be linked to it as well, and
+    no link is lost when settled sets leave the paths.
+    """
+    for batch in batches:
+        if len(batch):
+            own, first = (np.frombuffer(b"".join(batch[c]), "<u4").reshape(-1, TOKENS) for c in ("tokens", "first_tokens"))
+            agreement = (own == first).mean(axis=1)
+            yield batch.drop(columns="first_tokens").assign(
+                linked=agreement >= SETTLED + LEAST_AGREEMENT - 1, settled=agreement >= SETTLED)
+
+
 def candidate_links(sets: DataFrame, recall: float) -> DataFrame:
     """Links (``a``, ``b``) that join sets which may be similar; ``sets`` has ``node`` and ``tokens``."""
     runs = runs_needed(recall)
     token = lambda at: F.substring("tokens", (4 * at + 1).cast("int"), F.lit(4))
-    found = []
+    measured = "path long, node long, first long, tokens binary, linked boolean, settled boolean"
+    found, links = [], []
     # A path is a hash of the positions and tokens it went through.
     paths = sets.select("node", "tokens", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(runs).cast("long"))).alias("path"))
     for depth in range(1, DEPTH + 1):
@@ -116,19 +137,24 @@ def candidate_links(sets: DataFrame, recall: float) -> DataFrame:
         sizes = split.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("first")).where("size > 1")
         split = saved(split.join(sizes, "path"), "buckets")
         found.append(split.where(F.col("size") <= SMALL).select("path", "node"))
-        paths = split.where(F.col("size") > SMALL)
-        if depth == DEPTH:
-            whole = paths.where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b"))
-        elif paths.isEmpty():
-            whole = paths.select(F.col("node").alias("a"), F.col("first").alias("b"))
+        large = split.where(F.col("size") > SMALL).select("path", "node", "first")
+        if large.isEmpty():
             break
-        paths = paths.select("node", "path").join(sets, "node")
+        firsts = large.where("node = first").join(sets, "node").select("path", F.col("tokens").alias("first_tokens"))
+        large = saved(large.join(sets, "node").join(firsts, "path")
+                      .select("path", "node", "first", "tokens", "first_tokens").mapInPandas(_compare_with_first, measured),
+                      "large-buckets")
+        ends = F.col("node").alias("a"), F.col("first").alias("b")
+        links.append(large.where("node != first" if depth == DEPTH else "linked and node != first").select(*ends))
+        paths = large.where("not settled").select("node", "tokens", "path")
     buckets = found[0]
     for more in found[1:]:
         buckets = buckets.union(more)
-    links = (buckets.join(sets, "node").select("path", "node", "tokens").repartition("path").sortWithinPartitions("path")
-             .mapInPandas(_similar_in_buckets, "a long, b long"))
-    return links.union(whole)
+    near = (buckets.join(sets, "node").select("path", "node", "tokens").repartition("path").sortWithinPartitions("path")
+            .mapInPandas(_similar_in_buckets, "a long, b long"))
+    for more in links:
+        near = near.union(more)
+    return near
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:
