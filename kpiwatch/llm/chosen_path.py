@@ -5,8 +5,9 @@ tokens; two rows agree at a position as often as their sets are similar.  A
 run sends each set down a few paths: every step picks positions by a hash of
 the path so far and splits the sets by their tokens there.  Small buckets are
 compared by brute force.  In a large bucket the sets close to its first one are
-linked to it and go no further, so a big group of near-copies costs one step;
-buckets that are still large after the last step are linked whole.  Runs repeat until a pair at the threshold is met with the
+linked to it and go no further.  A few single steps before the runs settle most
+of each big group of near-copies in this way; buckets that are still large after
+the last step of a run are linked whole.  Runs repeat until a pair at the threshold is met with the
 target probability.  Inside the groups so linked, all pairs are then compared
 exactly, block by block, so nothing rests on the estimates but the groups.
 """
@@ -16,6 +17,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -32,7 +34,9 @@ TOKENS, BRANCHES, DEPTH, SMALL, BLOCK = 128, 2, 4, 32, 256
 #: Share of equal tokens that pairs at the threshold reach but for four standard deviations.
 LEAST_AGREEMENT = SIMILARITY - 4 * math.sqrt(SIMILARITY * (1 - SIMILARITY) / TOKENS)
 #: Share of equal tokens from which a set is settled by its link to the first set of a large bucket.
-SETTLED = 0.85
+SETTLED = 0.8
+#: Single steps before the runs, each of which settles sets of large buckets only.
+FIRST_STEPS = 3
 
 _random = np.random.Generator(np.random.PCG64(29))
 _FACTOR = _random.integers(0, 2**31, TOKENS).astype(np.uint32) * np.uint32(2) + np.uint32(1)
@@ -120,41 +124,48 @@ def _compare_with_first(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
                 linked=agreement >= SETTLED + LEAST_AGREEMENT - 1, settled=agreement >= SETTLED)
 
 
+def _measured(large: DataFrame) -> DataFrame:
+    """Compare the sets of large buckets (``path, node, tokens, first``) with the first set of their bucket."""
+    firsts = large.where("node = first").select("path", F.col("tokens").alias("first_tokens"))
+    schema = "path long, node long, first long, tokens binary, linked boolean, settled boolean"
+    return saved(large.join(firsts, "path").select("path", "node", "first", "tokens", "first_tokens")
+                 .mapInPandas(_compare_with_first, schema), "large-buckets")
+
+
 def candidate_links(sets: DataFrame, recall: float) -> DataFrame:
     """Links (``a``, ``b``) that join sets which may be similar; ``sets`` has ``node`` and ``tokens``."""
     runs = runs_needed(recall)
     token = lambda at: F.substring("tokens", (4 * at + 1).cast("int"), F.lit(4))
-    measured = "path long, node long, first long, tokens binary, linked boolean, settled boolean"
-    found, links = [], []
+    ends = F.col("node").alias("a"), F.col("first").alias("b")
+    size = F.count("*").alias("size"), F.min("node").alias("first")
+    buckets, links, rest = [], [], sets
+    for step in range(FIRST_STEPS):
+        paths = rest.select("node", "tokens", F.xxhash64(token(F.lit(step))).alias("path"))
+        large = _measured(paths.join(paths.groupBy("path").agg(*size).where(F.col("size") > SMALL).drop("size"), "path"))
+        if large.isEmpty():
+            break
+        links.append(large.where("linked and node != first").select(*ends))
+        rest = saved(rest.join(large.where("settled").select("node"), "node", "left_anti"), "unsettled")
+
     # A path is a hash of the positions and tokens it went through.
-    paths = sets.select("node", "tokens", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(runs).cast("long"))).alias("path"))
+    paths = rest.select("node", "tokens", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(runs).cast("long"))).alias("path"))
     for depth in range(1, DEPTH + 1):
         branch = F.explode(F.sequence(F.lit(0), F.lit(BRANCHES - 1))).alias("branch")
         position = F.pmod(F.xxhash64("path", "branch"), F.lit(TOKENS))
         split = (paths.select("node", "tokens", "path", branch)
                  .select("node", F.xxhash64("path", "branch", token(position)).alias("path")))
         split = saved(split, "paths")
-        sizes = split.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("first")).where("size > 1")
-        split = saved(split.join(sizes, "path"), "buckets")
-        found.append(split.where(F.col("size") <= SMALL).select("path", "node"))
+        split = saved(split.join(split.groupBy("path").agg(*size).where("size > 1"), "path"), "buckets")
+        buckets.append(split.where(F.col("size") <= SMALL).select("path", "node"))
         large = split.where(F.col("size") > SMALL).select("path", "node", "first")
         if large.isEmpty():
             break
-        firsts = large.where("node = first").join(sets, "node").select("path", F.col("tokens").alias("first_tokens"))
-        large = saved(large.join(sets, "node").join(firsts, "path")
-                      .select("path", "node", "first", "tokens", "first_tokens").mapInPandas(_compare_with_first, measured),
-                      "large-buckets")
-        ends = F.col("node").alias("a"), F.col("first").alias("b")
+        large = _measured(large.join(sets, "node"))
         links.append(large.where("node != first" if depth == DEPTH else "linked and node != first").select(*ends))
         paths = large.where("not settled").select("node", "tokens", "path")
-    buckets = found[0]
-    for more in found[1:]:
-        buckets = buckets.union(more)
-    near = (buckets.join(sets, "node").select("path", "node", "tokens").repartition("path").sortWithinPartitions("path")
-            .mapInPandas(_similar_in_buckets, "a long, b long"))
-    for more in links:
-        near = near.union(more)
-    return near
+    links.append(reduce(DataFrame.union, buckets).join(sets, "node").select("path", "node", "tokens")
+                 .repartition("path").sortWithinPartitions("path").mapInPandas(_similar_in_buckets, "a long, b long"))
+    return reduce(DataFrame.union, links)
 
 
 def _overlaps(sets: list[np.ndarray]) -> np.ndarray:

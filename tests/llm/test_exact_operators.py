@@ -108,6 +108,23 @@ def test_the_mix_meets_its_targets(spark):
 
 
 def test_near_duplicates_match_brute_force(documents):
+    _compare_with_brute_force(documents)
+
+
+def test_large_groups_of_near_duplicates_match_brute_force(spark, documents):
+    """Groups beyond the size of a small bucket, whose members differ in up to four of 90 words."""
+    rng, rows = random.Random(8), []
+    for group in range(3):
+        base = [f"w{rng.randint(0, 10**6)}" for _ in range(90)]
+        for i in range(120):
+            words = list(base)
+            for at in rng.sample(range(90), rng.randint(0, 4)):
+                words[at] = f"new{rng.randint(0, 10**6)}"
+            rows.append(row(1000 * group + i, " ".join(words)))
+    _compare_with_brute_force(spark.createDataFrame(rows, SCHEMA))
+
+
+def _compare_with_brute_force(documents):
     rows = documents.collect()
     sets = [set(chosen_path.shingle_set(r.text or "").tolist()) for r in rows]
     links, group = [0] * len(rows), list(range(len(rows)))
