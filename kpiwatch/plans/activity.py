@@ -126,15 +126,24 @@ def _usage(spark: SparkSession, data_dir: str, columns: list[str], where=None) -
     return u.select("usage_id", *[c for c in columns if c != "usage_id"]).dropDuplicates(["usage_id"])
 
 
+def _every_period(found: DataFrame, key: str, period: str, days: int) -> DataFrame:
+    """Add the periods that a key lacks between its first and last one, with NULL values.
+
+    Each row is repeated up to the key's next period, so ``found`` is computed once.
+    """
+    following = F.lead(period).over(Window.partitionBy(key).orderBy(period))
+    spread = (found.withColumn("_until", F.coalesce(F.date_sub(following, days), F.col(period)))
+              .withColumn("_at", F.explode(F.sequence(period, "_until", F.expr(f"INTERVAL {days} DAYS")))))
+    values = [F.when(F.col("_at") == F.col(period), F.col(c)).alias(c) for c in found.columns if c not in (key, period)]
+    return spread.select(key, F.col("_at").alias(period), *values)
+
+
 def usage_daily_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily usage per feature (days without usage are 0), watched with the daily preset."""
     u = _usage(spark, data_dir, ["feature_name", "usage_date", "usage_count"]).filter(F.col("feature_name").isNotNull())
     daily = (u.groupBy(feature_key(F.col("feature_name")).alias("feature"), "usage_date")
              .agg(F.sum(F.coalesce(F.col("usage_count"), F.lit(0))).cast("long").alias("value")))
-    bounds = daily.groupBy("feature").agg(F.min("usage_date").alias("lo"), F.max("usage_date").alias("hi"))
-    days = bounds.select("feature", F.explode(F.sequence("lo", "hi")).alias("usage_date"))
-    series = (days.join(daily, ["feature", "usage_date"], "left")
-              .withColumn("value", F.coalesce(F.col("value"), F.lit(0)).cast("long")))
+    series = _every_period(daily, "feature", "usage_date", 1).fillna(0, ["value"])
     out = add_signal_bands(series, "value", ["feature"], "usage_date", FREQUENCY_WINDOWS["daily"], USAGE_MULTIPLIER)
     return out.select("feature", "usage_date", "value", "center", "upper", "lower", "signal")
 
@@ -145,10 +154,7 @@ def support_weekly_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     wk = week_start(utc_date(F.col("submitted_at")))
     weekly = (t.groupBy(F.lower(F.trim(F.col("priority"))).alias("priority"), wk.alias("week_start"))
               .agg(F.count(F.lit(1)).alias("value")))
-    bounds = weekly.groupBy("priority").agg(F.min("week_start").alias("lo"), F.max("week_start").alias("hi"))
-    weeks = bounds.select("priority", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
-    series = (null_safe_join(weeks, weekly, ["priority", "week_start"], "left")
-              .withColumn("value", F.coalesce(F.col("value"), F.lit(0)).cast("long")))
+    series = _every_period(weekly, "priority", "week_start", 7).fillna(0, ["value"])
     out = add_signal_bands(series, "value", ["priority"], "week_start", FREQUENCY_WINDOWS["weekly"], USAGE_MULTIPLIER)
     return out.select("priority", "week_start", "value", "center", "upper", "lower", "signal")
 
@@ -173,10 +179,7 @@ def support_resolution_signals(spark: SparkSession, data_dir: str, accuracy: int
                    F.percentile_approx(timed, 0.5, accuracy).alias("median_resolution_hours"),
                    F.percentile_approx(F.col("first_response_time_minutes").cast("double"), 0.5, accuracy)
                    .alias("median_first_response_minutes")))
-    bounds = weekly.groupBy("priority").agg(F.min("week_start").alias("lo"), F.max("week_start").alias("hi"))
-    weeks = bounds.select("priority", F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
-    series = (null_safe_join(weeks, weekly, ["priority", "week_start"], "left")
-              .withColumn("tickets", F.coalesce(F.col("tickets"), F.lit(0)).cast("long")))
+    series = _every_period(weekly, "priority", "week_start", 7).fillna(0, ["tickets"])
     out = add_signal_bands(series, "median_resolution_hours", ["priority"], "week_start",
                            FREQUENCY_WINDOWS["weekly"], USAGE_MULTIPLIER)
     return out.select("priority", "week_start", "tickets", "median_resolution_hours",

@@ -237,6 +237,12 @@ def run_monthly_kpis(spark: SparkSession, data_dir: str, out_dir: str) -> DataFr
     return spark.read.parquet(out_dir)
 
 
+def run_monthly_kpis_subscription_churn(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write the KPI table with churn recorded per subscription to ``out_dir``, replacing the previous one."""
+    write_table(monthly_kpis_subscription_churn(spark, data_dir), out_dir)
+    return spark.read.parquet(out_dir)
+
+
 def run_kpi_json_export(spark: SparkSession, data_dir: str, out_dir: str) -> None:
     """Write the KPI records as a JSON file set, replacing the previous export."""
     kpi_json_export(spark, data_dir).select(F.col("record").alias("value")).write.mode("overwrite").text(out_dir)

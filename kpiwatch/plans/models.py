@@ -105,6 +105,13 @@ def account_churn_model(spark: SparkSession, data_dir: str, model_path: str | No
     return scored.select("account_id", vector_to_array("probability")[1].alias("churn_score"), "in_holdout")
 
 
+def run_account_churn_model(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
+    """Write the trained model (``model``) and every account's score (``scores``) below ``out_dir``."""
+    out = out_dir.rstrip("/")
+    account_churn_model(spark, data_dir, f"{out}/model").write.mode("overwrite").parquet(f"{out}/scores")
+    return spark.read.parquet(f"{out}/scores")
+
+
 def support_volume_forecast(spark: SparkSession, data_dir: str, horizon: int = FORECAST_WEEKS,
                             history_end: str | None = None) -> DataFrame:
     """Weekly ticket volume forecast per priority for the next ``horizon`` weeks.

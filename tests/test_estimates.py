@@ -27,7 +27,7 @@ def _auc(pairs):
 
 def test_churn_model_beats_chance_on_holdout(spark, data_root, tmp_path):
     d = os.path.join(data_root, "sf0.01")
-    scores = models.account_churn_model(spark, d, model_path=str(tmp_path / "model"))
+    scores = models.run_account_churn_model(spark, d, str(tmp_path))
     accounts = spark.read.parquet(os.path.join(d, "accounts.parquet")).select("account_id", "churn_flag")
     held = scores.filter("in_holdout").join(accounts, "account_id").collect()
     assert scores.count() == accounts.count()

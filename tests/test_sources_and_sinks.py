@@ -104,3 +104,11 @@ def test_ingest_jobs_write_quarantine(spark, odd_dir, tmp_path):
     q = spark.read.parquet(f"{out}/quarantine")
     assert q.count() > 0 and q.filter(F.size("issues") == 0).count() == 0
     assert spark.read.parquet(f"{out}_churn/quarantine").filter(~F.col("is_orphan")).count() == 0
+
+
+def test_subscription_churn_kpis_replace_the_previous_table(spark, small_dir, odd_dir, tmp_path):
+    target = str(tmp_path / "kpis")
+    kpi_reports.run_monthly_kpis_subscription_churn(spark, odd_dir, target)
+    written = kpi_reports.run_monthly_kpis_subscription_churn(spark, small_dir, target)
+    expected = kpi_reports.monthly_kpis_subscription_churn(spark, small_dir)
+    assert rows_of_spark(written, expected.columns) == rows_of_spark(expected, expected.columns)
