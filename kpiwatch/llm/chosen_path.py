@@ -26,7 +26,7 @@ from kpiwatch.llm.tables import groups, read_table, saved
 from kpiwatch.llm.words import shingles, word_hashes
 
 WORDS, SIMILARITY = 5, 0.8
-TOKENS, BRANCHES, DEPTH, SMALL, BLOCK = 128, 2, 4, 32, 256
+TOKENS, BRANCHES, DEPTH, SMALL, BLOCK = 128, 2, 4, 1024, 256
 
 _random = np.random.Generator(np.random.PCG64(29))
 _FACTOR = _random.integers(0, 2**31, TOKENS).astype(np.uint32) * np.uint32(2) + np.uint32(1)
@@ -67,7 +67,11 @@ def _read_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def _similar_in_buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Links between the sets of each small bucket whose tokens agree nearly as often as the threshold asks."""
+    """Links that connect the sets of each small bucket whose tokens agree nearly as often as the threshold asks.
+
+    Pairs that earlier links already connect are passed over, so a bucket of
+    near-copies costs a few comparisons a set and yields a few links a set.
+    """
     least = SIMILARITY - 4 * math.sqrt(SIMILARITY * (1 - SIMILARITY) / TOKENS)
     rest = None
     for batch in _with_end(batches):
@@ -81,14 +85,18 @@ def _similar_in_buckets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFram
             continue
         path, node = now["path"].to_numpy(), now["node"].to_numpy()
         tokens = np.frombuffer(b"".join(now["tokens"]), "<u4").reshape(-1, TOKENS)
-        links = []
+        links, root = [], np.arange(len(now))
         for step in range(1, SMALL):
             i = np.flatnonzero(path[step:] == path[:-step])
             if not len(i):
                 break
+            i = i[root[i] != root[i + step]]
             for part in np.array_split(i, len(i) // 50_000 + 1):
-                alike = (tokens[part] == tokens[part + step]).mean(axis=1) >= least
-                links.append(np.stack([node[part[alike]], node[part[alike] + step]], axis=1))
+                a = part[(tokens[part] == tokens[part + step]).mean(axis=1) >= least]
+                links.append(np.stack([node[a], node[a + step]], axis=1))
+                np.minimum.at(root, np.maximum(root[a], root[a + step]), np.minimum(root[a], root[a + step]))
+            while (root[root] != root).any():
+                root = root[root]
         if links:
             yield pd.DataFrame(np.concatenate(links), columns=["a", "b"]).drop_duplicates()
 
