@@ -39,14 +39,15 @@ def caution_code(metric: Column, flag: Column) -> Column:
 
 def summarize(frame: DataFrame, keys: list[str], order: str, value: str = "value",
               view=None, caution_flag: str | None = None,
-              period_name: str = "latest_month") -> DataFrame:
+              period_name: str = "latest_month", also: tuple[str, ...] = ()) -> DataFrame:
     """One summary card per series from a ``signal_frame``.
 
     ``view`` keeps the last V rows (``None``/'all' = everything).  The streak
     and the previous change only look at viewed finite rows; the seasonal
     change and the baseline use all history up to the latest point.
     ``frame`` must also carry ``metric, direction, value_format`` and the
-    optional boolean ``caution_flag`` column.
+    optional boolean ``caution_flag`` column.  ``also`` names columns to add
+    from the latest point.
     """
     viewed = last_n(frame, keys, order, view) if view_size(view) is not None else frame
     v = F.col(value)
@@ -57,7 +58,7 @@ def summarize(frame: DataFrame, keys: list[str], order: str, value: str = "value
                    if c not in keys]
     g = viewed.groupBy(*keys).agg(
         F.max_by(F.struct(F.col(order).alias("period"), v.alias("value"), flag.alias("flag"),
-                          *[F.col(c) for c in picked]),
+                          *[F.col(c) for c in dict.fromkeys([*picked, *also])]),
                  F.when(v.isNotNull(), F.col(order))).alias("L"),
         F.count(v).alias("n_view"),
         F.max(F.when(v.isNotNull(), flag)).alias("flagged_in_view"),
@@ -93,6 +94,7 @@ def summarize(frame: DataFrame, keys: list[str], order: str, value: str = "value
         F.when(ok, stories.momentum_code(p_tone, s_tone)).alias("momentum_code"),
         F.when(ok, stories.persistence_code(streak, rng)).alias("persistence_code"),
         F.when(ok, stories.baseline_code(metric, F.col("L.shift"), F.col("L.baseline_average"))).alias("baseline_code"),
+        *[F.col(f"L.{c}").alias(c) for c in also],
         F.col("L.value").alias("_v"), F.col("L.recent_average").alias("_ra"),
         F.col("L.baseline_average").alias("_ba"),
     )

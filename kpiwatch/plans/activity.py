@@ -10,7 +10,8 @@ from kpiwatch.operators.bands import FREQUENCY_WINDOWS, add_signal_bands
 from kpiwatch.operators.common import null_safe_join
 from kpiwatch.operators.kpis import period_deltas, period_spine
 from kpiwatch.operators.lifecycle import latest_versions
-from kpiwatch.plans import kpi_reports
+from kpiwatch.operators.signals import add_momentum
+from kpiwatch.plans import kpi_reports, kpi_signals
 from kpiwatch.sources.headers import SUBSCRIPTION_ROLES, bind_roles, normalize_headers
 from kpiwatch.session import materialize
 from kpiwatch.sources.tables import read_table
@@ -148,6 +149,32 @@ def usage_daily_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.select("feature", "usage_date", "value", "center", "upper", "lower", "signal")
 
 
+def feature_error_signals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily errors per usage row of each feature, watched with the daily preset; NULL on days without usage."""
+    u = _usage(spark, data_dir, ["feature_name", "usage_date", "error_count"], F.col("feature_name").isNotNull())
+    daily = (u.groupBy(feature_key(F.col("feature_name")).alias("feature"), "usage_date")
+             .agg((F.sum("error_count") / F.count("*")).alias("value")))
+    series = _every_period(daily, "feature", "usage_date", 1)
+    out = add_signal_bands(series, "value", ["feature"], "usage_date", FREQUENCY_WINDOWS["daily"], USAGE_MULTIPLIER)
+    return out.select("feature", "usage_date", "value", "center", "upper", "lower", "signal")
+
+
+def seasonal_momentum_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Usage by day, support volume by week and KPIs by quarter, each against its last value and a year earlier.
+
+    A year is as many finite rows as the frequency has periods.
+    """
+    quarterly = kpi_signals.quarterly_signal_bands(spark, data_dir).where("scenario_id = 'normal'")
+    groups = [("daily", usage_daily_signals(spark, data_dir), "feature", "usage_date"),
+              ("weekly", support_weekly_signals(spark, data_dir), "priority", "week_start"),
+              ("quarterly", quarterly, "metric", "month")]
+    found = [add_momentum(rows.select(F.lit(frequency).alias("frequency"), F.col(series).alias("series"), F.col(period).alias("period"),
+                                      F.col("value").cast("double").alias("value"), "signal"),
+                          ["series"], "period", seasonal_lag=FREQUENCY_WINDOWS[frequency])
+             for frequency, rows, series, period in groups]
+    return found[0].unionByName(found[1]).unionByName(found[2])
+
+
 def support_weekly_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weekly ticket volume per priority (empty weeks are 0), watched with the weekly preset."""
     t = read_table(spark, data_dir, "support_tickets")

@@ -11,6 +11,7 @@ from kpiwatch.operators.kpis import KPI_COLUMNS, SIGNAL_METRICS, kpi_long_form,
 from kpiwatch.plans.inputs import (
     account_churn, account_segments, current_subscriptions, subscription_cancellations,
 )
+from kpiwatch.sources.files import load_dataset
 from kpiwatch.sources.headers import (
     CHURN_ROLES, SUBSCRIPTION_ROLES, binding_rows, bound_churn, bound_subscriptions,
 )
@@ -35,6 +36,17 @@ def kpis_from_frames(subscriptions: DataFrame, churn: DataFrame | None = None,
     return kpi_table(lc.lifecycle_facts(terms, bound, kind, grain), grain=grain, gross_margin=gross_margin)
 
 
+def export_folder_kpis(spark: SparkSession, export_dir: str) -> DataFrame:
+    """The monthly KPI table from a folder of CSV exports of subscriptions and churn events."""
+    exports = load_dataset(spark, export_dir)
+    return kpis_from_frames(exports["subscriptions"], exports["churn_events"])
+
+
+def run_export_folder_kpis(spark: SparkSession, export_dir: str, out_dir: str) -> None:
+    """Write the KPI table of an export folder as CSV with a header, replacing the previous one."""
+    write_table(export_folder_kpis(spark, export_dir), out_dir, "csv", header=True)
+
+
 def account_churn_facts(spark: SparkSession, data_dir: str, grain: str = "month") -> DataFrame:
     terms = lc.subscription_terms(current_subscriptions(spark, data_dir), grain)
     churn, kind = account_churn(spark, data_dir)

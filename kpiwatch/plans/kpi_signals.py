@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
@@ -17,6 +19,7 @@ from kpiwatch.operators.kpis import KPI_COLUMNS, SIGNAL_METRICS, kpi_long_form
 from kpiwatch.operators.summary import SUMMARY_COLUMNS, signal_frame, summarize
 from kpiwatch.operators.views import last_n, view_size
 from kpiwatch.plans import kpi_reports
+from kpiwatch.plans.tenant_signals import scenario_normalize
 from kpiwatch.session import materialize
 from kpiwatch.sources.tables import read_table
 
@@ -54,9 +57,10 @@ def kpi_signal_series(kpis: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
     return kpi_long_form(kpis, SIGNAL_METRICS, keys)
 
 
-def board_bands(kpis: DataFrame, keys: tuple[str, ...] = (), window: int = DEFAULT_WINDOW) -> DataFrame:
+def board_bands(kpis: DataFrame, keys: tuple[str, ...] = (), window: int = DEFAULT_WINDOW,
+                scenarios: list[tuple[str, float]] = PRESETS) -> DataFrame:
     long = kpi_signal_series(kpis, keys)
-    banded = sweep_scenarios(long, "value", [*keys, "metric"], "month", PRESETS, window)
+    banded = sweep_scenarios(long, "value", [*keys, "metric"], "month", scenarios, window)
     return banded.select(*keys, "scenario_id", "metric", "month", "value", *BAND_COLUMNS)
 
 
@@ -179,6 +183,34 @@ def signal_summary(spark: SparkSession, data_dir: str, view=None) -> DataFrame:
     return summarize(frame, ["metric"], "month", view=view, caution_flag="caution").select(*SUMMARY_COLUMNS)
 
 
+def user_scenario_summary(spark: SparkSession, data_dir: str, view=None) -> DataFrame:
+    """The summary card of each KPI signal under each of the user's own band scenarios (at most eight)."""
+    scenarios = user_scenarios(spark, data_dir)
+    listed = F.from_json(F.lit(json.dumps(scenarios)), "array<struct<scenario_id string, label string, k double>>")
+    long = kpi_signal_long(kpi_reports.monthly_kpis(spark, data_dir)).join(_catalog(spark, data_dir), "metric", "left")
+    keys = ["scenario_id", "label", "k", "metric"]
+    frame = signal_frame(long.select("*", F.inline(listed)), keys, "month", window=DEFAULT_WINDOW, multiplier=F.col("k"))
+    cards = summarize(frame, keys, "month", view=view, caution_flag="caution", also=tuple(BAND_COLUMNS))
+    shown = [c for c in SUMMARY_COLUMNS if c not in keys]
+    return cards.select(*keys, *shown[:3], *BAND_COLUMNS, *shown[3:])
+
+
+def user_scenarios(spark: SparkSession, data_dir: str) -> list[dict]:
+    """The user's band scenarios (``scenario_id``, ``label``, ``k``), at most eight, as parameters of a plan."""
+    rows = scenario_normalize(spark, data_dir).select("scenario_id", "label", "k").collect()
+    return [row.asDict() for row in rows]
+
+
+def run_user_scenario_board(spark: SparkSession, data_dir: str, out_dir: str) -> None:
+    """Write one wide table per user scenario: KPI columns plus centre, upper, lower and signal of each metric."""
+    kpis = materialize(kpi_reports.monthly_kpis(spark, data_dir))
+    scenarios = [(s["scenario_id"], s["k"]) for s in user_scenarios(spark, data_dir)]
+    if not scenarios:
+        raise ValueError(f"band_scenarios in {data_dir} has no scenario")
+    wide = wide_scenario_table(kpis, board_bands(kpis, scenarios=scenarios))
+    wide.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("scenario_id").parquet(out_dir)
+
+
 def segment_signal_summary(spark: SparkSession, data_dir: str, view=None) -> DataFrame:
     """Summary cards for every industry segment's own KPI series."""
     kpis = kpi_reports.segment_monthly_kpis(spark, data_dir)

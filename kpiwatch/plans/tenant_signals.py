@@ -16,12 +16,12 @@ from kpiwatch.functions.formats import format_compact, format_signed_change, for
 from kpiwatch.functions.labels import metric_label, period_label, signal_label
 from kpiwatch.operators import events as ev
 from kpiwatch.operators.bands import (
-    BOARD_MULTIPLIER, DEFAULT_MULTIPLIER, DEFAULT_WINDOW, add_signal_bands, signal_counts,
-    sweep_scenarios,
+    BOARD_MULTIPLIER, DEFAULT_MULTIPLIER, DEFAULT_WINDOW, PRESET_SCENARIOS, add_signal_bands, band_stats,
+    signal_counts, sweep_scenarios,
 )
 from kpiwatch.operators.common import null_safe_join
 from kpiwatch.operators.readings import current_readings, merge_reading_state, with_catalog
-from kpiwatch.operators.signals import add_baseline, add_momentum, add_streak, baseline_segments
+from kpiwatch.operators.signals import RECENT_ROWS, add_baseline, add_momentum, add_streak, baseline_segments
 from kpiwatch.operators.summary import signal_frame, summarize
 from kpiwatch.operators.views import DEFAULT_VIEW, last_n, latest_observation as latest_obs
 from kpiwatch.sources.tables import read_table
@@ -195,6 +195,58 @@ def baseline_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("baseline_tone").alias("tone"), "first_ready_period"))
 
 
+def scenario_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts of each preset scenario per metric, and how many onsets of a level shift they catch.
+
+    An onset is the first of a run of finite points whose baseline has shifted
+    to the same side.  It is caught by an alert at itself or at one of the two
+    finite points before it; alerts near no onset are ``unconfirmed``.
+    """
+    s = band_stats(tenant_series(spark, data_dir), "value", SERIES, "period", DEFAULT_WINDOW)
+    s = add_baseline(s.where("value IS NOT NULL").withColumn("direction", F.lit(None).cast("string")), SERIES, "period")
+    w = Window.partitionBy(*SERIES).orderBy("period")
+    side = F.when(F.abs("shift") > F.col("threshold"), F.signum("shift")).otherwise(0)
+    s = s.withColumn("side", side).withColumn(
+        "onset", (F.col("side") != 0) & (F.col("side") != F.coalesce(F.lag("side").over(w), F.lit(0))))
+    near = F.max("onset").over(w.rowsBetween(0, RECENT_ROWS - 1))
+    outside = lambda k: F.abs(F.col("value") - F.col("center")) > k * F.col("_dev")
+    alert = {name: F.coalesce(outside(k), F.lit(False)) for name, _, k in PRESET_SCENARIOS}
+    s = s.withColumns({"near": near, **alert})
+    s = s.withColumns({f"recent_{name}": F.max(name).over(w.rowsBetween(1 - RECENT_ROWS, 0)) for name in alert})
+    figures = F.array(*[F.struct(
+        F.lit(name).alias("scenario_id"), F.col(f"{name}.alerts").alias("alerts"), F.col("onsets"),
+        F.col(f"{name}.caught").alias("caught"), F.col(f"{name}.unconfirmed").alias("unconfirmed")) for name in alert])
+    counts = s.groupBy("metric").agg(F.count_if("onset").alias("onsets"), *[F.struct(
+        F.count_if(name).alias("alerts"), F.count_if(F.col("onset") & F.col(f"recent_{name}")).alias("caught"),
+        F.count_if(F.col(name) & ~F.col("near")).alias("unconfirmed")).alias(name) for name in alert])
+    return counts.select("metric", F.inline(figures)).select("scenario_id", "metric", "alerts", "onsets", "caught", "unconfirmed")
+
+
+def event_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many series of each metric shifted for better or worse after each known business event.
+
+    A series is judged at its third finite point from the event's month on.
+    Series are counted per metric, segment and month first, so the events
+    meet counts and not series.
+    """
+    b = add_baseline(tenant_series(spark, data_dir, with_meta=True).where("value IS NOT NULL"), SERIES, "period")
+    w = Window.partitionBy(*SERIES).orderBy("period")
+    # A point is the third one for every event month after the point three rows back, up to the one two rows back.
+    b = b.withColumns({"first": F.add_months(F.trunc(F.lag("period", 3).over(w), "month"), 1),
+                       "last": F.trunc(F.lag("period", 2).over(w), "month")})
+    judged = b.where(F.col("baseline_status").isin("positive", "negative", "none") & F.col("direction").isNotNull())
+    months = F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month")
+    counts = (judged.where("first <= last").select("metric", F.lower(F.trim("segment")).alias("segment"), "baseline_status", months)
+              .groupBy("metric", "segment", "month").agg(
+                  F.count("*").alias("series"), *[F.count_if(F.col("baseline_status") == status).alias(name) for status, name in (
+                      ("positive", "positive"), ("negative", "negative"), ("none", "unchanged"))]))
+    events = ev.current_events(read_table(spark, data_dir, "business_events")).select("event_id", "month", "label", "scope")
+    applies = F.col("scope").isNull() | F.lower(F.trim("scope")).eqNullSafe(F.col("segment"))
+    return (events.join(counts, "month").where(applies).groupBy("event_id", "metric", "month", "label")
+            .agg(*[F.sum(c).alias(c) for c in ("series", "positive", "negative", "unchanged")])
+            .select("event_id", "metric", "month", "label", "series", "positive", "negative", "unchanged"))
+
+
 def series_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extremes of each series: value/band range, largest momentum move, baseline range."""
     s = tenant_series(spark, data_dir, with_meta=True)

@@ -3,10 +3,11 @@
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from kpiwatch.plans import activity, kpi_reports, kpi_signals, tenant_signals
-from kpiwatch.sources.files import find_export, load_dataset
+from kpiwatch.sources.files import find_exports, load_dataset
 from kpiwatch.streaming.tables import read_current
 
 from tests.helpers import rows_of_spark
@@ -23,13 +24,35 @@ def test_csv_export_round_trip_gives_same_kpis(spark, small_dir, tmp_path):
     for name, src in (("billing_subscriptions.csv", "tmp_subs"), ("billing_churn_events.csv", "tmp_churn")):
         part = [f for f in os.listdir(f"{folder}/{src}") if f.endswith(".csv")][0]
         os.link(f"{folder}/{src}/{part}", f"{folder}/{name}")
-    assert find_export(spark, folder, "churn").endswith("billing_churn_events.csv")
+    assert find_exports(spark, folder, "churn_events") == [f"{folder}/billing_churn_events.csv"]
     data = load_dataset(spark, folder)
     got = kpi_reports.kpis_from_frames(data["subscriptions"], data["churn_events"])
     want = kpi_reports.monthly_kpis(spark, small_dir)
     assert rows_of_spark(got, want.columns) == rows_of_spark(want, want.columns)
 
 
+def test_every_export_file_counts_whatever_its_header(spark, tmp_path):
+    folder = tmp_path / "exports"
+    folder.mkdir()
+    # Accounts and amounts are made up for the test.
+    (folder / "subscriptions_1.csv").write_text('Subscription ID, MRR Amount ,account_id,start_date,end_date,note\n'
+                                                's1,10.50,a1,2024-01-05,,"two\nlines, ""quoted"""\ns2,4.50,"",2024-02-01,,\n')
+    (folder / "subscriptions_2.csv").write_text("customer_id,id,Monthly Fee,start_date,end_date\na2,s3,100,2024-02-10,\n,s4,1,2024-02-10,\n")
+    (folder / "churn.csv").write_text("account,cancelled_at,churn_event_id\na1,2024-03-02,c1\n")
+    found = load_dataset(spark, str(folder))["subscriptions"]
+    assert {r.subscription_id: r.account_id for r in found.collect()} == {"s1": "a1", "s2": "", "s3": "a2", "s4": None}
+    assert 'two\nlines, "quoted"' in {r.note for r in found.collect()}
+    kpis = kpi_reports.export_folder_kpis(spark, str(folder)).orderBy("month").collect()
+    assert [(k.mrr, k.active_customers) for k in kpis] == [(10.5, 1), (116.0, 3), (105.5, 2)]
+    kpi_reports.run_export_folder_kpis(spark, str(folder), str(tmp_path / "out"))
+    assert spark.read.option("header", True).csv(str(tmp_path / "out")).count() == 3
+    with pytest.raises(FileNotFoundError, match="empty"):
+        kpi_reports.export_folder_kpis(spark, str(tmp_path / "empty"))
+    (folder / "subscription_churn.csv").write_text("id\n")
+    with pytest.raises(ValueError, match="several tables"):
+        load_dataset(spark, str(folder))
+
+
 def test_metric_band_run_writes_csv_and_counts(spark, small_dir, tmp_path):
     out = str(tmp_path / "band_run")
     counts = kpi_signals.run_metric_band_run(spark, small_dir, out, metric="mrr")
@@ -42,7 +65,6 @@ def test_metric_band_run_writes_csv_and_counts(spark, small_dir, tmp_path):
 
 
 def test_unknown_metric_and_short_window_are_rejected(spark, small_dir):
-    import pytest
     with pytest.raises(ValueError):
         kpi_signals.metric_band_run(spark, small_dir, metric="nope")
     with pytest.raises(ValueError):
