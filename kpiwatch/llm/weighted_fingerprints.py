@@ -4,13 +4,14 @@ A document is a bag of five-word shingles, weighted by how often they occur.
 Each position of the fingerprint holds one sample of this bag.  Two documents
 draw the same sample with a probability equal to their generalised Jaccard
 similarity: the sum of the smaller weights over the sum of the larger ones.
+This holds for texts of any length.  Of each sample 16 bits are kept, so that
+one in 65,536 different samples looks equal.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -20,56 +21,59 @@ from pyspark.sql import functions as F
 from kpiwatch.llm.tables import count_at_most, read_table
 from kpiwatch.llm.words import mix, shingles, word_hashes
 
-SAMPLES, TERMS, WORDS = 128, 1 << 16, 5
+SAMPLES, WORDS = 128, 5
 _MARK = np.full(WORDS - 1, 0x5851F42D4C957F2D, np.uint64)  # stands before the first word
-
-
-@lru_cache(maxsize=1)
-def _draws() -> tuple[np.ndarray, ...]:
-    """For each term and sample: r and ln c, with r and c from Gamma(2, 1), and b, uniform from 0 to 1."""
-    random = np.random.Generator(np.random.PCG64(11))
-    uniform = lambda: 1.0 - random.random((TERMS, SAMPLES), np.float32)
-    r = -np.log(uniform() * uniform())
-    log_c = np.log(-np.log(uniform() * uniform()) + np.float32(1e-30))
-    b = random.random((TERMS, SAMPLES), np.float32)
-    return r, log_c, b, log_c - r * (1 - b)
+#: One odd factor for each sample: its product with a term's hash is that term's own random number for the sample.
+_FACTORS = np.random.Generator(np.random.PCG64(11)).integers(0, 2**63, SAMPLES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+_BLOCK = 512
 
 
 def terms(text: str) -> tuple[np.ndarray, np.ndarray]:
-    """Term numbers and weights of a text; shingles also reach over its start, so short texts have some too."""
+    """64-bit hashes and weights of a text's shingles; they also reach over its start, so short texts have some too."""
     words = word_hashes(text)
     if not len(words):
-        return np.zeros(0, np.int64), np.zeros(0, np.int64)
-    return np.unique((shingles(np.append(_MARK, words), WORDS) >> np.uint64(48)).astype(np.int64) % TERMS,
-                     return_counts=True)
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    return np.unique(shingles(np.append(_MARK, words), WORDS), return_counts=True)
+
+
+def _unit(x: np.ndarray, bits: int) -> np.ndarray:
+    """Numbers of so many bits as fractions above 0."""
+    return (x + 0.5) * 2.0**-bits
 
 
 def fingerprint(text: str) -> np.ndarray:
-    """``SAMPLES`` 16-bit samples; texts without words share a fingerprint of their own."""
+    """``SAMPLES`` 16-bit samples; texts without words share a fingerprint of their own.
+
+    A term of weight w has the score c * exp(-r * (t + 1 - b)) with
+    t = floor(ln(w) / r + b), where r and c are from Gamma(2, 1) and b is
+    uniform; the term with the least score is drawn, together with its t.
+    r * b, r * (1 - b) and the score at weight 1 are exponential variables, so
+    single terms are compared by their random numbers alone.
+    """
     term, weight = terms(text)
     if not len(term):
         return np.zeros(SAMPLES, ">u2")
-    r, log_c, b, once = _draws()
-    best = np.full(SAMPLES, np.inf, np.float32)
-    chosen = np.zeros(SAMPLES, np.int64)
-    level = np.zeros(SAMPLES, np.int64)
-    column = np.arange(SAMPLES)
-    for repeated in (False, True):  # ln(weight) is 0 for single terms: their samples are known beforehand
-        some = np.flatnonzero((weight > 1) == repeated)
-        for start in range(0, len(some), 4096):
-            at = some[start:start + 4096]
-            if repeated:
-                t = np.floor(np.log(weight[at])[:, None] / r[term[at]] + b[term[at]])
-                score = log_c[term[at]] - r[term[at]] * (t + 1 - b[term[at]])
-            else:
-                score = once[term[at]]
-            least = score.argmin(axis=0)
-            found = score[least, column]
-            better = found < best
-            best[better] = found[better]
-            chosen[better] = term[at][least][better]
-            level[better] = t[least, column][better] if repeated else 0
-    return (mix((chosen * 65537 + level).astype(np.uint64)) >> np.uint64(48)).astype(">u2")
+    chosen = np.full(SAMPLES, 2**64 - 1, np.uint64)
+    for start in range(0, len(term), _BLOCK):
+        np.minimum(chosen, (term[start:start + _BLOCK, None] * _FACTORS).min(axis=0), out=chosen)
+    best = -np.log1p(-_unit(chosen, 64))  # more weight only lowers a score
+    level = np.zeros(SAMPLES, np.uint64)
+    term, weight = term[weight > 1], weight[weight > 1]
+    for start in range(0, len(term), _BLOCK):
+        drawn = term[start:start + _BLOCK, None] * _FACTORS
+        more = mix(drawn)
+        falloff = _unit(more & np.uint64(2**32 - 1), 32)  # exp(-r * b)
+        # A score is at least the one at weight 1, times exp(-r * b), over the weight: most terms are out by that.
+        row, column = np.nonzero(_unit(drawn, 64) * falloff <= best * weight[start:start + _BLOCK, None])
+        drawn, rb = drawn[row, column], -np.log(falloff[row, column])
+        single = -np.log1p(-_unit(drawn, 64))
+        r = rb + np.log1p(-np.log(_unit(more[row, column] >> np.uint64(32), 32)) / single)
+        t = np.floor((np.log(weight[start + row]) + rb) / r)
+        score = single * np.exp(-r * t)
+        np.minimum.at(best, column, score)
+        least = score == best[column]
+        chosen[column[least]], level[column[least]] = drawn[least], t[least].astype(np.uint64)
+    return (mix(mix(chosen) + level) >> np.uint64(48)).astype(">u2")
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:

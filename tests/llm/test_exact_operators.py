@@ -184,6 +184,25 @@ def test_fingerprints_estimate_similarity(documents):
     assert all(0 <= r.near_next <= 1 and 0 <= r.near_edited <= 1 for r in found)
 
 
+def test_fingerprints_of_unrelated_long_texts_differ():
+    rng = random.Random(5)
+    one, other = (weighted_fingerprints.fingerprint(" ".join(str(rng.randint(0, 9999)) for _ in range(100_000)))
+                  for _ in range(2))
+    assert weighted_fingerprints.likeness(one, other) < 0.03
+
+
+def test_fingerprints_weigh_repeated_passages():
+    rng, errors = random.Random(6), []
+    for _ in range(100):
+        passages = [[str(rng.randint(0, 9999)) for _ in range(12)] for _ in range(8)]
+        texts = [" ".join(word for p in passages for word in p * rng.choice((1, 2, 9))) for _ in range(2)]
+        one, other = (dict(zip(*(part.tolist() for part in weighted_fingerprints.terms(t)))) for t in texts)
+        weights = [(one.get(k, 0), other.get(k, 0)) for k in one.keys() | other.keys()]
+        errors.append(weighted_fingerprints.likeness(*map(weighted_fingerprints.fingerprint, texts))
+                      - sum(map(min, weights)) / sum(map(max, weights)))
+    assert abs(np.mean(errors)) < 0.015 and np.std(errors) < 0.06
+
+
 def test_empty_tables_give_empty_results(documents, tokenizers):
     none = documents.limit(0)
     path = os.path.join(tokenizers, "word_bpe_49k.json")
