@@ -140,6 +140,22 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
     return found.select("*", "__found.lang_pred", "__found.score").drop("__found")
 
 
+def least_belief(labelled: DataFrame, most_documents: int = 500) -> float:
+    """The score below which a text's words fit none of the languages in ``labelled``.
+
+    It is as many times the score of chance, one over the number of languages,
+    as it is below the median score of labelled texts that the model has not
+    seen.  Without such texts it is that of chance.
+    """
+    learned = learnable("doc_id", 5, 0)
+    model = fit_languages(labelled.where(learned))
+    unseen = labelled.where(~learned & F.col("lang").isNotNull() & F.col("text").isNotNull())
+    found = identify_languages(labelled_sample(unseen, "lang", "doc_id", most_documents).select("lang", "text"), model)
+    usual = found.where("lang = lang_pred").agg(F.percentile_approx("score", 0.5)).first()[0]
+    chance = 1 / max(1, len(model.languages))
+    return float(np.sqrt(chance * (usual or chance)))
+
+
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predicted language of every document, learned from two thirds of them."""
     documents = read_table(spark, data_dir, "documents")

@@ -4,6 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from kpiwatch.llm import language_backoff, toxic_grammar
 from kpiwatch.llm.tables import read_table
 
@@ -38,3 +39,16 @@ def test_context_changes_the_reading_of_an_insult():
     readings = lambda text: [[r for r, _ in clause] for clause in model.matches(text)[0]]
     assert readings("you are a fool. what a fool") == [["i>"], ["i"]]
     assert readings("not a fool; somebody said fool") == [["i-"], ['i"']]
+
+
+def test_texts_in_an_unlearned_language_are_dropped(spark, data_root):
+    folder = os.path.join(data_root, "sf0.01")
+    documents = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    # Sentences made up for the test.
+    unlearned = ["Rząd postanowił podnieść podatki na benzynę i wielu obywateli wyszło na ulice",
+                 "Il governo ha deciso di aumentare le tasse sulla benzina e molti cittadini sono scesi in piazza",
+                 "De regering heeft besloten de belasting op benzine te verhogen"]
+    clean = ["the house is very big and old", "das Haus ist sehr groß und alt", "la casa es muy grande y vieja"]
+    added = spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(unlearned + clean)], documents.schema)
+    kept = corpus_pipeline.drop_unknown_language(spark, documents.union(added), folder).where("doc_id < 0")
+    assert {r.text for r in kept.collect()} == set(clean)
