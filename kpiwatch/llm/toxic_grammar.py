@@ -31,6 +31,7 @@ REPORTS = ("said says wrote writes called calls quoted reported claimed sagte sc
 INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER = "itynr."
 _TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;:\n]")
 STEM_LENGTHS = range(3, 11)
+SURPRISE = 23.9  # chance exceeds it once in a million times
 
 
 @dataclass(frozen=True)
@@ -138,15 +139,24 @@ class ToxicModel:
         return float(1 / (1 + np.exp(-np.clip(self.curve[0] + x @ self.curve[1:], -30, 30))))
 
 
+def surprise(counts: pd.DataFrame, toxic: int, clean: int) -> pd.Series:
+    """Likelihood-ratio statistic of each stem's toxic and clean texts against the shares of all texts."""
+    n, share = counts["toxic"] + counts["clean"], toxic / (toxic + clean)
+    part = lambda seen, expected: seen * np.log(np.maximum(seen, 1e-9) / expected)
+    return 2 * (part(counts["toxic"], n * share) + part(counts["clean"], n * (1 - share)))
+
+
 def choose_stems(counts: pd.DataFrame, toxic: int, clean: int, least: int = 3) -> dict[str, float]:
     """Stems that mark toxic texts, with their log odds; ``counts`` has ``stem``, ``toxic`` and ``clean`` texts.
 
     Stems are taken by the weight of their evidence, the longer of equal ones
     first; a stem that starts with a chosen one, or starts one, is left out.
+    A stem needs ``least`` toxic texts, and more of them than chance gives any
+    of a million stems, so that insults of a rare language are learned too.
     """
     odds = np.log((counts["toxic"] + 0.5) / (toxic + 1) * (clean + 1) / (counts["clean"] + 0.5))
     ranked = counts.assign(odds=odds, gain=odds * counts["toxic"], size=counts["stem"].str.len())
-    ranked = ranked[(ranked["toxic"] >= max(least, 0.01 * toxic)) & (ranked["odds"] > 1.5)]
+    ranked = ranked[(ranked["toxic"] >= least) & (ranked["odds"] > 1.5) & (surprise(counts, toxic, clean) > SURPRISE)]
     chosen: dict[str, float] = {}
     begun: set[str] = set()
     for stem, weight in ranked.sort_values(["gain", "size", "stem"], ascending=[False, False, True])[["stem", "odds"]].values:

@@ -2,6 +2,7 @@
 
 import os
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -41,6 +42,11 @@ def test_context_changes_the_reading_of_an_insult():
     assert readings("not a fool; somebody said fool") == [["i-"], ['i"']]
 
 
+def test_insults_of_a_rare_language_are_learned():
+    counts = pd.DataFrame({"stem": ["common", "rare", "chance", "both"], "toxic": [5000, 90, 4, 90], "clean": [10, 0, 0, 80]})
+    assert set(toxic_grammar.choose_stems(counts, 10_000, 10_000)) == {"common", "rare"}
+
+
 def test_texts_in_an_unlearned_language_are_dropped(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     documents = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
