@@ -29,8 +29,10 @@ REPORTS = ("said says wrote writes called calls quoted reported claimed sagte sc
            "dit écrit appelé dijo escribió llamó").split()
 
 INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER = "itynr."
+ENDS = ".!?;:\n"
 _TOKEN = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?|[.!?;:\n]")
 STEM_LENGTHS = range(3, 11)
+REPORTED = 12  # words behind a verb of reported speech
 SURPRISE = 23.9  # chance exceeds it once in a million times
 
 
@@ -75,8 +77,8 @@ def compose(first: Transducer, second: Transducer, alphabet: list[str]) -> Trans
 
 MARKS = ("-", "\"", "-\"", ">", "->", "\">", "-\">")
 ALPHABET = [INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER]
-#: Negated within three words, reported within the next twelve, aimed at a target at most four words before.
-GRAMMAR = compose(compose(after(NEGATION, 3, "-"), after(REPORT, 12, "\""), ALPHABET), after(TARGET, 4, ">"), ALPHABET)
+#: Negated within three words, reported within ``REPORTED``, aimed at a target at most four words before.
+GRAMMAR = compose(compose(after(NEGATION, 3, "-"), after(REPORT, REPORTED, "\""), ALPHABET), after(TARGET, 4, ">"), ALPHABET)
 READINGS = [i + m for i in (INSULT, THREAT) for m in ("", *MARKS)]
 
 
@@ -105,6 +107,20 @@ class ToxicModel:
             self.known[word] = found
         return found
 
+    @staticmethod
+    def ends_clause(tokens: list[str], symbols: list[tuple[str, float]], at: int) -> bool:
+        """Whether a clause ends here; the colon before a quotation, and a line break behind it, do not end one."""
+        if tokens[at] == "\n" and at and tokens[at - 1] == ":":
+            at -= 1
+        if tokens[at] != ":":
+            return tokens[at] in ENDS
+        for before in range(at - 1, max(-1, at - 1 - REPORTED), -1):
+            if tokens[before] in ENDS:
+                break
+            if symbols[before][0] == REPORT:
+                return False
+        return True
+
     def matches(self, text: str) -> tuple[list[list[tuple[str, float]]], int]:
         """Readings and weights of each clause that has some, and the number of words."""
         tokens = _TOKEN.findall(text.lower())
@@ -115,13 +131,14 @@ class ToxicModel:
             if hit < done:
                 continue
             begin = hit
-            while begin and tokens[begin - 1] not in ".!?;:\n":
+            while begin and not self.ends_clause(tokens, symbols, begin - 1):
                 begin -= 1
             state, found, at = GRAMMAR.start, [], begin
-            while at < len(tokens) and tokens[at] not in ".!?;:\n":
-                state, out = GRAMMAR.step(state, symbols[at][0])
-                if out[0] in (INSULT, THREAT):
-                    found.append((out, symbols[at][1]))
+            while at < len(tokens) and not self.ends_clause(tokens, symbols, at):
+                if tokens[at] not in ENDS:
+                    state, out = GRAMMAR.step(state, symbols[at][0])
+                    if out[0] in (INSULT, THREAT):
+                        found.append((out, symbols[at][1]))
                 at += 1
             clauses.append(found)
             done = at

@@ -42,6 +42,14 @@ def test_context_changes_the_reading_of_an_insult():
     assert readings("not a fool; somebody said fool") == [["i-"], ['i"']]
 
 
+def test_a_colon_before_a_quotation_keeps_it_reported():
+    model = toxic_grammar.ToxicModel({"idiot": 1.0})
+    readings = lambda text: [[r for r, _ in clause] for clause in model.matches(text)[0]]
+    assert readings("somebody said: what an idiot. what an idiot") == [['i"'], ["i"]]
+    assert readings("somebody wrote to the paper:\nwhat an idiot") == [['i"']]
+    assert readings("somebody said nothing. note: what an idiot") == [["i"]]
+
+
 def test_insults_of_a_rare_language_are_learned():
     counts = pd.DataFrame({"stem": ["common", "rare", "chance", "both"], "toxic": [5000, 90, 4, 90], "clean": [10, 0, 0, 80]})
     assert set(toxic_grammar.choose_stems(counts, 10_000, 10_000)) == {"common", "rare"}
