@@ -45,6 +45,25 @@ def url_key(url: Column) -> Column:
     return F.when(F.instr(url, "://") > 0, F.concat(url_host(url), url_path(url), query))
 
 
+def absolute_url(link: Column, page: Column) -> Column:
+    """``link`` as seen from the address ``page``: a missing scheme, host or folder is that of the page."""
+    site = F.regexp_extract(page, r"(?s)^(.*?://[^/?#]*)", 1)
+    rooted = F.when(link.startswith("/"), link).otherwise(
+        F.concat(F.coalesce(F.nullif(F.regexp_extract(url_path(page), r"(?s)^(.*/)", 1), F.lit("")), F.lit("/")), link))
+    path = F.regexp_extract(rooted, r"(?s)^([^?#]*)", 1)
+    steps = F.split(F.regexp_replace(path, r"/\.\.?$", "$0/"), "/")
+    walked = F.aggregate(
+        F.slice(steps, 2, F.size(steps)), F.array().cast("array<string>"),
+        lambda done, step: F.when(step == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(step == ".", done).otherwise(F.concat(done, F.array(step))))
+    return (F.when(link.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), link)
+            .when(site == "", F.lit(None).cast("string"))
+            .when(link.startswith("//"), F.concat(F.regexp_extract(page, r"(?s)^(.*?:)//", 1), link))
+            .when(link.startswith("#"), page)
+            .when(link.startswith("?"), F.concat(site, url_path(page), link))
+            .otherwise(F.concat(site, F.lit("/"), F.array_join(walked, "/"), F.regexp_extract(rooted, r"(?s)^[^?#]*(.*)", 1))))
+
+
 def matched_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
     """The longest rule that names the host or a parent of it and a start of the path; null if none does."""
     found = F.lit(None).cast("string")
@@ -56,14 +75,20 @@ def matched_rule(host: Column, path: Column, rules: tuple[Rule, ...]) -> Column:
 
 
 def page_links(pages: DataFrame) -> DataFrame:
-    """``(from_url, to_url)`` for canonical links and refresh redirects in the pages' own markup."""
+    """``(from_url, to_url)`` for canonical links and refresh redirects in the pages' own markup.
+
+    Relative targets are resolved against the page's ``<base>``, if it has one, else against its own address.
+    """
     attribute = lambda tag, name: F.regexp_extract(tag, name + r"""\s*=\s*["']?([^"'>\s]+)""", 1)
     html = F.coalesce("html", F.lit(""))
     canonical = F.regexp_extract(html, r"""(?is)(<link\b[^>]*\brel\s*=\s*["']?canonical\b[^>]*>)""", 1)
     refresh = F.regexp_extract(
         html, r"""(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*["']?refresh\b[^>]*?\burl\s*=\s*["']?([^"'>\s]+)""", 1)
-    return (pages.select(F.col("url").alias("from_url"), F.explode(F.array(
-        attribute(canonical, r"(?i)\bhref"), refresh)).alias("to_url")).where("to_url != ''"))
+    base = attribute(F.regexp_extract(html, r"(?is)(<base\b[^>]*>)", 1), r"(?i)\bhref")
+    found = (pages.select(F.col("url").alias("from_url"), base.alias("base"), F.explode(F.array(
+        attribute(canonical, r"(?i)\bhref"), refresh)).alias("link")).where("link != ''"))
+    start = F.when(F.col("base") == "", F.col("from_url")).otherwise(absolute_url(F.col("base"), F.col("from_url")))
+    return found.select("from_url", absolute_url(F.col("link"), start).alias("to_url"))
 
 
 def judge_pages(pages: DataFrame, redirects: DataFrame | None = None, rules: tuple[Rule, ...] = RULES) -> DataFrame:

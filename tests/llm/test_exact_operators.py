@@ -175,6 +175,17 @@ def test_blocks_follow_redirects_but_an_allow_wins(spark):
     assert found[6] == ("five.net", None, "allow") and found[7][2] == "allow"
 
 
+def test_relative_links_are_resolved_against_their_page(spark):
+    cases = [("/en/1", "http://a.net/en/1"), ("//b.org/x?y#z", "http://b.org/x?y#z"), ("2", "http://a.net/fr/2"),
+             ("../de/./3?u=http://c", "http://a.net/de/3?u=http://c"), ("../../..", "http://a.net/"), ("?p=2", "http://a.net/fr/1?p=2"),
+             ("HTTPS://c.com/1", "HTTPS://c.com/1")]
+    pages = spark.createDataFrame([("http://a.net/fr/1?q", f'<link rel="canonical" href="{link}">') for link, _ in cases]
+                                  + [("http://a.net/fr/1", '<base href="/es/"><link rel=canonical href="4">'),
+                                     ("no address", '<link rel=canonical href="/5">')], "url string, html string")
+    found = [r.to_url for r in url_equivalence.page_links(pages).collect()]
+    assert sorted(found, key=str) == sorted([*(url for _, url in cases), "http://a.net/es/4", None], key=str)
+
+
 def test_fingerprints_estimate_similarity(documents):
     found = weighted_fingerprints.compare_neighbours(documents, pieces=4).collect()
     assert sorted(r.n_chars for r in found) == sorted(len(r.text or "") for r in documents.collect())
