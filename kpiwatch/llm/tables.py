@@ -54,6 +54,20 @@ def count_at_most(value: Column, bounds: list[int]) -> Column:
     return F.when(reached == 0, 0).otherwise((reached - 1) * width + F.size(F.filter(block, lambda x: x <= value)))
 
 
+def skewed_lookup(rows: DataFrame, table: DataFrame, key: str, uses: str) -> DataFrame:
+    """``rows`` with the columns of ``table`` (one row a ``key``) for their key; rows without a match drop out.
+
+    ``uses`` is the column of ``table`` that says how many rows ask for a key,
+    and is left out of the result.  Keys asked for by over a thousandth of all
+    rows, fewer than 1000 of them, are broadcast, so no task receives all rows
+    of a frequent key.
+    """
+    limit = (table.agg(F.sum(uses)).first()[0] or 0) / 1000
+    frequent = table.where(F.col(uses) > limit).drop(uses)
+    rare = rows.join(F.broadcast(frequent.select(key)), key, "left_anti").join(table.where(F.col(uses) <= limit).drop(uses), key)
+    return rows.join(F.broadcast(frequent), key).unionByName(rare)
+
+
 def groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
     """Whole groups of equal ``keys`` from batches of rows that are sorted by those keys."""
     held: list[pd.DataFrame] = []
@@ -72,3 +86,20 @@ def groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.Data
         held.append(batch.iloc[cuts[-2]:])
     if held:
         yield pd.concat(held, ignore_index=True)
+
+
+def whole_groups(batches: Iterator[pd.DataFrame], keys: list[str]) -> Iterator[pd.DataFrame]:
+    """The same rows, cut so that no group of equal ``keys`` is spread over two batches; rows are sorted by those keys."""
+    held: list[pd.DataFrame] = []
+    for batch in batches:
+        if batch.empty:
+            continue
+        differs = (batch[keys] != batch[keys].iloc[-1]).any(axis=1).to_numpy().nonzero()[0]
+        cut = differs[-1] + 1 if len(differs) else 0
+        if cut or (held and (held[-1][keys].iloc[-1] != batch[keys].iloc[0]).any()):
+            done = [*held, batch.iloc[:cut]] if cut else held
+            yield pd.concat(done, ignore_index=True)
+            held = []
+        held.append(batch.iloc[cut:])
+    if held:
+        yield pd.concat(held, ignore_index=True)
