@@ -125,7 +125,7 @@ def _prepare(rows: DataFrame, scale: int) -> DataFrame:
     usable = rows.select("vec_id", F.col("label").cast("long").alias("label"), F.col("embedding").cast("array<double>").alias("vector"))
     usable = usable.where(F.col("vec_id").isNotNull() & F.col("label").isNotNull() & F.forall("vector", finite))
     one = usable.groupBy("vec_id").agg(F.min(F.struct("label", "vector")).alias("row")).select("vec_id", "row.*")
-    size = one.agg(F.max(F.size("vector"))).first()[0] or 1
+    size, number = one.agg(F.coalesce(F.max(F.size("vector")), F.lit(1)), F.greatest(F.count("*"), F.lit(1))).first()
 
     def whole(vectors: pd.Series) -> np.ndarray:
         padded = np.zeros((len(vectors), size))
@@ -133,7 +133,8 @@ def _prepare(rows: DataFrame, scale: int) -> DataFrame:
             out[:len(vector)] = vector
         return np.floor(scale * padded)
 
-    sample = one.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).toPandas()
+    # About SAMPLE rows, chosen by a hash of their id.
+    sample = one.where(F.pmod(F.xxhash64("vec_id"), F.lit(1 << 30)) < (1 << 30) * min(1.0, SAMPLE / number)).toPandas()
     references = choose_references(whole(sample["vector"])) if len(sample) else np.zeros((1, size))
 
     def measure(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
