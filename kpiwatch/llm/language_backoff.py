@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pandas as pd
+import regex
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -21,11 +22,13 @@ from kpiwatch.llm.tables import read_table, saved
 
 UNKNOWN = "und"
 GRAMS = 5
-_LETTERS = re.compile(r"[^\W\d_]+")
+_WORDS, _LETTERS = re.compile(r"[^\W\d_]+"), regex.compile(r"\p{L}+")
 
 
 def words_of(text: str) -> list[str]:
-    return _LETTERS.findall(text.lower())
+    """Runs of letters of the lower-cased text."""
+    found = _WORDS.findall(text.lower())  # may also hold signs such as the letterless "½"
+    return found if all(map(str.isalpha, found)) else _LETTERS.findall(text.lower())
 
 
 def grams_of(word: str, n: int) -> list[str]:
@@ -37,12 +40,11 @@ def grams_of(word: str, n: int) -> list[str]:
 class LanguageModel:
     """Log frequencies of words and n-grams, one column for each language."""
 
-    def __init__(self, languages: list[str], counts: pd.DataFrame):
-        """``counts`` has ``n`` (0 for words, else the n-gram length), ``term``, ``lang`` and ``count``."""
+    def __init__(self, languages: list[str], counts: Iterable[pd.DataFrame]):
+        """``counts`` gives ``term``, ``lang`` and ``count`` of words, then of n-grams of each length from 1 on."""
         self.languages, self.encoder = languages, None
         self.tables: list[tuple[dict[str, int], np.ndarray]] = []
-        for n in range(GRAMS + 1):
-            part = counts[counts["n"] == n]
+        for part in counts:
             terms = {t: i for i, t in enumerate(part["term"].unique())}
             table = np.full((len(terms), len(languages)), 0.5)
             np.add.at(table, (part["term"].map(terms).to_numpy(int), part["lang"].map(languages.index).to_numpy(int)),
@@ -91,7 +93,8 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", d
     """Fit on ``labelled`` rows: about ``most_documents`` of each language at most.
 
     The model keeps the ``most_terms`` most frequent words of each language,
-    and as many n-grams of each length; further words are left to the n-grams.
+    and as many n-grams of each length, without those seen only once; further
+    words are left to the n-grams.
     Rows with a null text or language are not used.
     """
     usable = labelled.where(F.col(lang).isNotNull() & F.col(text).isNotNull())
@@ -101,7 +104,7 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", d
         for batch in batches:
             for language, texts in batch.groupby(lang)[text]:
                 found = Counter(word for t in texts for word in words_of(t))
-                yield pd.DataFrame({"n": 0, "term": list(found), "lang": language, "count": list(found.values())})
+                yield pd.DataFrame([(0, word, language, n) for word, n in found.items()], columns=["n", "term", "lang", "count"])
 
     def count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -117,8 +120,9 @@ def fit_languages(labelled: DataFrame, text: str = "text", lang: str = "lang", d
     grams = words.mapInPandas(count_grams, schema).groupBy(keys).agg(F.sum("count").alias("count"))
     counts = words.union(grams).where("count > 1")
     place = F.row_number().over(Window.partitionBy("n", "lang").orderBy(F.desc("count"), "term"))
-    table = counts.withColumn("place", place).where(F.col("place") <= most_terms).drop("place").toPandas()
-    return LanguageModel(sorted(table["lang"].unique()), table)
+    table = saved(counts.withColumn("place", place).where(F.col("place") <= most_terms).drop("place"), "terms")
+    languages = sorted(r.lang for r in table.select("lang").distinct().collect())
+    return LanguageModel(languages, (table.where(F.col("n") == n).drop("n").toPandas() for n in range(GRAMS + 1)))
 
 
 def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -140,17 +144,16 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
     return found.select("*", "__found.lang_pred", "__found.score").drop("__found")
 
 
-def least_belief(labelled: DataFrame, most_documents: int = 500) -> float:
-    """The score below which a text's words fit none of the languages in ``labelled``.
+def least_belief(model: LanguageModel, unseen: DataFrame, most_documents: int = 500) -> float:
+    """The score below which a text's words fit none of the model's languages.
 
     It is as many times the score of chance, one over the number of languages,
-    as it is below the median score of labelled texts that the model has not
-    seen.  Without such texts it is that of chance.
+    as it is below the median score of ``unseen`` rows (``doc_id``, ``text``,
+    ``lang``) whose language the model finds; about ``most_documents`` of each
+    language are used.  Without such rows it is that of chance.
     """
-    learned = learnable("doc_id", 5, 0)
-    model = fit_languages(labelled.where(learned))
-    unseen = labelled.where(~learned & F.col("lang").isNotNull() & F.col("text").isNotNull())
-    found = identify_languages(labelled_sample(unseen, "lang", "doc_id", most_documents).select("lang", "text"), model)
+    usable = unseen.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
+    found = identify_languages(labelled_sample(usable, "lang", "doc_id", most_documents).select("lang", "text"), model)
     usual = found.where("lang = lang_pred").agg(F.percentile_approx("score", 0.5)).first()[0]
     chance = 1 / max(1, len(model.languages))
     return float(np.sqrt(chance * (usual or chance)))

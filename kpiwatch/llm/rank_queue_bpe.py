@@ -11,9 +11,11 @@ very long pieces.
 from __future__ import annotations
 
 import base64
+import hashlib
 import os
 import re
 from collections import defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -29,11 +31,18 @@ from kpiwatch.llm.tables import read_table
 #: The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Characters of text that are encoded at once, and chunks whose ids are kept for the next texts: they bound the memory.
+CHARACTERS, REMEMBERED = 4_000_000, 150_000
 
 #: White space and what follows it up to the next: no token crosses these chunks, and they are fast to find.
 CHUNK = re.compile(r"[^\S\x1c-\x1f]*[\S\x1c-\x1f]+|[^\S\x1c-\x1f]+")
 
 
+def _is_space(character: str) -> bool:
+    """White space as the split pattern knows it, without the separators U+001C to U+001F."""
+    return character.isspace() and not "\x1c" <= character <= "\x1f"
+
+
 def _distinct(x: np.ndarray) -> np.ndarray:
     x = np.sort(x)
     return x[np.append(True, x[1:] != x[:-1])] if len(x) > 1 else x
@@ -172,8 +181,8 @@ def text_encoder(path: str, pattern: str = PATTERN) -> PieceEncoder:
 
     def encode(chunks: list[str]) -> list[bytes]:
         # Chunks that start with white space and end with other text split alike when they are joined.
-        joined = [c for c in chunks if c[0].isspace() and not c[-1].isspace()]
-        alone = [c for c in chunks if not c[0].isspace() or c[-1].isspace()]
+        joined = [c for c in chunks if _is_space(c[0]) and not _is_space(c[-1])]
+        alone = [c for c in chunks if not _is_space(c[0]) or _is_space(c[-1])]
         together = split("".join(joined))
         apart = [split(c) for c in alone]
         distinct = list(dict.fromkeys(chain(together, *apart)))
@@ -186,7 +195,13 @@ def text_encoder(path: str, pattern: str = PATTERN) -> PieceEncoder:
         done.update((c, b"".join(map(codes.__getitem__, p))) for c, p in zip(alone, apart))
         return [done[c] for c in chunks]
 
-    return PieceEncoder(CHUNK.findall, encode)
+    return PieceEncoder(CHUNK.findall, encode, REMEMBERED)
+
+
+def _encoded(texts: pd.Series, ranks: str) -> Iterator[bytes]:
+    encoder, texts = text_encoder(ranks), texts.tolist()
+    for part in text_slices(texts, CHARACTERS):
+        yield from encoder(texts[part])
 
 
 def encode_documents(documents: DataFrame, ranks: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
@@ -197,8 +212,7 @@ def encode_documents(documents: DataFrame, ranks: str, text: str = "text", ids:
     """
     @F.pandas_udf("binary")
     def encode(texts: pd.Series) -> pd.Series:
-        encoder, texts = text_encoder(ranks), texts.tolist()
-        return pd.Series([ids for part in text_slices(texts) for ids in encoder(texts[part])], dtype=object)
+        return pd.Series(list(_encoded(texts, ranks)), dtype=object)
 
     return documents.withColumn(ids, encode(F.coalesce(text, F.lit(""))))
 
@@ -213,6 +227,25 @@ def decode_documents(documents: DataFrame, ranks: str, ids: str = "token_ids", d
     return documents.withColumn(decoded, decode(F.coalesce(ids, F.lit(b""))))
 
 
+def token_checksums(documents: DataFrame, ranks: str, text: str = "text") -> DataFrame:
+    """``documents`` with ``n_tokens``, ``ids_sha256`` and ``decoded_sha256``: each text is encoded and decoded again.
+
+    The checksums are those of the ids as little-endian unsigned 32-bit
+    integers and of the decoded bytes.  A null text counts as empty.  All rows
+    and other columns stay; columns with the new names are replaced.
+    """
+    names = ["n_tokens", "ids_sha256", "decoded_sha256"]
+
+    @F.pandas_udf("n_tokens long, ids_sha256 string, decoded_sha256 string")
+    def check(texts: pd.Series) -> pd.DataFrame:
+        decode, sha = load_vocabulary(ranks).decode, lambda data: hashlib.sha256(data).hexdigest()
+        return pd.DataFrame([(len(ids) // 4, sha(ids), sha(decode(np.frombuffer(ids, "<u4")))) for ids in _encoded(texts, ranks)],
+                            columns=names)
+
+    found = documents.drop(*names).withColumn("__found", check(F.coalesce(text, F.lit(""))))
+    return found.select("*", "__found.*").drop("__found")
+
+
 def byte_tokens(spark: SparkSession, data_dir: str, ranks: str | None = None) -> DataFrame:
     """Token counts and checksums of every document's ids and of the text decoded from them.
 
@@ -220,7 +253,5 @@ def byte_tokens(spark: SparkSession, data_dir: str, ranks: str | None = None) ->
     environment variable TOKENIZER_DIR names.
     """
     ranks = ranks or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    coded = decode_documents(encode_documents(documents, ranks), ranks)
-    return coded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
-                        F.sha2("token_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+    documents = read_table(spark, data_dir, "documents")
+    return token_checksums(documents.select("doc_id", "text"), ranks).drop("text")

@@ -22,8 +22,17 @@ from pyspark.sql import functions as F
 from kpiwatch.llm.samples import labelled_sample, learnable
 from kpiwatch.llm.tables import read_table, saved
 
-THREATS = "kill hurt beat burn shoot stab destroy die töten schlagen tuer frapper matar golpear".split()
-TARGETS = "you your u he she they them du dich ihr euch sie tu toi vous il elle ils tú usted ustedes ellos".split()
+#: A threat word counts beside a target of its own language only: the English "die" is also a German article.
+THREATS = {language: words.split() for language, words in {
+    "en": "kill hurt beat burn shoot stab destroy murder strangle die",
+    "de": "töte töten umbringen schlage schlagen verprügeln erschießen erstechen",
+    "fr": "tue tuer tuerai frapper frapperai brûler égorger poignarder",
+    "es": "mato matar mataré golpear golpearé quemar apuñalar disparar"}.items()}
+TARGETS = {language: words.split() for language, words in {
+    "en": "you your u he him she her they them",
+    "de": "du dich dir ihr euch sie ihn",
+    "fr": "tu te toi vous il elle ils",
+    "es": "tú te ti usted ustedes él ellos"}.items()}
 NEGATIONS = "not no never don't isn't aren't without nicht kein keine nie ne pas jamais sin nunca".split()
 REPORTS = ("said says wrote writes called calls quoted reported claimed sagte schrieb nannte "
            "dit écrit appelé dijo escribió llamó").split()
@@ -36,6 +45,14 @@ REPORTED = 12  # words behind a verb of reported speech
 SURPRISE = 23.9  # chance exceeds it once in a million times
 
 
+def _languages(lists: dict[str, list[str]]) -> dict[str, set[str]]:
+    return {word: {language for language, words in lists.items() if word in words} for some in lists.values() for word in some}
+
+
+_THREATENS, _TARGETED = _languages(THREATS), _languages(TARGETS)
+_AIMED = {language: frozenset(words) for language, words in TARGETS.items()}
+
+
 @dataclass(frozen=True)
 class Transducer:
     """A finite-state machine that rewrites symbols; pairs without an arc keep state and symbol."""
@@ -77,6 +94,8 @@ def compose(first: Transducer, second: Transducer, alphabet: list[str]) -> Trans
 
 MARKS = ("-", "\"", "-\"", ">", "->", "\">", "-\">")
 ALPHABET = [INSULT, THREAT, TARGET, NEGATION, REPORT, OTHER]
+#: Aimed at a target at most three words later; this machine reads a clause from its end.
+AIMED_AHEAD = after(TARGET, 3, ">")
 #: Negated within three words, reported within ``REPORTED``, aimed at a target at most four words before.
 GRAMMAR = compose(compose(after(NEGATION, 3, "-"), after(REPORT, REPORTED, "\""), ALPHABET), after(TARGET, 4, ">"), ALPHABET)
 READINGS = [i + m for i in (INSULT, THREAT) for m in ("", *MARKS)]
@@ -87,8 +106,11 @@ class ToxicModel:
 
     def __init__(self, stems: dict[str, float]):
         self.stems = stems
-        self.fixed = {w: s for words, s in ((TARGETS, TARGET), (NEGATIONS, NEGATION), (REPORTS, REPORT), (THREATS, THREAT))
-                      for w in words}
+        listed = lambda words: [w for some in words.values() for w in some]
+        self.fixed = {w: s for words, s in ((listed(TARGETS), TARGET), (NEGATIONS, NEGATION), (REPORTS, REPORT),
+                                            (listed(THREATS), THREAT)) for w in words}
+        # A threat weighs as much as a middling insult.
+        self.threat = float(np.median([*stems.values()])) if stems else 1.0
         self.known: dict[str, tuple[str, float]] = {}
         self.readings = dict.fromkeys(READINGS, 1.0)
         self.curve, self.center, self.scale = np.zeros(6), np.zeros(5), np.ones(5)
@@ -97,9 +119,10 @@ class ToxicModel:
         """Symbol and weight of a word; the longest learned stem decides."""
         found = self.known.get(word)
         if found is None:
-            found = (self.fixed.get(word, OTHER), 1.0)
+            fixed = self.fixed.get(word, OTHER)
+            found = (fixed, self.threat if fixed == THREAT else 1.0)
             for n in range(min(len(word), STEM_LENGTHS[-1]), STEM_LENGTHS[0] - 1, -1):
-                if word[:n] in self.stems:
+                if fixed != THREAT and word[:n] in self.stems:
                     found = (INSULT, self.stems[word[:n]])
                     break
             if len(self.known) > 500_000:
@@ -125,7 +148,9 @@ class ToxicModel:
         """Readings and weights of each clause that has some, and the number of words."""
         tokens = _TOKEN.findall(text.lower())
         symbols = [self.symbol(t) for t in tokens]
-        hits = [i for i, (s, _) in enumerate(symbols) if s in (INSULT, THREAT)]
+        threats = {language for language, words in _AIMED.items() if not words.isdisjoint(tokens)}
+        hits = [i for i, (s, _) in enumerate(symbols)
+                if s == INSULT or s == THREAT and not threats.isdisjoint(_THREATENS[tokens[i]])]
         clauses, done = [], -1
         for hit in hits:
             if hit < done:
@@ -133,17 +158,31 @@ class ToxicModel:
             begin = hit
             while begin and not self.ends_clause(tokens, symbols, begin - 1):
                 begin -= 1
-            state, found, at = GRAMMAR.start, [], begin
-            while at < len(tokens) and not self.ends_clause(tokens, symbols, at):
-                if tokens[at] not in ENDS:
-                    state, out = GRAMMAR.step(state, symbols[at][0])
-                    if out[0] in (INSULT, THREAT):
-                        found.append((out, symbols[at][1]))
-                at += 1
-            clauses.append(found)
-            done = at
+            end = hit
+            while end < len(tokens) and not self.ends_clause(tokens, symbols, end):
+                end += 1
+            done = end
+            found = self.read_clause([(t, *symbols[i]) for i, t in enumerate(tokens[begin:end], begin) if t not in ENDS])
+            if found:
+                clauses.append(found)
         return clauses, len(tokens)
 
+    @staticmethod
+    def read_clause(words: list[tuple[str, str, float]]) -> list[tuple[str, float]]:
+        """Readings and weights of the insults and threats among the words, symbols and weights of a clause."""
+        spoken = {language for word, symbol, _ in words if symbol == TARGET for language in _TARGETED[word]}
+        read = [OTHER if symbol == THREAT and spoken.isdisjoint(_THREATENS[word]) else symbol for word, symbol, _ in words]
+        state, ahead = AIMED_AHEAD.start, []
+        for symbol in reversed(read):
+            state, out = AIMED_AHEAD.step(state, symbol)
+            ahead.append(out == THREAT + ">")
+        state, found = GRAMMAR.start, []
+        for symbol, aimed, (_, _, weight) in zip(read, reversed(ahead), words):
+            state, out = GRAMMAR.step(state, symbol)
+            if out[0] in (INSULT, THREAT):
+                found.append((out + ">" if aimed and out[-1] != ">" else out, weight))
+        return found
+
     def evidence(self, text: str) -> np.ndarray:
         clauses, n = self.matches(text)
         weights = [sum(self.readings[r] * w for r, w in c) for c in clauses]
@@ -194,9 +233,12 @@ def _fit_curve(x: np.ndarray, y: np.ndarray, ridge: float = 1.0, steps: int = 50
     return w
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, most_documents: int = 10_000) -> ToxicModel:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, most_documents: int = 10_000, most_stems: int = 100_000) -> ToxicModel:
     """Fit on ``labels`` (``doc_id``, ``toxic``): about ``most_documents`` of each label at most.
 
+    Insults are chosen from the ``most_stems`` word stems that toxic texts have
+    most often beyond their share.  Readings that the labels hardly show keep
+    a set weight, so threats count where no labelled text has one.
     Null labels and texts are not used.  Without both labels the model scores
     every text 0.
     """
@@ -223,8 +265,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, most_documents: int =
     counts = (rows.mapInPandas(count, "stem string, toxic long, clean long").groupBy("stem")
               .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
               .where(f"toxic >= 3 and toxic * {clean} > 3 * clean * {toxic}")
-              .orderBy(F.desc(F.col("toxic") - F.col("clean") * (toxic / clean)), "stem").limit(100_000))
-    model.stems = choose_stems(counts.toPandas(), toxic, clean)
+              .orderBy(F.desc(F.col("toxic") - F.col("clean") * (toxic / clean)), "stem").limit(most_stems))
+    model = ToxicModel(choose_stems(counts.toPandas(), toxic, clean))
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -236,7 +278,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame, most_documents: int =
     # Log odds of each reading, relative to plain insults; readings hardly seen stay close to them.
     odds = {r: np.log((table.get((r, 1), 0) + 2) / (table.get((r, 0), 0) + 2) * clean / toxic) for r in READINGS}
     top = max(max(odds.values()), 1e-9)
-    model.readings = {r: max(0.0, odds[r] / top) if table.get((r, 1), 0) + table.get((r, 0), 0) > 10 else 0.7
+    unseen = lambda r: 0.2 if r[0] == THREAT and not {"-", '"'}.isdisjoint(r) else 0.7
+    model.readings = {r: max(0.0, odds[r] / top) if table.get((r, 1), 0) + table.get((r, 0), 0) > 10 else unseen(r)
                       for r in READINGS}
 
     def weigh(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -4,6 +4,7 @@ All texts, ids and addresses here are made up for the tests.
 """
 
 import base64
+import hashlib
 import os
 import random
 import zlib
@@ -61,6 +62,19 @@ def test_rank_queue_encodes_like_the_reference_library_and_back(documents, token
         assert bytes(r.decoded).decode() == (r.text or "")
 
 
+def test_separator_characters_stay_with_their_text(spark, tokenizers):
+    """U+001C to U+001F are not white space for the split pattern, also where several texts are encoded together."""
+    path = os.path.join(tokenizers, "byte_bpe_50k.tiktoken")
+    texts = ["hello wor!", "\x1cfoo bar", "\x1d\x1e x", " \x1fa", "a \x1c", "\x1c"]
+    rows = spark.createDataFrame([(i, t, "clash") for i, t in enumerate(texts)], "doc_id long, text string, n_tokens string").coalesce(1)
+    coded = rank_queue_bpe.encode_documents(rows, path)
+    assert [bytes(r.decoded).decode() for r in rank_queue_bpe.decode_documents(coded, path).orderBy("doc_id").collect()] == texts
+    for r in rank_queue_bpe.token_checksums(coded, path).collect():
+        assert r.n_tokens == len(r.token_ids) // 4
+        assert r.ids_sha256 == hashlib.sha256(r.token_ids).hexdigest()
+        assert r.decoded_sha256 == hashlib.sha256(r.text.encode()).hexdigest()
+
+
 def test_token_files_give_back_every_token(documents, tokenizers):
     from tokenizers import Tokenizer
 

@@ -3,6 +3,7 @@
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -55,6 +56,23 @@ def test_insults_of_a_rare_language_are_learned():
     assert set(toxic_grammar.choose_stems(counts, 10_000, 10_000)) == {"common", "rare"}
 
 
+def test_threats_count_beside_a_target_of_their_language(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    documents = read_table(spark, folder, "documents")
+    model = toxic_grammar.fit_toxicity(documents, read_table(spark, folder, "labels"))
+    calm = model.score("the weather is fine and we go home")
+    for threat in ("i will kill you tonight", "ich werde dich töten", "we will hurt them", "you will die"):
+        assert model.score(threat) > max(0.5, 10 * calm), threat
+    assert model.score("he said he would not kill you") < model.score("he would kill you")
+    assert model.score("die Frau und die Kinder gehen in die Schule, die groß ist") == pytest.approx(calm)
+
+
+def test_signs_and_fractions_are_no_letters(spark, small_dir):
+    model = language_backoff.fit_languages(read_table(spark, small_dir, "documents"))
+    assert model.predict(["½ ² ① 12"]) == [("und", 0.0)]
+    assert model.predict(["5 m²"])[0][0] != "und" and language_backoff.words_of("Der m² ½ Preis") == ["der", "m", "preis"]
+
+
 def test_texts_in_an_unlearned_language_are_dropped(spark, data_root):
     folder = os.path.join(data_root, "sf0.01")
     documents = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
