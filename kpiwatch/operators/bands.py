@@ -31,6 +31,8 @@ PRESET_SCENARIOS = [
 ]
 
 DEFAULT_WINDOW = 12
+#: Rows from which on a frame costs more than the two extra sorts of block moments.
+LONG_WINDOW = 24
 DEFAULT_MULTIPLIER = 2.0
 BOARD_MULTIPLIER = 1.25
 
@@ -51,12 +53,14 @@ def band_stats(df: DataFrame, value: str, keys: list[str], order: str,
     """Add the rolling centre and deviation columns (independent of ``k``).
 
     Integer-valued series (counts, e.g. the daily preset's 365-row window)
-    use exact prefix sums, which cost O(rows) whatever the window; other
-    series aggregate their sliding frame directly.
+    use exact prefix sums, other series with a long window moments of blocks;
+    both cost O(rows) whatever the window.  Short frames are aggregated directly.
     """
     check_window(window)
     if isinstance(df.schema[value].dataType, IntegralType):
         return _integral_band_stats(df, value, keys, order, window, center, deviation)
+    if window > LONG_WINDOW:
+        return _block_band_stats(df, value, keys, order, window, center, deviation)
     w = Window.partitionBy(*keys).orderBy(order).rowsBetween(-(window - 1), Window.currentRow)
     v = F.col(value)
     n = F.count(v).over(w)
@@ -69,6 +73,46 @@ def band_stats(df: DataFrame, value: str, keys: list[str], order: str,
     })
 
 
+def _block_band_stats(df: DataFrame, value: str, keys: list[str], order: str, window: int,
+                      center: str, deviation: str) -> DataFrame:
+    """Rolling mean and sample deviation from moments of blocks that are as long as the window.
+
+    A frame is the end of one block and the beginning of the next.  For every
+    row, one running aggregate describes its block up to the row and another,
+    in reverse order, the block from the row on.  Each holds count, mean,
+    squared distance from the mean, and extremes; two of them merge without
+    going back to the values, and nothing is subtracted from a long sum.
+    """
+    series = Window.partitionBy(*keys).orderBy(order)
+    df = df.withColumn("__block", F.floor((F.row_number().over(series) - 1) / window))
+    so_far = Window.unboundedPreceding, Window.currentRow
+    blocks = Window.partitionBy(*keys, "__block")
+    v = F.col(value).cast("double")
+
+    def moments(w: Window) -> Column:
+        return F.struct(F.count(v).over(w).alias("n"), F.avg(v).over(w).alias("mean"), F.var_pop(v).over(w).alias("var"),
+                        F.min(v).over(w).alias("lo"), F.max(v).over(w).alias("hi"))
+
+    df = df.withColumns({"__head": moments(blocks.orderBy(order).rowsBetween(*so_far)),
+                         "__tail": moments(blocks.orderBy(F.desc(order)).rowsBetween(*so_far))})
+    # The frame starts window - 1 rows earlier; in the same block, the head covers it alone.
+    start = F.lag(F.struct("__block", "__tail"), window - 1).over(series)
+    df = df.withColumn("__start", start)
+    earlier = F.when(F.col("__start.__block") < F.col("__block"), F.col("__start.__tail"))
+    df = df.withColumn("__tail", earlier)
+    part = lambda side, c, default=0.0: F.coalesce(F.col(f"{side}.{c}"), F.lit(default))
+    n1, n2 = part("__tail", "n", 0), F.col("__head.n")
+    n, gap = n1 + n2, part("__head", "mean") - part("__tail", "mean")
+    mean = F.try_divide(n1 * part("__tail", "mean") + n2 * part("__head", "mean"), n)
+    squares = n1 * part("__tail", "var") + n2 * part("__head", "var") + F.try_divide(gap * gap * n1 * n2, n)
+    lo, hi = F.least("__tail.lo", "__head.lo"), F.greatest("__tail.hi", "__head.hi")
+    ready, flat = n >= min_history(window), lo == hi
+    return df.withColumns({
+        center: F.when(ready, F.when(flat, lo).otherwise(mean)),
+        deviation: F.when(ready, F.when(flat, F.lit(0.0)).otherwise(F.sqrt(F.try_divide(squares, n - 1)))),
+    }).drop("__block", "__head", "__tail", "__start")
+
+
 def _integral_band_stats(df: DataFrame, value: str, keys: list[str], order: str, window: int,
                          center: str, deviation: str) -> DataFrame:
     """Rolling mean and sample deviation of an integer series from exact running sums.

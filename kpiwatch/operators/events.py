@@ -8,13 +8,19 @@ without replaying the log row by row.
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kpiwatch.functions.dates import month_distance, period_start
+from kpiwatch.operators.common import null_safe_join
 
 EXPLAIN_MONTHS = 3
 
+#: Events up to this number are looked up in arrays that are part of the plan; more are joined.
+MOST_INLINE = 5000
+
 
 def _accepted_add():
     label = F.trim(F.col("label"))
@@ -111,6 +117,45 @@ def scoped_events_asof(periods: DataFrame, events: DataFrame) -> DataFrame:
         F.col("_b.event_month").alias("event_month"), F.col("_b.label").alias("label"))
 
 
+def event_arrays(events: list[dict]) -> tuple[list[dict], dict[str, list[dict]]]:
+    """Events sorted by month, one a month: those for everybody, and for each scope those that apply to it.
+
+    In a month with several events the one added last counts.
+    """
+    def monthly(rows: list[dict]) -> list[dict]:
+        return list({r["event_month"]: r for r in sorted(rows, key=lambda r: (r["event_month"], r["seq"]))}.values())
+
+    common = [e for e in events if e["scope"] is None]
+    scopes = {e["scope"] for e in events} - {None}
+    return monthly(common), {s: monthly([*common, *(e for e in events if e["scope"] == s)]) for s in scopes}
+
+
+def with_latest_event(series: DataFrame, events: DataFrame, segment: str = "segment", period: str = "period") -> DataFrame:
+    """Add ``event_id, event_month, label`` of the latest event at or before each row's period.
+
+    Events without a scope apply to every row, others where the scope equals
+    the segment (case and outer spaces do not count).  The events are a short
+    list kept by hand: up to ``MOST_INLINE`` of them become sorted arrays in the
+    plan, so the series are neither read again nor shuffled; a longer list is
+    joined by segment and period.
+    """
+    named = events.select("event_id", F.col("month").alias("event_month"), "label", F.lower(F.trim("scope")).alias("scope"), "seq")
+    listed = named.select("event_id", F.date_format("event_month", "yyyy-MM-dd").alias("event_month"), "label", "scope", "seq")
+    found = [row.asDict() for row in listed.limit(MOST_INLINE + 1).collect()]
+    if len(found) > MOST_INLINE:
+        keyed = series.withColumn("segment_key", F.lower(F.trim(F.col(segment))))
+        asof = scoped_events_asof(series.select(F.col(segment).alias("segment"), F.col(period).alias("period")), events).drop("seq")
+        return null_safe_join(keyed, asof.withColumnRenamed("period", period), ["segment_key", period], "left").drop("segment_key")
+    common, scoped = event_arrays(found)
+    kind = "array<struct<event_id string, event_month date, label string>>"
+    for_all = F.from_json(F.lit(json.dumps(common)), kind)
+    by_scope = F.from_json(F.lit(json.dumps(scoped)), f"map<string, {kind}>")
+    applicable = F.coalesce(F.try_element_at(by_scope, F.lower(F.trim(F.col(segment)))), for_all) if scoped else for_all
+    latest = F.try_element_at(F.filter(applicable, lambda e: e.event_month <= F.col(period)), F.lit(-1))
+    return series.withColumn("__event", latest).select(
+        "*", "__event.event_id", "__event.event_month", "__event.label").drop("__event")
+
+
 def explained(event_month, period):
     """An event explains a point when it is 0 to ``EXPLAIN_MONTHS`` months old."""
     d = month_distance(event_month, period)

@@ -19,7 +19,6 @@ from kpiwatch.operators.bands import (
     BOARD_MULTIPLIER, DEFAULT_MULTIPLIER, DEFAULT_WINDOW, PRESET_SCENARIOS, add_signal_bands, band_stats,
     signal_counts, sweep_scenarios,
 )
-from kpiwatch.operators.common import null_safe_join
 from kpiwatch.operators.readings import current_readings, merge_reading_state, with_catalog
 from kpiwatch.operators.signals import RECENT_ROWS, add_baseline, add_momentum, add_streak, baseline_segments
 from kpiwatch.operators.summary import signal_frame, summarize
@@ -56,15 +55,6 @@ def tenant_series(spark: SparkSession, data_dir: str, with_meta: bool = False) -
     return s
 
 
-def _segment_periods(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Distinct ``(segment, period)`` pairs of the feed (a superset of the merged series' pairs).
-
-    Read straight from the feed (two pruned columns, de-duplicated map-side)
-    so the as-of lookup does not repeat the restatement merge.
-    """
-    return read_table(spark, data_dir, "metric_readings").select("segment", "period").distinct()
-
-
 def signal_bands(spark: SparkSession, data_dir: str, window: int = DEFAULT_WINDOW,
                  multiplier: float = DEFAULT_MULTIPLIER) -> DataFrame:
     """Rolling bands and signal of every tenant series (N = 12, k = 2.0 by default)."""
@@ -139,10 +129,7 @@ def rebased_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     s = tenant_series(spark, data_dir)
     events = ev.current_events(read_table(spark, data_dir, "business_events")).filter(F.col("rebase"))
-    regimes = ev.scoped_events_asof(_segment_periods(spark, data_dir), events)
-    s = s.withColumn("segment_key", F.lower(F.trim(F.col("segment"))))
-    s = null_safe_join(s, regimes.select("segment_key", "period", F.col("event_month").alias("regime_start")),
-                       ["segment_key", "period"], "left")
+    s = ev.with_latest_event(s, events).withColumnRenamed("event_month", "regime_start")
     out = add_signal_bands(s, "value", [*SERIES, "regime_start"], "period", DEFAULT_WINDOW, BOARD_MULTIPLIER)
     return out.select(*SERIES, "period", "value", "regime_start", *BAND_OUT)
 
@@ -378,10 +365,7 @@ def tenant_signal_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     s = tenant_series(spark, data_dir, with_meta=True)
     f = signal_frame(s, SERIES, "period")
     events = ev.current_events(read_table(spark, data_dir, "business_events"))
-    asof = ev.scoped_events_asof(_segment_periods(spark, data_dir), events)
-    f = f.withColumn("segment_key", F.lower(F.trim(F.col("segment"))))
-    out = null_safe_join(f, asof, ["segment_key", "period"], "left")
-    return out.select(
+    return ev.with_latest_event(f, events).select(
         *SERIES, "period", "value", "center", "upper", "lower", "signal", "previous_change",
         "seasonal_change", "recent_average", "baseline_average", "shift", "baseline_status",
         "event_id", F.col("label").alias("event_label"),
