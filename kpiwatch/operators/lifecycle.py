@@ -102,6 +102,13 @@ def lifecycle_facts(terms: DataFrame, churn: DataFrame | None, kind: str,
             .agg(F.sum(F.col("amount") * weight).cast("decimal(38,2)").alias("amount")))
 
 
+def account_stays(terms: DataFrame, churn: DataFrame) -> DataFrame:
+    """``(account_id, s, e)`` of every lifecycle row with account churn, repeats included and nothing grouped by account."""
+    periods = churn_periods(churn).select("churn_key", "c")
+    return terms.join(periods, terms["account_id"] == periods["churn_key"], "left").select(
+        "account_id", "s", F.coalesce("c", "end_p").alias("e"))
+
+
 def matched_churn_facts(terms_dates: DataFrame, churn: DataFrame, grain: str = "month",
                         keys: tuple[str, ...] = ()) -> DataFrame:
     """Corrected lifecycle: at most one churn event per subscription.

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from kpiwatch.functions.labels import month_year_label
 from kpiwatch.operators import lifecycle as lc
-from kpiwatch.operators.kpis import KPI_COLUMNS, SIGNAL_METRICS, kpi_long_form, kpi_table
+from kpiwatch.operators.kpis import KPI_COLUMNS, SIGNAL_METRICS, kpi_from_deltas, kpi_long_form, kpi_table, period_deltas
+from kpiwatch.operators.sketches import approximate_customers
 from kpiwatch.plans.inputs import (
     account_churn, account_segments, current_subscriptions, subscription_cancellations,
 )
@@ -16,7 +17,6 @@ from kpiwatch.sources.headers import (
     CHURN_ROLES, SUBSCRIPTION_ROLES, binding_rows, bound_churn, bound_subscriptions,
 )
 from kpiwatch.sources.tables import read_table
-from kpiwatch.session import materialize
 
 
 def kpis_from_frames(subscriptions: DataFrame, churn: DataFrame | None = None,
@@ -111,36 +111,40 @@ def kpi_growth_padded(spark: SparkSession, data_dir: str) -> DataFrame:
     return t.select("month", "mrr_growth_rate", "arpu_growth_rate", "active_customer_growth_rate")
 
 
-def active_customers_approx(spark: SparkSession, data_dir: str, lg_config_k: int = 12) -> DataFrame:
-    """Approximate distinct active and new customers per month, from mergeable HLL sketches.
+def active_customers_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate distinct active and new customers per month, for books too large to count exactly.
 
-    For very large books: one HyperLogLog sketch of account ids is built per
-    ``(s, e)`` pair of lifecycle facts (map-side, so account ids are never
-    shuffled), and this months-x-months table is saved once.  Each live
-    pair's sketch is replicated to the months it covers and unioned per
-    month; new customers union the sketches sharing a start.
-    ``lg_config_k = 12`` gives about 1.6% relative error; small counts are exact.
+    Account ids go into sketches straight after the churn join; they are
+    neither grouped nor shuffled again.
     """
-    facts = account_churn_facts(spark, data_dir)
-    s, e = F.col("s"), F.col("e")
-    pairs = materialize(facts.groupBy("s", "e").agg(
-        F.hll_sketch_agg(F.col("account_id"), lg_config_k).alias("sk"),
-        F.count(F.col("account_id")).alias("n_accounts")))
-    bounds = pairs.agg(F.min("s").alias("lo"), F.greatest(F.max("s"), F.max("e")).alias("hi")).first()
-    if bounds.lo is None:
-        return spark.createDataFrame([], "month date, approx_active_customers bigint, approx_new_customers bigint")
-    lo, hi = F.lit(bounds.lo), F.lit(bounds.hi)
-    step = F.expr("INTERVAL 1 MONTH")
-    with_accounts = pairs.filter(F.col("n_accounts") > 0)
-    live = with_accounts.filter(s.isNotNull() & (e.isNull() | (e > s)))
-    active = (live.select(F.explode(F.sequence(s, F.coalesce(F.add_months(e, -1), hi), step)).alias("month"), "sk")
-              .groupBy("month").agg(F.hll_sketch_estimate(F.hll_union_agg("sk")).alias("a")))
-    new = (with_accounts.filter(s.isNotNull()).groupBy(s.alias("month"))
-           .agg(F.hll_sketch_estimate(F.hll_union_agg("sk")).alias("n")))
-    spine = spark.range(1).select(F.explode(F.sequence(lo, hi, step)).alias("month"))
-    return (spine.join(active, "month", "left").join(new, "month", "left")
-            .select("month", F.coalesce("a", F.lit(0)).cast("long").alias("approx_active_customers"),
-                    F.coalesce("n", F.lit(0)).cast("long").alias("approx_new_customers")))
+    terms = lc.subscription_terms(current_subscriptions(spark, data_dir))
+    churn, _ = account_churn(spark, data_dir)
+    return approximate_customers(spark, lc.account_stays(terms, churn))
+
+
+#: Columns by which the KPI cube divides the accounts, in the order in which its ``dimensions`` names them.
+CUBE = ("industry", "plan_tier", "referral_source")
+
+
+def kpi_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The KPI table for every combination of industry, plan tier and referral source, with all subtotals.
+
+    An account has one value of each, so all monthly changes are counted once
+    at the finest level, and the subtotals add them up: distinct accounts too.
+    ``dimensions`` names the columns that divide a row's group, or ``none``.
+    """
+    accounts = read_table(spark, data_dir, "accounts").select("account_id", *[F.lower(F.trim(c)).alias(c) for c in CUBE])
+    facts = account_churn_facts(spark, data_dir).join(accounts, "account_id", "left")
+    finest = period_deltas(facts, CUBE)
+    subsets = [[c for i, c in enumerate(CUBE) if mask >> i & 1] for mask in range(2 ** len(CUBE))]
+    groups = F.array(*[F.struct(F.lit("+".join(kept) or "none").alias("dimensions"),
+                                *[(F.col(c) if c in kept else F.lit(None).cast("string")).alias(f"_{c}") for c in CUBE]) for kept in subsets])
+    measures = [c for c in finest.columns if c not in (*CUBE, "month", "has_start")]
+    rows = finest.select("month", "has_start", *measures, F.inline(groups))
+    keys = ("dimensions", *CUBE)
+    deltas = (rows.groupBy("dimensions", *[F.col(f"_{c}").alias(c) for c in CUBE], "month")
+              .agg(*[F.sum(m).alias(m) for m in measures], F.max("has_start").alias("has_start")))
+    return kpi_from_deltas(deltas, keys)
 
 
 def lifecycle_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,12 +15,13 @@ from kpiwatch.operators.bands import (
     BOARD_MULTIPLIER, DEFAULT_MULTIPLIER, DEFAULT_WINDOW, FREQUENCY_WINDOWS, PRESET_SCENARIOS,
     add_signal_bands, signal_counts, sweep_scenarios,
 )
-from kpiwatch.operators.kpis import KPI_COLUMNS, SIGNAL_METRICS, kpi_long_form
+from kpiwatch.operators.kpis import KPI_COLUMNS, SIGNAL_METRICS, kpi_long_form, kpi_table
 from kpiwatch.operators.summary import SUMMARY_COLUMNS, signal_frame, summarize
 from kpiwatch.operators.views import last_n, view_size
 from kpiwatch.plans import kpi_reports
 from kpiwatch.plans.tenant_signals import scenario_normalize
 from kpiwatch.session import materialize
+from kpiwatch.sources.editions import current_edition, publish
 from kpiwatch.sources.tables import read_table
 
 BAND_COLUMNS = ["center", "upper", "lower", "signal"]
@@ -92,30 +93,39 @@ def wide_scenario_table(kpis: DataFrame, banded: DataFrame, keys: tuple[str, ...
     return kpis.join(wide, "month", "inner")
 
 
+BOARD_TABLES = ("kpis", "scenarios", "records", "coverage")
+
+
 def run_board_build(spark: SparkSession, data_dir: str, out_dir: str) -> dict[str, str]:
-    """Write the board outputs under ``out_dir``.
+    """Publish the board below ``out_dir`` and return the paths of its tables.
 
-    ``kpis/`` plain KPI CSV with a header; ``scenarios/scenario_id=<id>/``
-    one wide CSV per scenario; ``records/`` KPI rows as JSON lines;
-    ``coverage/`` the covered month range.
+    ``kpis`` plain KPI CSV with a header; ``scenarios`` one wide CSV per
+    scenario; ``records`` KPI rows as JSON lines; ``coverage`` the covered
+    month range.  Readers find the last complete board with ``board_tables``.
     """
-    out = out_dir.rstrip("/")
     kpis = materialize(kpi_reports.monthly_kpis(spark, data_dir))
-    kpis.write.mode("overwrite").option("header", True).csv(f"{out}/kpis")
-    banded = board_bands(kpis)
-    wide_scenario_table(kpis, banded).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("scenario_id") \
-        .option("header", True).csv(f"{out}/scenarios")
-    kpi_reports.json_records(kpis).select(F.col("record").alias("value")) \
-        .write.mode("overwrite").text(f"{out}/records")
-    kpi_reports.coverage(kpis).write.mode("overwrite").option("header", True).csv(f"{out}/coverage")
-    return {name: f"{out}/{name}" for name in ("kpis", "scenarios", "records", "coverage")}
-
-
-def run_segment_scenario_bands(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """One wide table per scenario, partitioned by segment."""
+
+    def write(edition: str) -> None:
+        kpis.write.option("header", True).csv(f"{edition}/kpis")
+        wide_scenario_table(kpis, board_bands(kpis)).write.partitionBy("scenario_id").option("header", True).csv(f"{edition}/scenarios")
+        kpi_reports.json_records(kpis).select(F.col("record").alias("value")).write.text(f"{edition}/records")
+        kpi_reports.coverage(kpis).write.option("header", True).csv(f"{edition}/coverage")
+
+    edition = publish(spark, out_dir, write)
+    return {name: f"{edition}/{name}" for name in BOARD_TABLES}
+
+
+def board_tables(spark: SparkSession, out_dir: str) -> dict[str, str]:
+    """Paths of the tables of the board published last below ``out_dir``."""
+    edition = current_edition(spark, out_dir)
+    return {name: f"{edition}/{name}" for name in BOARD_TABLES}
+
+
+def run_segment_scenario_bands(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+    """Publish one wide table per scenario, partitioned by segment, and return its path."""
     kpis = materialize(kpi_reports.segment_monthly_kpis(spark, data_dir))
     wide = wide_scenario_table(kpis, board_bands(kpis, ("segment",)), ("segment",))
-    wide.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("scenario_id", "segment").parquet(out_dir)
+    return publish(spark, out_dir, lambda edition: wide.write.partitionBy("scenario_id", "segment").parquet(edition))
 
 
 def _catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,14 +211,58 @@ def user_scenarios(spark: SparkSession, data_dir: str) -> list[dict]:
     return [row.asDict() for row in rows]
 
 
-def run_user_scenario_board(spark: SparkSession, data_dir: str, out_dir: str) -> None:
-    """Write one wide table per user scenario: KPI columns plus centre, upper, lower and signal of each metric."""
+def run_user_scenario_board(spark: SparkSession, data_dir: str, out_dir: str) -> str:
+    """Publish one wide table per user scenario (KPI columns, then centre, upper, lower and signal of each metric); its path."""
     kpis = materialize(kpi_reports.monthly_kpis(spark, data_dir))
     scenarios = [(s["scenario_id"], s["k"]) for s in user_scenarios(spark, data_dir)]
     if not scenarios:
         raise ValueError(f"band_scenarios in {data_dir} has no scenario")
     wide = wide_scenario_table(kpis, board_bands(kpis, scenarios=scenarios))
-    wide.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("scenario_id").parquet(out_dir)
+    return publish(spark, out_dir, lambda edition: wide.write.partitionBy("scenario_id").parquet(edition))
+
+
+def review_frame(spark: SparkSession, data_dir: str, gross_margin: float = 0.70, frequency: str = "quarterly") -> tuple[DataFrame, DataFrame]:
+    """The KPI table, and every signal of the KPI metrics and lifetime value, under the user's own settings.
+
+    ``frequency`` is ``monthly`` or ``quarterly``; it sets the grain of the
+    table, the band window and the distance to the same period a year earlier.
+    """
+    if frequency not in REVIEW_GRAINS:
+        raise ValueError(f"unknown frequency {frequency!r}; choose one of {sorted(REVIEW_GRAINS)}")
+    grain, rows = REVIEW_GRAINS[frequency], FREQUENCY_WINDOWS[frequency]
+    kpis = materialize(kpi_table(kpi_reports.account_churn_facts(spark, data_dir, grain), grain=grain, gross_margin=gross_margin))
+    value = kpis.select("month", F.lit("ltv").alias("metric"), F.col("ltv").alias("value"), F.col("ltv_caution").alias("caution"))
+    series = kpi_signal_long(kpis).unionByName(value).join(_catalog(spark, data_dir), "metric", "left")
+    series = series.withColumn("direction", F.when(F.col("metric") == "ltv", "higher").otherwise(F.col("direction")))
+    series = series.withColumn("value_format", F.when(F.col("metric") == "ltv", "currency").otherwise(F.col("value_format")))
+    return kpis, signal_frame(series, ["metric"], "month", window=rows, multiplier=BOARD_MULTIPLIER, seasonal_lag=rows)
+
+
+REVIEW_GRAINS = {"monthly": "month", "quarterly": "quarter"}
+
+
+def quarterly_review(spark: SparkSession, data_dir: str, gross_margin: float = 0.70, periods=8) -> DataFrame:
+    """The business review: value, band, momentum and baseline of each KPI and lifetime value for the last quarters.
+
+    Everything is computed on the full history; ``periods`` only cuts the view.
+    """
+    _, frame = review_frame(spark, data_dir, gross_margin)
+    return last_n(frame, ["metric"], "month", periods).select(
+        "metric", F.col("month").alias("quarter"), "value", *BAND_COLUMNS, "previous_change", "seasonal_change", "baseline_status")
+
+
+def run_review(spark: SparkSession, data_dir: str, out_dir: str, gross_margin: float = 0.70, frequency: str = "quarterly",
+               periods=8) -> str:
+    """Publish a review under the user's settings: ``kpis``, the ``timeline`` on view and a summary ``cards`` table."""
+    kpis, frame = review_frame(spark, data_dir, gross_margin, frequency)
+    frame = materialize(frame)
+
+    def write(edition: str) -> None:
+        kpis.write.parquet(f"{edition}/kpis")
+        last_n(frame, ["metric"], "month", periods).write.parquet(f"{edition}/timeline")
+        summarize(frame, ["metric"], "month", view=periods, caution_flag="caution").select(*SUMMARY_COLUMNS).write.parquet(f"{edition}/cards")
+
+    return publish(spark, out_dir, write)
 
 
 def segment_signal_summary(spark: SparkSession, data_dir: str, view=None) -> DataFrame:

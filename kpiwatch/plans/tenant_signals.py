@@ -19,8 +19,9 @@ from kpiwatch.operators.bands import (
     BOARD_MULTIPLIER, DEFAULT_MULTIPLIER, DEFAULT_WINDOW, PRESET_SCENARIOS, add_signal_bands, band_stats,
     signal_counts, sweep_scenarios,
 )
+from kpiwatch.operators.levels import level_shifts as find_level_shifts
 from kpiwatch.operators.readings import current_readings, merge_reading_state, with_catalog
-from kpiwatch.operators.signals import RECENT_ROWS, add_baseline, add_momentum, add_streak, baseline_segments
+from kpiwatch.operators.signals import RECENT_ROWS, add_baseline, add_momentum, add_streak, baseline_segments, direction_sign
 from kpiwatch.operators.summary import signal_frame, summarize
 from kpiwatch.operators.views import DEFAULT_VIEW, last_n, latest_observation as latest_obs
 from kpiwatch.sources.tables import read_table
@@ -182,6 +183,15 @@ def baseline_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
                     F.col("baseline_tone").alias("tone"), "first_ready_period"))
 
 
+def level_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each tenant metric moved to a new normal level, by how much, and whether that is good for the business."""
+    catalog = read_table(spark, data_dir, "metric_catalog").select("metric", "direction")
+    found = find_level_shifts(tenant_series(spark, data_dir), SERIES).join(catalog, "metric", "left")
+    tone = F.when(F.col("direction").isNotNull(),
+                  F.when(F.col("change") * direction_sign(F.col("direction")) > 0, "opportunity").otherwise("risk"))
+    return found.select(*SERIES, "month", "level_before", "level_after", "change", tone.alias("tone"))
+
+
 def scenario_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts of each preset scenario per metric, and how many onsets of a level shift they catch.
 
