@@ -29,24 +29,6 @@ def current_readings(readings: DataFrame) -> DataFrame:
                     (F.col("_n") - 1).cast("int").alias("restatements")))
 
 
-def merge_reading_state(readings: DataFrame, state: DataFrame | None = None) -> DataFrame:
-    """Current readings with the ids that made them, so that later feeds can be merged in.
-
-    ``state`` is an earlier result; its columns are those of
-    ``current_readings`` and ``reading_ids``.  Ids that come again count once.
-    """
-    rows = readings.select(*READING_KEY, "segment", finite(F.col("value")).alias("value"), "recorded_at", "reading_id",
-                           F.array("reading_id").alias("reading_ids"))
-    if state is not None:
-        rows = rows.unionByName(state.select(rows.columns))
-    kept = ["segment", "value", "recorded_at", "reading_id"]
-    return (rows.groupBy(*READING_KEY)
-            .agg(F.max_by(F.struct(*kept), F.struct("recorded_at", "reading_id")).alias("_r"),
-                 F.array_sort(F.array_distinct(F.flatten(F.collect_set("reading_ids")))).alias("reading_ids"))
-            .select(*READING_KEY, *[F.col(f"_r.{c}").alias(c) for c in kept],
-                    (F.size("reading_ids") - 1).alias("restatements"), "reading_ids"))
-
-
 def with_catalog(series: DataFrame, catalog: DataFrame) -> DataFrame:
     """Attach ``label, value_format, direction`` of each metric.
 

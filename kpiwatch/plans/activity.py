@@ -14,6 +14,7 @@ from kpiwatch.operators.signals import add_momentum
 from kpiwatch.plans import kpi_reports, kpi_signals
 from kpiwatch.sources.headers import SUBSCRIPTION_ROLES, bind_roles, normalize_headers
 from kpiwatch.session import materialize
+from kpiwatch.sources.editions import merge_edition
 from kpiwatch.sources.tables import read_table
 
 USAGE_MULTIPLIER = 1.25
@@ -30,10 +31,8 @@ def subscriptions_current(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_subscriptions_current(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
-    """Upsert the export into the current-state table at ``target`` (rerun-safe)."""
-    from kpiwatch.streaming.tables import upsert_latest
-    return upsert_latest(spark, read_table(spark, data_dir, "subscriptions"), target,
-                         ["subscription_id"], ["updated_at"])
+    """Merge the export into the current-state table published at ``target``; an export that comes again changes nothing."""
+    return merge_edition(spark, target, read_table(spark, data_dir, "subscriptions"), latest_versions)
 
 
 def subscriptions_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,10 +20,11 @@ from kpiwatch.operators.bands import (
     signal_counts, sweep_scenarios,
 )
 from kpiwatch.operators.levels import level_shifts as find_level_shifts
-from kpiwatch.operators.readings import current_readings, merge_reading_state, with_catalog
+from kpiwatch.operators.readings import current_readings, with_catalog
 from kpiwatch.operators.signals import RECENT_ROWS, add_baseline, add_momentum, add_streak, baseline_segments, direction_sign
 from kpiwatch.operators.summary import signal_frame, summarize
 from kpiwatch.operators.views import DEFAULT_VIEW, last_n, latest_observation as latest_obs
+from kpiwatch.sources.editions import merge_edition
 from kpiwatch.sources.tables import read_table
 
 SERIES = ["tenant_id", "metric"]
@@ -38,15 +39,13 @@ def readings_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_readings_upsert(spark: SparkSession, data_dir: str, target: str) -> DataFrame:
-    """Merge the feed into the current readings table at ``target`` (Parquet) and return the new table.
+    """Merge the feed into the readings published at ``target`` and return the current ones.
 
-    The table keeps the ids of all readings it has seen, so restatements are
-    counted across feeds and a feed that comes again changes nothing.
+    The table keeps one row for each reading, so restatements are counted
+    across feeds and a feed that comes again changes nothing.
     """
-    from kpiwatch.streaming.tables import latest_version, read_current, write_version
-    state = merge_reading_state(read_table(spark, data_dir, "metric_readings"), read_current(spark, target))
-    last = latest_version(spark, target)
-    return spark.read.parquet(write_version(state, target, 0 if last is None else last + 1))
+    feed = read_table(spark, data_dir, "metric_readings")
+    return current_readings(merge_edition(spark, target, feed, lambda rows: rows.dropDuplicates(["reading_id"])))
 
 
 def tenant_series(spark: SparkSession, data_dir: str, with_meta: bool = False) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def _path(spark: SparkSession, *parts: str):
@@ -36,11 +36,22 @@ def publish(spark: SparkSession, out_dir: str, write: Callable[[str], None]) ->
     return edition
 
 
+def is_published(spark: SparkSession, out_dir: str) -> bool:
+    path = _path(spark, out_dir, "current")
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def current_edition(spark: SparkSession, out_dir: str) -> str:
     """Folder of the edition that was published last."""
     path = _path(spark, out_dir, "current")
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
+    if not is_published(spark, out_dir):
         raise FileNotFoundError(f"nothing has been published in {out_dir}")
     name = spark.read.text(path.toString()).first().value
     return f"{out_dir.rstrip('/')}/{name}"
+
+
+def merge_edition(spark: SparkSession, out_dir: str, rows: DataFrame, merge: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Publish ``merge`` of new rows and the Parquet table published before, and return the new table."""
+    if is_published(spark, out_dir):
+        rows = spark.read.parquet(current_edition(spark, out_dir)).unionByName(rows)
+    return spark.read.parquet(publish(spark, out_dir, lambda edition: merge(rows).write.parquet(edition)))

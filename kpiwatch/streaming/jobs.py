@@ -1,270 +1,85 @@
-"""Structured Streaming jobs: current-state upserts, streaming KPIs and usage totals.
+"""Current subscriptions, readings, KPIs and usage totals that follow their feeds.
 
-Every job reads its source folder as a file stream, keeps its progress in a
-checkpoint folder and writes through ``foreachBatch`` into versioned targets
-(``<target>/v=<batch id>``, see ``kpiwatch.streaming.tables``).  A batch
-replayed after a failure rebuilds exactly the version it wrote before, and
-de-duplication state lives in the checkpointed state store, so a stop and
-restart at any point gives the same final table.
+Each feed is appended to a log once, whatever happens to the job on the way,
+and the current table is read from its log: the newest version or reading of
+each key counts, however late another one arrives, and copies change nothing.
+Neither a batch nor a restart rewrites what earlier ones have logged.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiwatch.operators.kpis import kpi_from_deltas, period_deltas
-from kpiwatch.operators.common import finite
+from kpiwatch.operators.lifecycle import latest_versions
+from kpiwatch.operators.readings import current_readings
+from kpiwatch.plans.inputs import subscription_terms_of
 from kpiwatch.sources.schemas import SCHEMAS
-from kpiwatch.sources.tables import table_path
-from kpiwatch.streaming.tables import latest_version, merge_latest, read_current, write_version
-
-READING_KEY = ["tenant_id", "metric", "period"]
-
-
-def _stream(spark: SparkSession, source: str, table: str, max_files: int | None = None,
-            file_glob: str | None = None) -> DataFrame:
-    """File stream over the Parquet files of folder ``source`` (optionally only names matching ``file_glob``)."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
-    return reader.parquet(source)
-
-
-def _table_files(spark: SparkSession, data_dir: str, table: str) -> tuple[str, str | None]:
-    """Folder to stream ``<table>.parquet`` from, and the file name to pick in it if the table is a single file."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, table))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return (str(path), None) if fs.getFileStatus(path).isDirectory() else (data_dir, path.getName())
-
-
-def _run(query_df: DataFrame, checkpoint: str, fn):
-    """Run ``fn(batch_df, batch_id)`` over the stream until the available input is consumed.
-
-    ``availableNow`` processes what the source holds (in several batches when
-    ``maxFilesPerTrigger`` is set) and stops; a later run with the same
-    checkpoint continues with the files that arrived since.
-    """
-    q = (query_df.writeStream.option("checkpointLocation", checkpoint).foreachBatch(fn)
-         .trigger(availableNow=True).start())
-    q.awaitTermination()
-    if q.exception() is not None:
-        raise q.exception()
-    return q
+from kpiwatch.streaming.feeds import append_to_log, file_stream, table_files, work_folder
+from kpiwatch.streaming.live_board import current_kpis, stream_churn, stream_figures, write_terms
 
 
-def work_folder(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one run's target and checkpoint, under ``spark.checkpoint.dir``."""
-    from kpiwatch.session import checkpoint_dir
-    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+def stream_feed(spark: SparkSession, source: str, table: str, log: str, checkpoint: str, max_files: int | None = None,
+                file_glob: str | None = None) -> None:
+    """Append the rows of ``table`` that are new in ``source`` to its log."""
+    append_to_log(file_stream(spark, source, table, max_files, file_glob), log, checkpoint)
 
 
-# --------------------------------------------------------------------------- subscriptions
-
-def stream_subscriptions_current(spark: SparkSession, source: str, target: str, checkpoint: str,
-                                 max_files: int | None = None, file_glob: str | None = None) -> None:
-    """Upsert each micro-batch of the subscription export into the current-state table.
-
-    Latest ``updated_at`` wins per subscription, so late older versions and
-    re-sent copies change nothing.
-    """
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        current = read_current(spark, target, batch.schema, below=batch_id)
-        write_version(merge_latest(current, batch, ["subscription_id"], ["updated_at"]), target, batch_id)
-
-    _run(_stream(spark, source, "subscriptions", max_files, file_glob), checkpoint, upsert)
+def _streamed(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    work = work_folder(spark, table)
+    source, file_name = table_files(spark, data_dir, table)
+    stream_feed(spark, source, table, f"{work}/log", f"{work}/checkpoint", file_glob=file_name)
+    return spark.read.schema(SCHEMAS[table]).parquet(f"{work}/log")
 
 
 def subscriptions_stream_current(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the subscription export of ``data_dir`` into a current-state table and return it."""
-    work = work_folder(spark, "subscriptions_current")
-    source, file_name = _table_files(spark, data_dir, "subscriptions")
-    stream_subscriptions_current(spark, source, f"{work}/table", f"{work}/checkpoint",
-                                 file_glob=file_name)
-    return read_current(spark, f"{work}/table")
-
-
-# --------------------------------------------------------------------------- readings
-
-def stream_readings_upsert(spark: SparkSession, source: str, target: str, checkpoint: str,
-                           max_files: int | None = None, file_glob: str | None = None) -> None:
-    """Keep the current readings table up to date while the feed arrives.
-
-    Re-sent copies are dropped by a checkpointed ``dropDuplicates`` on
-    ``reading_id`` (no watermark: a restatement may come months later), so
-    each batch only carries new readings; their count per key is added to the
-    stored count and the latest reading per key wins.
-    """
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        agg = (batch.groupBy(*READING_KEY)
-               .agg(F.max_by(F.struct("recorded_at", "reading_id", "segment", "value"),
-                             F.struct("recorded_at", "reading_id")).alias("_r"),
-                    F.count(F.lit(1)).alias("readings"))
-               .select(*READING_KEY, "_r.segment", "_r.value", "_r.recorded_at", "_r.reading_id", "readings"))
-        current = read_current(spark, target, agg.schema, below=batch_id)
-        rows = agg if current is None else current.unionByName(agg)
-        merged = (rows.groupBy(*READING_KEY)
-                  .agg(F.max_by(F.struct("segment", "value", "recorded_at", "reading_id"),
-                                F.struct("recorded_at", "reading_id")).alias("_r"),
-                       F.sum("readings").alias("readings"))
-                  .select(*READING_KEY, "_r.segment", "_r.value", "_r.recorded_at", "_r.reading_id",
-                          F.col("readings").cast("long").alias("readings")))
-        write_version(merged, target, batch_id)
-
-    stream = _stream(spark, source, "metric_readings", max_files, file_glob).dropDuplicates(["reading_id"])
-    _run(stream, checkpoint, upsert)
-
-
-def current_readings_view(table: DataFrame) -> DataFrame:
-    return table.select(*READING_KEY, "segment", finite(F.col("value")).alias("value"), "recorded_at",
-                        "reading_id", (F.col("readings") - 1).cast("int").alias("restatements"))
+    """Stream the subscription export of ``data_dir`` and return the current state of every subscription."""
+    return latest_versions(_streamed(spark, data_dir, "subscriptions"))
 
 
 def readings_stream_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the readings feed of ``data_dir`` into the current readings table and return it."""
-    work = work_folder(spark, "readings_current")
-    source, file_name = _table_files(spark, data_dir, "metric_readings")
-    stream_readings_upsert(spark, source, f"{work}/table", f"{work}/checkpoint",
-                           file_glob=file_name)
-    return current_readings_view(read_current(spark, f"{work}/table"))
-
-
-# --------------------------------------------------------------------------- churn KPIs
-
-def stream_churn_kpis(spark: SparkSession, subscriptions_terms: DataFrame, source: str, target: str,
-                      checkpoint: str, max_files: int | None = None, file_glob: str | None = None) -> None:
-    """Keep the monthly KPI table current while churn events stream in.
-
-    Every monthly figure is a sum of per-account contributions (a distinct
-    count is a sum of per-account indicators), so a batch only touches the
-    accounts it names: their contributions under the previous churn counts
-    are subtracted from the stored per-month deltas and their contributions
-    under the new counts added.  Late events therefore rewrite exactly the
-    months they affect, and the work per batch grows with the touched
-    accounts, not with the book.  New events are de-duplicated by a
-    checkpointed ``dropDuplicates`` on ``churn_event_id``.
-
-    Stored next to the KPI versions (``<target>/kpis``): the static
-    subscription terms per ``(account, s, end)``, churn counts per
-    ``(account, month)`` and the per-month deltas, each versioned by batch.
-    """
-    base = target.rstrip("/")
-    subs_path = f"{base}/_subscription_terms"
-    counts_path = f"{base}/_churn_counts"
-    deltas_path = f"{base}/_deltas"
-    kpi_path = f"{base}/kpis"
-    if latest_version(spark, subs_path) is None:
-        write_version(subscriptions_terms.groupBy("account_id", "s", "end_p")
-                      .agg(F.sum("amount").alias("amount")), subs_path, 0)
-    subs = read_current(spark, subs_path)
-    if latest_version(spark, deltas_path) is None:
-        no_churn = subs.withColumn("churn_key", F.lit(None).cast("string")).limit(0).select(
-            "churn_key", F.lit(None).cast("date").alias("churn_date"), F.lit(None).cast("long").alias("n"))
-        write_version(period_deltas(_facts_from_counts(subs, no_churn)), deltas_path, 0)
-
-    def update(batch: DataFrame, batch_id: int) -> None:
-        version = batch_id + 1
-        new = (batch.filter(F.col("account_id").isNotNull())
-               .groupBy("account_id", F.trunc("churn_date", "month").alias("c"))
-               .agg(F.count(F.lit(1)).alias("n")))
-        old_counts = read_current(spark, counts_path, new.schema, below=version)
-        rows = new if old_counts is None else old_counts.unionByName(new)
-        write_version(rows.groupBy("account_id", "c").agg(F.sum("n").alias("n")), counts_path, version)
-        new_counts = read_current(spark, counts_path)
-        touched = new.select("account_id").distinct()
-
-        def contributions(counts):
-            if counts is None:
-                counts = new.limit(0)
-            churn = counts.join(touched, "account_id", "left_semi").select(
-                F.col("account_id").alias("churn_key"), F.col("c").alias("churn_date"), "n")
-            return period_deltas(_facts_from_counts(subs.join(touched, "account_id", "left_semi"), churn))
-
-        measures = ["d_mrr", "d_active", "churned_mrr", "churned_customers", "new_customers", "n_points"]
-        removed = contributions(old_counts).select(
-            "month", *[(-F.col(m)).alias(m) for m in measures], "has_start")
-        previous = read_current(spark, deltas_path, below=version)
-        merged = (previous.unionByName(contributions(new_counts)).unionByName(removed)
-                  .groupBy("month").agg(*[F.sum(m).alias(m) for m in measures],
-                                        F.max("has_start").alias("has_start")))
-        write_version(merged, deltas_path, version)
-        write_version(kpi_from_deltas(read_current(spark, deltas_path)), kpi_path, batch_id)
-
-    stream = _stream(spark, source, "churn_events", max_files, file_glob).dropDuplicates(["churn_event_id"])
-    _run(stream, checkpoint, update)
-
-
-def _facts_from_counts(subs: DataFrame, churn: DataFrame) -> DataFrame:
-    """Lifecycle facts from per-(account, s, end) amounts and per-(account, month) event counts."""
-    joined = subs.join(churn, subs["account_id"] == churn["churn_key"], "left")
-    e = F.coalesce(F.col("churn_date"), F.col("end_p"))
-    w = F.coalesce(F.col("n"), F.lit(1)).cast("decimal(20,0)")
-    return (joined.groupBy("account_id", "s", e.alias("e"))
-            .agg(F.sum(F.col("amount") * w).cast("decimal(38,2)").alias("amount")))
+    """Stream the readings feed of ``data_dir`` and return the current readings, restatements applied and counted."""
+    return current_readings(_streamed(spark, data_dir, "metric_readings"))
 
 
 def churn_stream_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the churn feed of ``data_dir`` against its subscriptions; return the final KPI table."""
-    from kpiwatch.plans.inputs import subscription_terms_of
+    """Stream the churn feed of ``data_dir`` against its subscriptions and return the monthly KPI table."""
     work = work_folder(spark, "churn_kpis")
-    source, file_name = _table_files(spark, data_dir, "churn_events")
-    stream_churn_kpis(spark, subscription_terms_of(spark, data_dir),
-                      source, f"{work}/table", f"{work}/checkpoint", file_glob=file_name)
-    return read_current(spark, f"{work}/table/kpis")
+    source, file_name = table_files(spark, data_dir, "churn_events")
+    write_terms(subscription_terms_of(spark, data_dir), work)
+    stream_churn(spark, source, work, file_glob=file_name)
+    stream_figures(spark, work)
+    return current_kpis(spark, work)
 
 
-# --------------------------------------------------------------------------- usage totals
+def stream_usage(spark: SparkSession, source: str, target: str, checkpoint: str, max_files: int | None = None,
+                 file_glob: str | None = None) -> None:
+    """Reduce new product usage to sums per day, feature and subscription, in a partition for each batch.
 
-USAGE_KEY = ["usage_date", "feature"]
-
-
-def stream_usage_daily_totals(spark: SparkSession, source: str, target: str, checkpoint: str,
-                              max_files: int | None = None, file_glob: str | None = None) -> None:
-    """Daily usage totals per feature, counting rows logged days after their usage date.
-
-    Copies are dropped by a checkpointed ``dropDuplicates`` on ``usage_id``.
-    Each batch is reduced to per-(day, feature, subscription) partial sums,
-    stored under its batch id; the totals of the days a batch touched are
-    recomputed from those partials (distinct subscriptions stay exact) and
-    replace the previous totals of those days.
+    Copies are dropped by the id of the usage row, which the stream remembers.
+    A repeated batch replaces its own partition only.
     """
-    base = target.rstrip("/")
-    partials = f"{base}/_partials"
-    totals = f"{base}/totals"
+    def reduce(batch: DataFrame, batch_id: int) -> None:
+        feature = F.regexp_replace(F.lower(F.trim("feature_name")), " ", "_").alias("feature")
+        sums = [F.sum(c).cast("long").alias(name) for c, name in (
+            ("usage_count", "usage_count"), ("usage_duration_secs", "duration_secs"), ("error_count", "errors"))]
+        (batch.groupBy("usage_date", feature, "subscription_id").agg(F.count("*").alias("events"), *sums)
+         .write.mode("overwrite").parquet(f"{target}/batch={batch_id}"))
+
+    once = file_stream(spark, source, "feature_usage", max_files, file_glob).dropDuplicates(["usage_id"])
+    query = once.writeStream.option("checkpointLocation", checkpoint).foreachBatch(reduce).trigger(availableNow=True).start()
+    query.awaitTermination()
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        feature = F.regexp_replace(F.lower(F.trim(F.col("feature_name"))), " ", "_")
-        part = (batch.groupBy("usage_date", feature.alias("feature"), "subscription_id")
-                .agg(F.count(F.lit(1)).alias("events"),
-                     F.sum("usage_count").cast("long").alias("usage_count"),
-                     F.sum("usage_duration_secs").cast("long").alias("duration_secs"),
-                     F.sum("error_count").cast("long").alias("errors")))
-        part.write.mode("overwrite").parquet(f"{partials}/batch={batch_id}")
-        all_parts = spark.read.parquet(partials).filter(F.col("batch") <= batch_id)
-        touched = spark.read.parquet(f"{partials}/batch={batch_id}").select("usage_date").distinct()
-        fresh = (all_parts.join(touched, "usage_date", "left_semi")
-                 .groupBy(*USAGE_KEY)
-                 .agg(F.sum("events").cast("long").alias("events"),
-                      F.coalesce(F.sum("usage_count"), F.lit(0)).cast("long").alias("usage_count"),
-                      F.coalesce(F.sum("duration_secs"), F.lit(0)).cast("long").alias("duration_secs"),
-                      F.coalesce(F.sum("errors"), F.lit(0)).cast("long").alias("errors"),
-                      F.count_distinct("subscription_id").alias("subscriptions")))
-        current = read_current(spark, totals, fresh.schema, below=batch_id)
-        kept = None if current is None else current.join(touched, "usage_date", "left_anti")
-        write_version(fresh if kept is None else kept.unionByName(fresh), totals, batch_id)
 
-    stream = _stream(spark, source, "feature_usage", max_files, file_glob).dropDuplicates(["usage_id"])
-    _run(stream, checkpoint, update)
+def usage_totals(partial: DataFrame) -> DataFrame:
+    """Daily totals per feature from the sums of all batches."""
+    sums = [F.coalesce(F.sum(c), F.lit(0)).cast("long").alias(c) for c in ("events", "usage_count", "duration_secs", "errors")]
+    return partial.groupBy("usage_date", "feature").agg(*sums, F.count_distinct("subscription_id").alias("subscriptions"))
 
 
 def usage_stream_daily_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the usage feed of ``data_dir`` and return the final daily totals."""
+    """Stream the usage feed of ``data_dir`` and return the daily totals, rows logged days late included."""
     work = work_folder(spark, "usage_totals")
-    source, file_name = _table_files(spark, data_dir, "feature_usage")
-    stream_usage_daily_totals(spark, source, f"{work}/table", f"{work}/checkpoint",
-                              file_glob=file_name)
-    return read_current(spark, f"{work}/table/totals")
+    source, file_name = table_files(spark, data_dir, "feature_usage")
+    stream_usage(spark, source, f"{work}/sums", f"{work}/checkpoint", file_glob=file_name)
+    return usage_totals(spark.read.parquet(f"{work}/sums"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from kpiwatch.plans import activity, kpi_reports, kpi_signals, tenant_signals
 from kpiwatch.sources.files import find_exports, load_dataset
-from kpiwatch.streaming.tables import read_current
+from kpiwatch.sources.editions import current_edition
 
 from tests.helpers import rows_of_spark
 
@@ -108,7 +108,7 @@ def test_current_state_upsert_is_rerun_safe(spark, small_dir, tmp_path):
     again = activity.run_subscriptions_current(spark, small_dir, target)
     cols = first.columns
     assert rows_of_spark(first, cols) == rows_of_spark(again, cols)
-    assert rows_of_spark(read_current(spark, target), cols) == rows_of_spark(
+    assert rows_of_spark(spark.read.parquet(current_edition(spark, target)), cols) == rows_of_spark(
         activity.subscriptions_current(spark, small_dir), cols)
 
 

@@ -2,13 +2,14 @@
 
 from datetime import date, datetime
 
+import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from kpiwatch.operators.lifecycle import latest_versions
 from kpiwatch.operators.readings import current_readings
 from kpiwatch.sources.schemas import SCHEMAS
-from kpiwatch.streaming import jobs
-from kpiwatch.streaming.tables import read_current
+from kpiwatch.streaming import jobs, live_board, live_signals
 
 from tests.helpers import rows_of_spark
 
@@ -39,10 +40,10 @@ def test_subscription_stream_survives_restart_and_late_versions(spark, tmp_path)
     source, target, ckpt = str(tmp_path / "src"), str(tmp_path / "table"), str(tmp_path / "ckpt")
     for i in range(2):
         _copy_in(spark, f"{staged}/part{i}", source, "subscriptions")
-    jobs.stream_subscriptions_current(spark, source, target, ckpt, max_files=1)
+    jobs.stream_feed(spark, source, "subscriptions", target, ckpt, max_files=1)
     _copy_in(spark, f"{staged}/part2", source, "subscriptions")
-    jobs.stream_subscriptions_current(spark, source, target, ckpt, max_files=1)
-    got = read_current(spark, target)
+    jobs.stream_feed(spark, source, "subscriptions", target, ckpt, max_files=1)
+    got = latest_versions(spark.read.parquet(target))
     everything = spark.read.schema(SCHEMAS["subscriptions"]).parquet(f"{staged}/part*")
     cols = SCHEMAS["subscriptions"].fieldNames()
     assert rows_of_spark(got, cols) == rows_of_spark(latest_versions(everything), cols)
@@ -62,11 +63,11 @@ def test_readings_stream_counts_restatements_once(spark, tmp_path):
     _write_parts(spark, staged, parts, "metric_readings")
     source, target, ckpt = str(tmp_path / "src"), str(tmp_path / "table"), str(tmp_path / "ckpt")
     _copy_in(spark, f"{staged}/part0", source, "metric_readings")
-    jobs.stream_readings_upsert(spark, source, target, ckpt, max_files=1)
+    jobs.stream_feed(spark, source, "metric_readings", target, ckpt, max_files=1)
     for i in (1, 2):
         _copy_in(spark, f"{staged}/part{i}", source, "metric_readings")
-    jobs.stream_readings_upsert(spark, source, target, ckpt, max_files=1)
-    got = jobs.current_readings_view(read_current(spark, target))
+    jobs.stream_feed(spark, source, "metric_readings", target, ckpt, max_files=1)
+    got = current_readings(spark.read.parquet(target))
     batch = current_readings(spark.read.schema(SCHEMAS["metric_readings"]).parquet(f"{staged}/part*"))
     cols = ["tenant_id", "metric", "period", "segment", "value", "reading_id", "restatements"]
     assert rows_of_spark(got, cols) == rows_of_spark(batch, cols)
@@ -87,9 +88,9 @@ def test_usage_stream_counts_late_rows(spark, tmp_path):
     source, target, ckpt = str(tmp_path / "src"), str(tmp_path / "table"), str(tmp_path / "ckpt")
     for i in range(3):
         _copy_in(spark, f"{staged}/part{i}", source, "feature_usage")
-        jobs.stream_usage_daily_totals(spark, source, target, ckpt, max_files=1)
+        jobs.stream_usage(spark, source, target, ckpt, max_files=1)
     got = {(r.usage_date.day, r.feature): (r.events, r.usage_count, r.errors, r.subscriptions)
-           for r in read_current(spark, f"{target}/totals").collect()}
+           for r in jobs.usage_totals(spark.read.parquet(target)).collect()}
     assert got == {(1, "smart_digest"): (3, 6, 3, 2), (2, None): (1, 5, 1, 1)}
 
 
@@ -101,20 +102,56 @@ def test_churn_stream_kpis_equal_batch(spark, small_dir):
     assert streamed.filter(F.col("mrr").isNull()).count() == 0
 
 
-def test_churn_stream_kpis_incremental_batches_equal_batch(spark, odd_dir, tmp_path):
-    from pyspark.sql import Window
+def feed_in_parts(spark, folder, data_dir, table, order, parts=3):
+    """The table's rows, dealt into folders in the given order: the oldest do not come first."""
+    rows = spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+    rows.withColumn("part", F.ntile(parts).over(Window.orderBy(F.expr(order)))).write.partitionBy("part").parquet(folder)
+    return [f"{folder}/part={i}" for i in range(1, parts + 1)]
 
+
+def test_live_board_follows_late_changes_of_both_feeds(spark, odd_dir, tmp_path):
     from kpiwatch.plans import kpi_reports
-    from kpiwatch.plans.inputs import subscription_terms_of
-    churn = spark.read.schema(SCHEMAS["churn_events"]).parquet(f"{odd_dir}/churn_events.parquet")
-    parts = churn.withColumn("part", F.ntile(3).over(Window.orderBy("reported_at", "churn_event_id")))
-    staged = str(tmp_path / "staged")
-    parts.write.partitionBy("part").parquet(staged)
-    source, target, ckpt = str(tmp_path / "src"), str(tmp_path / "table"), str(tmp_path / "ckpt")
-    terms = subscription_terms_of(spark, odd_dir)
-    for i in (1, 2, 3):
-        spark.read.schema(SCHEMAS["churn_events"]).parquet(f"{staged}/part={i}").write.mode("append").parquet(source)
-        jobs.stream_churn_kpis(spark, terms, source, target, ckpt)
-    got = read_current(spark, f"{target}/kpis")
-    want = kpi_reports.monthly_kpis(spark, odd_dir)
+    subscriptions = feed_in_parts(spark, str(tmp_path / "s"), odd_dir, "subscriptions", "-unix_micros(updated_at)")
+    churn = feed_in_parts(spark, str(tmp_path / "c"), odd_dir, "churn_events", "xxhash64(churn_event_id)")
+    sources, target = [str(tmp_path / "subscriptions"), str(tmp_path / "churn")], str(tmp_path / "board")
+    for i in range(3):  # each time a new run, which goes on from the checkpoints
+        _copy_in(spark, subscriptions[i], sources[0], "subscriptions")
+        if i != 1:
+            _copy_in(spark, churn[i], sources[1], "churn_events")
+        live_board.stream_board(spark, *sources, target)
+    _copy_in(spark, churn[1], sources[1], "churn_events")
+    _copy_in(spark, churn[0], sources[1], "churn_events")  # sent again
+    live_board.stream_board(spark, *sources, target)
+    got, want = live_board.current_kpis(spark, target), kpi_reports.monthly_kpis(spark, odd_dir)
+    assert rows_of_spark(got, want.columns) == rows_of_spark(want, want.columns)
+    board = live_board.current_board(spark, target)
+    assert board.count() == 3 * want.count() and len(board.columns) == 43
+
+
+def test_a_subscription_that_moves_leaves_nothing_behind(spark, tmp_path):
+    """The older version arrives first, then one with another account, dates and amount."""
+    source, churn, target = (str(tmp_path / n) for n in ("subscriptions", "churn", "board"))
+    old, new = _sub("s1", "A", datetime(2024, 1, 1), "5.00"), list(_sub("s1", "B", datetime(2024, 2, 1), "7.00"))
+    new[2] = date(2024, 3, 1)
+    spark.createDataFrame([], SCHEMAS["churn_events"]).write.parquet(churn)
+    for rows, month, mrr in (([old], date(2024, 1, 1), 5.0), ([tuple(new)], date(2024, 3, 1), 7.0)):
+        spark.createDataFrame(rows, SCHEMAS["subscriptions"]).write.mode("append").parquet(source)
+        live_board.stream_board(spark, source, churn, target)
+        assert [(r.month, r.mrr, r.active_customers) for r in live_board.current_kpis(spark, target).collect()] == [(month, mrr, 1)]
+
+
+@pytest.mark.parametrize("order", ["-unix_micros(recorded_at)", "xxhash64(reading_id)"], ids=["newest first", "mixed"])
+def test_live_signals_correct_later_months_and_log_changes_once(spark, odd_dir, tmp_path, order):
+    from kpiwatch.plans import tenant_signals
+    parts = feed_in_parts(spark, str(tmp_path / "parts"), odd_dir, "metric_readings", order)
+    source, log, checkpoint = (str(tmp_path / n) for n in ("source", "log", "checkpoint"))
+    for part in [*parts, parts[0]]:
+        _copy_in(spark, part, source, "metric_readings")
+        live_signals.stream_signals(spark, source, log, checkpoint)
+    logged = spark.read.parquet(log)
+    got, want = live_signals.current_signals(logged), tenant_signals.persistence_streaks(spark, odd_dir)
     assert rows_of_spark(got, want.columns) == rows_of_spark(want, want.columns)
+    # A signal is logged only when it differs from the one logged before, so the copies sent last added nothing.
+    before = F.lag(F.struct(*live_signals.SIGNAL)).over(Window.partitionBy("tenant_id", "metric", "period").orderBy("revision"))
+    assert logged.withColumn("before", before).where(F.struct(*live_signals.SIGNAL).eqNullSafe(F.col("before"))).isEmpty()
+    assert logged.count() > got.count()
