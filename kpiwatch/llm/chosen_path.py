@@ -4,8 +4,8 @@ Every set of five-word shingles is drawn as a row of minimum hashes, its
 tokens; two rows agree at a position as often as their sets are similar.  A
 run sends each set down a few paths: every step picks positions by a hash of
 the path so far and splits the sets by their tokens there.  Small buckets are
-compared by brute force; buckets that are still large after the last step are
-linked whole.  Runs repeat until a pair at the threshold is met with the
+compared by brute force; buckets that are still large after the last step, or
+that a step hardly divides, as it does with near-copies, are linked whole.  Runs repeat until a pair at the threshold is met with the
 target probability.  Inside the groups so linked, all pairs are then compared
 exactly, block by block, so nothing rests on the estimates but the groups.
 """
@@ -15,6 +15,7 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pandas as pd
@@ -27,6 +28,8 @@ from kpiwatch.llm.words import shingles, word_hashes
 
 WORDS, SIMILARITY = 5, 0.8
 TOKENS, BRANCHES, DEPTH, SMALL, BLOCK = 128, 2, 4, 1024, 256
+#: Share of a large bucket that must stay together in a step for the bucket to be linked whole.
+TOGETHER = 0.7
 
 _random = np.random.Generator(np.random.PCG64(29))
 _FACTOR = _random.integers(0, 2**31, TOKENS).astype(np.uint32) * np.uint32(2) + np.uint32(1)
@@ -112,25 +115,27 @@ def candidate_links(sets: DataFrame, recall: float) -> DataFrame:
     """Links (``a``, ``b``) that join sets which may be similar; ``sets`` has ``node`` and ``tokens``."""
     runs = runs_needed(recall)
     token = lambda at: F.substring("tokens", (4 * at + 1).cast("int"), F.lit(4))
-    found = []
-    # A path is a hash of the positions and tokens it went through.
-    paths = sets.select("node", "tokens", F.explode(F.sequence(F.lit(1).cast("long"), F.lit(runs).cast("long"))).alias("path"))
+    found, settled = [], []
+    # A path is a hash of the positions and tokens it went through; ``before`` is the size of the bucket that is split.
+    paths = sets.select("node", "tokens", F.lit(0).cast("long").alias("before"),
+                        F.explode(F.sequence(F.lit(1).cast("long"), F.lit(runs).cast("long"))).alias("path"))
     for depth in range(1, DEPTH + 1):
         branch = F.explode(F.sequence(F.lit(0), F.lit(BRANCHES - 1))).alias("branch")
         position = F.pmod(F.xxhash64("path", "branch"), F.lit(TOKENS))
-        split = (paths.select("node", "tokens", "path", branch)
-                 .select("node", F.xxhash64("path", "branch", token(position)).alias("path")))
+        split = (paths.select("node", "tokens", "before", "path", branch)
+                 .select("node", "before", F.xxhash64("path", "branch", token(position)).alias("path")))
         split = saved(split, "paths")
         sizes = split.groupBy("path").agg(F.count("*").alias("size"), F.min("node").alias("first")).where("size > 1")
         split = saved(split.join(sizes, "path"), "buckets")
         found.append(split.where(F.col("size") <= SMALL).select("path", "node"))
-        paths = split.where(F.col("size") > SMALL)
-        if depth == DEPTH:
-            whole = paths.where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b"))
-        elif paths.isEmpty():
-            whole = paths.select(F.col("node").alias("a"), F.col("first").alias("b"))
+        large = split.where(F.col("size") > SMALL)
+        together = F.lit(depth == DEPTH) | (F.col("before") > 0) & (F.col("size") >= TOGETHER * F.col("before"))
+        settled.append(large.where(together & (F.col("node") != F.col("first"))).select(F.col("node").alias("a"), F.col("first").alias("b")))
+        paths = large.where(~together)
+        if depth < DEPTH and paths.isEmpty():
             break
-        paths = paths.select("node", "path").join(sets, "node")
+        paths = paths.select("node", F.col("size").alias("before"), "path").join(sets, "node")
+    whole = reduce(DataFrame.union, settled)
     buckets = found[0]
     for more in found[1:]:
         buckets = buckets.union(more)
