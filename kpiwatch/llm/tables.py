@@ -3,28 +3,17 @@
 from __future__ import annotations
 
 import json
-import os
 import uuid
 from collections.abc import Iterator
-from pathlib import Path
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-import kpiwatch
-from kpiwatch.session import checkpoint_dir
+from kpiwatch.session import checkpoint_dir, find_package
 from kpiwatch.sources import tables
 
 
-def find_package(spark: SparkSession) -> None:
-    """Let Python workers import this package from the driver's path, where it is not installed."""
-    root, environment = str(Path(kpiwatch.__file__).parents[1]), spark.sparkContext.environment
-    paths = environment.get("PYTHONPATH", "").split(os.pathsep)
-    if root not in paths:
-        environment["PYTHONPATH"] = os.pathsep.join(filter(None, [root, *paths]))
-
-
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of ``data_dir``, for operators whose Python code runs in Spark's workers."""
     find_package(spark)

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kpiwatch.llm.components import connected_components
-from kpiwatch.llm.tables import read_table
+from kpiwatch.llm.tables import read_table, saved
 
 
 @dataclass(frozen=True)
@@ -87,6 +87,7 @@ def page_links(pages: DataFrame) -> DataFrame:
     base = attribute(F.regexp_extract(html, r"(?is)(<base\b[^>]*>)", 1), r"(?i)\bhref")
     found = (pages.select(F.col("url").alias("from_url"), base.alias("base"), F.explode(F.array(
         attribute(canonical, r"(?i)\bhref"), refresh)).alias("link")).where("link != ''"))
+    found = saved(found, "page-links")  # few pages have links; whatever is asked of these must not search the markup again
     start = F.when(F.col("base") == "", F.col("from_url")).otherwise(absolute_url(F.col("base"), F.col("from_url")))
     return found.select("from_url", absolute_url(F.col("link"), start).alias("to_url"))
 
