@@ -75,7 +75,7 @@ class LanguageModel:
         if not self.languages:
             return [(UNKNOWN, 0.0)] * len(texts)
         if self.encoder is None:  # kept with the model, so that a worker's next task knows the words already
-            self.encoder = PieceEncoder(words_of, self.likelihoods)
+            self.encoder = PieceEncoder(words_of, self.likelihoods, 150_000)
         found = []
         for row in self.encoder(texts):
             likelihoods = np.frombuffer(row, "<f4").reshape(-1, len(self.languages))

@@ -125,7 +125,7 @@ class ToxicModel:
                 if fixed != THREAT and word[:n] in self.stems:
                     found = (INSULT, self.stems[word[:n]])
                     break
-            if len(self.known) > 500_000:
+            if len(self.known) > 100_000:
                 self.known.clear()
             self.known[word] = found
         return found
