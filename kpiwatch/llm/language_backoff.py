@@ -137,7 +137,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
     @F.pandas_udf("lang_pred string, score double")
     def identify(texts: pd.Series) -> pd.DataFrame:
         model, texts = shared.value, texts.tolist()
-        found = [x for part in text_slices(texts, 4_000_000) for x in model.predict(texts[part])]
+        found = [x for part in text_slices(texts, 1_000_000) for x in model.predict(texts[part])]
         return pd.DataFrame(found, columns=["lang_pred", "score"])
 
     found = documents.drop("lang_pred", "score").withColumn("__found", identify(F.coalesce(text, F.lit(""))))
