@@ -154,7 +154,8 @@ def least_belief(model: LanguageModel, unseen: DataFrame, most_documents: int =
     """
     usable = unseen.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
     found = identify_languages(labelled_sample(usable, "lang", "doc_id", most_documents).select("lang", "text"), model)
-    usual = found.where("lang = lang_pred").agg(F.percentile_approx("score", 0.5)).first()[0]
+    right = F.when(F.col("lang") == F.col("lang_pred"), F.col("score"))  # a filter would have each text scored twice
+    usual = found.agg(F.percentile_approx(right, 0.5)).first()[0]
     chance = 1 / max(1, len(model.languages))
     return float(np.sqrt(chance * (usual or chance)))
 
