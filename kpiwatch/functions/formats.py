@@ -4,7 +4,8 @@ Rounding is half away from zero at the last shown digit, applied to the
 value's shortest decimal spelling (so 0.0425 as a percent is 4.3%, even
 though its binary double sits a hair below).  The value is first turned into
 a decimal, rounded there, and only then printed, so ``format_number``'s own
-half-even rounding never comes into play.
+half-even rounding never comes into play.  From 1e26 on, where that decimal
+has no room, the double itself is printed.
 """
 
 from __future__ import annotations
@@ -23,17 +24,24 @@ def _print(d: Column, digits: int, grouped: bool) -> Column:
     """Print an already rounded decimal with exactly ``digits`` decimals."""
     if grouped:
         return F.format_number(d, digits)
-    return d.cast(f"decimal(38,{digits})").cast("string")
+    return d.try_cast(f"decimal(38,{digits})").cast("string")
+
+
+def _large(x: Column, digits: int, grouped: bool) -> Column:
+    """A finite double beyond the decimal's range, printed as it is."""
+    text = F.format_number(x.cast("double"), digits)
+    return F.when(F.abs(x) < float("inf"), text if grouped else F.replace(text, F.lit(",")))
 
 
 def _fixed(x: Column, digits: int, grouped: bool) -> Column:
     """``x`` (a double) rounded half away from zero and printed with ``digits`` decimals."""
-    return _print(F.round(_decimal(x), digits), digits, grouped)
+    return F.coalesce(_print(F.round(_decimal(x), digits), digits, grouped), _large(x, digits, grouped))
 
 
 def _fixed_scaled(x: Column, shift: int, digits: int, grouped: bool) -> Column:
     """Like ``_fixed`` for ``x * 10 ** shift``: rounded once, before it is scaled."""
-    return _print(F.round(_decimal(x), digits + shift) * F.lit(10.0 ** shift).cast("decimal(10,6)"), digits, grouped)
+    scaled = F.try_multiply(F.round(_decimal(x), digits + shift), F.lit(10.0 ** shift).cast("decimal(10,6)"))
+    return F.coalesce(_print(scaled, digits, grouped), _large(x * 10.0 ** shift, digits, grouped))
 
 
 def format_value(value: Column, value_format: Column) -> Column:

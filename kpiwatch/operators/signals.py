@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 RECENT_ROWS = 3
 BASELINE_ROWS = 12
+VALUES_NEEDED = RECENT_ROWS + BASELINE_ROWS
 SEASONAL_LAG = 12
 
 
@@ -65,11 +66,10 @@ def add_baseline(df: DataFrame, keys: list[str], order: str, value: str = "value
     its status is ``positive`` when it is good for the business.
     """
     wf = finite_window(keys, order, value)
-    need = RECENT_ROWS + BASELINE_ROWS
     recent_w = wf.rowsBetween(-(RECENT_ROWS - 1), Window.currentRow)
-    base_w = wf.rowsBetween(-(need - 1), -RECENT_ROWS)
+    base_w = wf.rowsBetween(-(VALUES_NEEDED - 1), -RECENT_ROWS)
     v = F.col(value)
-    ready = v.isNotNull() & (F.row_number().over(wf) >= need)
+    ready = v.isNotNull() & (F.row_number().over(wf) >= VALUES_NEEDED)
     df = df.withColumns({
         "recent_average": F.when(ready, F.avg(v).over(recent_w)),
         "baseline_average": F.when(ready, F.avg(v).over(base_w)),

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from kpiwatch.functions import stories, tones
 from kpiwatch.functions.formats import format_signed_change, format_value
 from kpiwatch.operators.bands import BOARD_MULTIPLIER, DEFAULT_WINDOW, add_signal_bands
-from kpiwatch.operators.signals import SEASONAL_LAG, add_baseline, add_momentum, add_streak
+from kpiwatch.operators.signals import SEASONAL_LAG, VALUES_NEEDED, add_baseline, add_momentum, add_streak
 from kpiwatch.operators.views import last_n, view_size
 
 
@@ -108,7 +108,7 @@ def summarize(frame: DataFrame, keys: list[str], order: str, value: str = "value
                             stories.baseline_sentence(F.col("baseline_code"), subject,
                                                       format_value(F.col("_ra"), fmt),
                                                       format_value(F.col("_ba"), fmt),
-                                                      format_signed_change(F.col("baseline_shift"), fmt)))
+                                                      format_signed_change(F.col("baseline_shift"), fmt), VALUES_NEEDED))
     no_data = F.concat(F.lit("No data for "), subject, F.lit(" in the selected view."))
     out = out.withColumn("narrative", F.when(F.col("status") == "ok", narrative).otherwise(no_data))
     return out.drop("_v", "_ra", "_ba")

@@ -21,7 +21,9 @@ from kpiwatch.operators.bands import (
 )
 from kpiwatch.operators.levels import level_shifts as find_level_shifts
 from kpiwatch.operators.readings import current_readings, with_catalog
-from kpiwatch.operators.signals import RECENT_ROWS, add_baseline, add_momentum, add_streak, baseline_segments, direction_sign
+from kpiwatch.operators.signals import (
+    RECENT_ROWS, VALUES_NEEDED, add_baseline, add_momentum, add_streak, baseline_segments, direction_sign,
+)
 from kpiwatch.operators.summary import signal_frame, summarize
 from kpiwatch.operators.views import DEFAULT_VIEW, last_n, latest_observation as latest_obs
 from kpiwatch.sources.editions import merge_edition
@@ -337,7 +339,7 @@ def baseline_story(spark: SparkSession, data_dir: str) -> DataFrame:
     fmt = F.coalesce(F.col("value_format"), F.lit("number"))
     sentence = stories.baseline_sentence(code, _subject(), format_value(F.col("recent_average"), fmt),
                                          format_value(F.col("baseline_average"), fmt),
-                                         format_signed_change(F.col("shift"), fmt))
+                                         format_signed_change(F.col("shift"), fmt), VALUES_NEEDED)
     return t.select(*SERIES, "period", code.alias("code"), sentence.alias("sentence"))
 
 
