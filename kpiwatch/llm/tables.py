@@ -14,6 +14,22 @@ from kpiwatch.session import checkpoint_dir, find_package
 from kpiwatch.sources import tables
 
 
+ROWS_AT_ONCE = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def prepare_workers(spark: SparkSession, most_rows: int = 2000) -> None:
+    """Make the package known to Spark's Python workers and hand them at most ``most_rows`` texts at once.
+
+    Texts are long: both the executor and its workers hold several copies of
+    each batch, and Spark's usual 10,000 rows take much of a small executor.
+    A smaller setting of the session stays.
+    """
+    find_package(spark)
+    rows = int(spark.conf.get(ROWS_AT_ONCE))
+    if rows <= 0 or rows > most_rows:
+        spark.conf.set(ROWS_AT_ONCE, most_rows)
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` of ``data_dir``, for operators whose Python code runs in Spark's workers."""
     find_package(spark)
