@@ -1,165 +1,112 @@
 """The KPI board that follows both the subscription export and the churn feed.
 
 Every monthly figure is a sum over accounts, so a change of one account is a
-few signed amounts in a few months.  Three streams, each with its own log and
+few signed amounts in a few months.  Three streams, each with its own
 checkpoint, turn the feeds into such amounts:
 
-* subscriptions: a newer version takes back the terms of the one before and adds its own;
-* churn events: each event id is passed on once;
-* accounts: terms and churn months of an account are its state, and what
-  changes in its monthly figures is logged, the old ones with a minus.
+* subscriptions: the terms of every version are logged;
+* churn events are logged as they come;
+* accounts: those that new rows of the two logs name are worked out anew, and
+  what has changed in their monthly figures is logged.
 
 The board is the sum of the last log, whatever the order in which rows came.
 """
 
 from __future__ import annotations
 
-import json
-from collections import Counter
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kpiwatch.functions.dates import period_start
-from kpiwatch.operators.kpis import KPI_COLUMNS, SIGNAL_METRICS, kpi_from_deltas
-from kpiwatch.operators.lifecycle import subscription_terms
+from kpiwatch.operators.kpis import KPI_COLUMNS, SIGNAL_METRICS, kpi_from_deltas, signed_points
+from kpiwatch.operators.lifecycle import latest_versions, lifecycle_facts, subscription_terms
 from kpiwatch.plans.kpi_signals import board_bands, wide_scenario_table
-from kpiwatch.session import find_package, materialize
+from kpiwatch.session import materialize
 from kpiwatch.sources.headers import bound_churn, bound_subscriptions
 from kpiwatch.streaming.feeds import append_to_log, file_stream, table_files, work_folder
 
-#: Money is counted in cents.
-CHANGE = "account_id string, kind string, s string, e string, cents long, number long"
-MEASURES = ["d_cents", "d_active", "churned_cents", "churned_customers", "new_customers", "n_points", "starts"]
-FIGURES = "account_id string, month date, " + ", ".join(f"{m} long" for m in MEASURES)
-
-
-def _rows(batch: pd.DataFrame, columns: list[str]) -> Iterator[list]:
-    """Plain rows with ``None`` for missing values; most groups have one row, for which pandas is slow."""
-    for row in zip(*(batch[c].tolist() for c in columns)):
-        yield [None if x != x else x for x in row]
-
-
-def _replace_version(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Take back the terms of the version known so far and add those of a newer one."""
-    known = json.loads(state.get[0]) if state.exists else None
-    newest = known
-    for batch in batches:
-        for row in _rows(batch, ["version", "account_id", "s", "e", "cents"]):
-            if newest is None or row[0] > newest[0]:
-                newest = row
-    if newest is known:
-        return
-    state.update((json.dumps(newest),))
-    if known is None or known[1:] != newest[1:]:
-        yield pd.DataFrame([(account, "terms", s, e, cents * number, number)
-                            for (_, account, s, e, cents), number in [(v, n) for v, n in ((known, -1), (newest, 1)) if v]],
-                           columns=["account_id", "kind", "s", "e", "cents", "number"])
-
-
-def account_figures(terms: dict[tuple, list[int]], churn: dict[str, int], named: bool) -> dict[str, Counter]:
-    """An account's part in the ``MEASURES`` of each month.
-
-    ``terms`` maps start and end month to cents and number of subscriptions,
-    ``churn`` churn months to their number of events.  Each event repeats all
-    subscriptions.  Without a name (``named``) an account counts as revenue only.
-    """
-    stays: Counter = Counter()
-    for (s, e), (cents, number) in terms.items():
-        for end, times in (churn.items() if churn else [(e, 1)]):
-            if number:
-                stays[s, end if end is not None else e] += cents * times
-    months: dict[str, Counter] = {}
-    at = lambda month: months.setdefault(month, Counter())
-    reached = ""  # the account is active until here; months are texts that sort by time
-    for (s, e), cents in sorted(stays.items(), key=lambda x: (x[0][0] or "", x[0][1] or "")):
-        live = s is not None and (e is None or e > s)
-        if s is not None:
-            at(s).update(n_points=1, starts=1, d_cents=cents if live else 0)
-            at(s)["new_customers"] = int(named)
-        if e is not None:
-            at(e).update(n_points=1, d_cents=-cents if live else 0, churned_cents=cents)
-            at(e)["churned_customers"] = int(named)
-        if live and named and (e or "9999") > reached:
-            at(max(s, reached))["d_active"] += 1
-            if e is not None:
-                at(e)["d_active"] -= 1
-            reached = e or "9999"
-    return months
-
-
-def _update_account(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Apply changes of terms and new churn events to one account, and log how its monthly figures change."""
-    terms, churn = json.loads(state.get[0]) if state.exists else ([], [])
-    terms, churn = {(s, e): [cents, n] for s, e, cents, n in terms}, {month: n for month, n in churn}
-    named = key[0] is not None
-    before = account_figures(terms, churn, named)
-    for batch in batches:
-        for kind, s, e, cents, number in _rows(batch, ["kind", "s", "e", "cents", "number"]):
-            if kind == "terms":
-                held = terms.setdefault((s, e), [0, 0])
-                held[0], held[1] = held[0] + cents, held[1] + number
-            else:
-                churn[e] = churn.get(e, 0) + number
-    terms = {k: v for k, v in terms.items() if v[1]}
-    state.update((json.dumps([[[*k, *v] for k, v in terms.items()], [*churn.items()]]),))
-    after = account_figures(terms, churn, named)
-    rows = []
-    for month in before.keys() | after.keys():
-        change = [after.get(month, Counter())[m] - before.get(month, Counter())[m] for m in MEASURES]
-        if any(change):
-            rows.append((key[0], month, *change))
-    if rows:
-        found = pd.DataFrame(rows, columns=["account_id", "month", *MEASURES])
-        yield found.assign(month=pd.to_datetime(found["month"]).dt.date)
-
-
-def _month_text(month) -> F.Column:
-    return F.date_format(month, "yyyy-MM-dd")
+TERMS = "subscription_id string, version long, account_id string, s date, end_p date, amount decimal(18,2)"
+CHURN = "churn_event_id string, churn_key string, churn_date date"
+MEASURES = {"d_mrr": "decimal(38,2)", "churned_mrr": "decimal(38,2)", "d_active": "long", "churned_customers": "long",
+            "new_customers": "long", "n_points": "long", "starts": "long"}
+FIGURES = "account_id string, month date, " + ", ".join(f"{name} {kind}" for name, kind in MEASURES.items())
 
 
 def stream_terms(spark: SparkSession, source: str, target: str, max_files: int | None = None, file_glob: str | None = None) -> None:
-    """Log how the subscription export changes the terms of accounts."""
+    """Log the terms of every subscription version."""
     versions = bound_subscriptions(file_stream(spark, source, "subscriptions", max_files, file_glob))
-    terms = subscription_terms(versions.withColumn("version", F.unix_micros("updated_at")), keys=("version",)).select(
-        "subscription_id", "version", *_change_columns())
-    changes = terms.groupBy("subscription_id").applyInPandasWithState(_replace_version, CHANGE, "version string", "append", "NoTimeout")
-    append_to_log(changes, f"{target}/terms", f"{target}/checkpoints/terms")
-
-
-def _change_columns() -> list[F.Column]:
-    return [F.col("account_id"), _month_text("s").alias("s"), _month_text("end_p").alias("e"), (F.col("amount") * 100).cast("long").alias("cents")]
+    terms = subscription_terms(versions.withColumn("version", F.unix_micros("updated_at")), keys=("version",))
+    append_to_log(terms, f"{target}/terms", f"{target}/checkpoints/terms")
 
 
 def write_terms(terms: DataFrame, target: str) -> None:
     """Log fixed subscription terms, for a board whose subscriptions do not change."""
-    rows = terms.select(F.lit("terms").alias("kind"), F.lit(1).cast("long").alias("number"), *_change_columns())
-    rows.select("account_id", "kind", "s", "e", "cents", "number").write.parquet(f"{target}/terms")
+    terms.withColumn("version", F.lit(0).cast("long")).write.parquet(f"{target}/terms")
 
 
 def stream_churn(spark: SparkSession, source: str, target: str, max_files: int | None = None, file_glob: str | None = None) -> None:
-    """Log every churn event once."""
+    """Log the churn events; copies are counted once when the log is read."""
     churn, _ = bound_churn(file_stream(spark, source, "churn_events", max_files, file_glob))
-    once = churn.where("churn_key IS NOT NULL").dropDuplicates(["churn_event_id"]).select(
-        F.col("churn_key").alias("account_id"), F.lit("churn").alias("kind"), F.lit(None).cast("string").alias("s"),
-        _month_text(period_start(F.col("churn_date"))).alias("e"), F.lit(0).cast("long").alias("cents"), F.lit(1).cast("long").alias("number"))
-    append_to_log(once, f"{target}/churn", f"{target}/checkpoints/churn")
+    append_to_log(churn.where("churn_key IS NOT NULL").select(*_names(CHURN)), f"{target}/churn", f"{target}/checkpoints/churn")
+
+
+def _names(schema: str) -> list[str]:
+    return [column.split()[0] for column in schema.split(", ")]
+
+
+def _of(rows: DataFrame, keys: DataFrame, key: str, own: str | None = None) -> DataFrame:
+    """Those ``rows`` whose ``key`` (there called ``own``) is among ``keys``; null is a key like any other."""
+    return rows.join(keys.select(F.col(key).alias("__key")), F.col(own or key).eqNullSafe(F.col("__key")), "left_semi")
+
+
+def account_figures(terms: DataFrame, churn: DataFrame) -> DataFrame:
+    """Each account's part in the ``MEASURES`` of each month, from current terms and churn events."""
+    points = signed_points(lifecycle_facts(terms, churn, "account"), ("account_id",))
+    any_of = lambda condition: F.max(F.when(condition, 1).otherwise(0))
+    figures = {"d_mrr": F.sum("d_mrr"), "churned_mrr": F.sum("churned_mrr"), "d_active": F.sum("d_active"),
+               "churned_customers": any_of(F.col("churn_acct").isNotNull()), "new_customers": any_of(F.col("new_acct").isNotNull()),
+               "n_points": F.sum("is_point"), "starts": any_of(F.col("is_start"))}
+    return points.groupBy("account_id", "month").agg(*[
+        F.coalesce(figures[name], F.lit(0)).cast(kind).alias(name) for name, kind in MEASURES.items()])
 
 
 def stream_figures(spark: SparkSession, target: str) -> None:
-    """Log how the changes of terms and churn since the last run alter the monthly figures of their accounts."""
-    find_package(spark)
-    terms, churn = (spark.readStream.schema(CHANGE).parquet(f"{target}/{log}") for log in ("terms", "churn"))
-    figures = terms.unionByName(churn).groupBy("account_id").applyInPandasWithState(_update_account, FIGURES, "account string", "append", "NoTimeout")
-    append_to_log(figures, f"{target}/figures", f"{target}/checkpoints/figures")
+    """Log how the new rows of both logs alter the monthly figures of the accounts they concern.
+
+    A change is the difference between an account's figures now and the sum
+    of those logged before.  So a batch that is repeated after a failure only
+    adds what was still missing.
+    """
+    log = f"{target}/figures"
+    spark.createDataFrame([], FIGURES).write.mode("ignore").parquet(log)
+
+    def log_changes(batch: DataFrame, _: int) -> None:
+        terms, churn, logged = (spark.read.schema(schema).parquet(f"{target}/{name}") for name, schema in (
+            ("terms", TERMS), ("churn", CHURN), ("figures", FIGURES)))
+        if logged.isEmpty():  # all accounts are new
+            account_figures(latest_versions(terms, version="version"), churn).write.mode("append").parquet(log)
+            return
+        named = materialize(batch.distinct())
+        # A subscription may have left an account that only its earlier versions name.
+        before = _of(terms, named.where("subscription_id IS NOT NULL").select("subscription_id").distinct(), "subscription_id")
+        accounts = materialize(named.select("account_id").union(before.select("account_id")).distinct())
+        subscriptions = _of(terms, accounts, "account_id").select("subscription_id").distinct()
+        current = latest_versions(_of(terms, subscriptions, "subscription_id"), version="version")
+        now = account_figures(_of(current, accounts, "account_id"), _of(churn, accounts, "account_id", "churn_key"))
+        past = _of(logged, accounts, "account_id").select("account_id", "month", *[(-F.col(m)).alias(m) for m in MEASURES])
+        changes = now.unionByName(past).groupBy("account_id", "month").agg(
+            *[F.sum(name).cast(kind).alias(name) for name, kind in MEASURES.items()])
+        changes.where(" OR ".join(f"{m} != 0" for m in MEASURES)).write.mode("append").parquet(log)
+
+    terms, churn = (spark.readStream.schema(schema).parquet(f"{target}/{name}") for name, schema in (("terms", TERMS), ("churn", CHURN)))
+    rows = terms.select("account_id", "subscription_id").union(churn.select("churn_key", F.lit(None).cast("string")))
+    query = (rows.writeStream.option("checkpointLocation", f"{target}/checkpoints/figures").foreachBatch(log_changes)
+             .trigger(availableNow=True).start())
+    query.awaitTermination()
 
 
 def stream_board(spark: SparkSession, subscriptions: str, churn_events: str, target: str, max_files: int | None = None,
                  globs: tuple[str | None, str | None] = (None, None)) -> None:
     """Bring the logs below ``target`` up to date with both feeds; a later run goes on where this one ended."""
-    find_package(spark)
     stream_terms(spark, subscriptions, target, max_files, globs[0])
     stream_churn(spark, churn_events, target, max_files, globs[1])
     stream_figures(spark, target)
@@ -167,11 +114,9 @@ def stream_board(spark: SparkSession, subscriptions: str, churn_events: str, tar
 
 def current_kpis(spark: SparkSession, target: str) -> DataFrame:
     """The monthly KPI table from the logs below ``target``."""
-    money = lambda cents: (F.sum(cents).cast("decimal(38,2)") / 100).cast("decimal(38,2)")
-    counts = ["d_active", "churned_customers", "new_customers", "n_points"]
-    return kpi_from_deltas(spark.read.schema(FIGURES).parquet(f"{target}/figures").groupBy("month").agg(
-        money("d_cents").alias("d_mrr"), money("churned_cents").alias("churned_mrr"), *[F.sum(c).alias(c) for c in counts],
-        (F.sum("starts") > 0).alias("has_start")))
+    sums = [F.sum(name).cast(kind).alias(name) for name, kind in MEASURES.items()]
+    months = spark.read.schema(FIGURES).parquet(f"{target}/figures").groupBy("month").agg(*sums)
+    return kpi_from_deltas(months.withColumn("has_start", F.col("starts") > 0))
 
 
 def current_board(spark: SparkSession, target: str) -> DataFrame:

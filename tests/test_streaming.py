@@ -140,6 +140,22 @@ def test_a_subscription_that_moves_leaves_nothing_behind(spark, tmp_path):
         assert [(r.month, r.mrr, r.active_customers) for r in live_board.current_kpis(spark, target).collect()] == [(month, mrr, 1)]
 
 
+def test_a_repeated_batch_adds_what_a_failure_left_out(spark, odd_dir, tmp_path):
+    """Some accounts' figures were logged before the failure, others were not."""
+    from kpiwatch.plans import kpi_reports
+    whole, target = str(tmp_path / "whole"), str(tmp_path / "board")
+    sources = [f"{odd_dir}/{table}.parquet" for table in ("subscriptions", "churn_events")]
+    feeds = [str(tmp_path / n) for n in ("subscriptions", "churn")]
+    for source, feed, table in zip(sources, feeds, ("subscriptions", "churn_events")):
+        _copy_in(spark, source, feed, table)
+    live_board.stream_board(spark, *feeds, whole)
+    logged = spark.read.parquet(f"{whole}/figures")
+    logged.where(F.xxhash64("account_id", "month") % 3 == 0).write.parquet(f"{target}/figures")
+    live_board.stream_board(spark, *feeds, target)
+    got, want = live_board.current_kpis(spark, target), kpi_reports.monthly_kpis(spark, odd_dir)
+    assert rows_of_spark(got, want.columns) == rows_of_spark(want, want.columns)
+
+
 @pytest.mark.parametrize("order", ["-unix_micros(recorded_at)", "xxhash64(reading_id)"], ids=["newest first", "mixed"])
 def test_live_signals_correct_later_months_and_log_changes_once(spark, odd_dir, tmp_path, order):
     from kpiwatch.plans import tenant_signals
