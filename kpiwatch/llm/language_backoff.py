@@ -144,16 +144,15 @@ def identify_languages(documents: DataFrame, model: LanguageModel, text: str = "
     return found.select("*", "__found.lang_pred", "__found.score").drop("__found")
 
 
-def least_belief(model: LanguageModel, unseen: DataFrame, most_documents: int = 500) -> float:
+def least_belief(model: LanguageModel, unseen: DataFrame) -> float:
     """The score below which a text's words fit none of the model's languages.
 
     It is as many times the score of chance, one over the number of languages,
-    as it is below the median score of ``unseen`` rows (``doc_id``, ``text``,
-    ``lang``) whose language the model finds; about ``most_documents`` of each
-    language are used.  Without such rows it is that of chance.
+    as it is below the median score of all ``unseen`` rows (``text``, ``lang``)
+    whose language the model finds.  Without such rows it is that of chance.
     """
     usable = unseen.where(F.col("lang").isNotNull() & F.col("text").isNotNull())
-    found = identify_languages(labelled_sample(usable, "lang", "doc_id", most_documents).select("lang", "text"), model)
+    found = identify_languages(usable.select("lang", "text"), model)
     right = F.when(F.col("lang") == F.col("lang_pred"), F.col("score"))  # a filter would have each text scored twice
     usual = found.agg(F.percentile_approx(right, 0.5)).first()[0]
     chance = 1 / max(1, len(model.languages))

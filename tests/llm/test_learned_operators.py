@@ -84,3 +84,15 @@ def test_texts_in_an_unlearned_language_are_dropped(spark, data_root):
     added = spark.createDataFrame([(-1 - i, t, None) for i, t in enumerate(unlearned + clean)], documents.schema)
     kept = corpus_pipeline.drop_unknown_language(spark, documents.union(added), folder).where("doc_id < 0")
     assert {r.text for r in kept.collect()} == set(clean)
+
+
+def test_the_least_belief_comes_from_all_unseen_rows(spark):
+    counts = [pd.DataFrame({"term": ["the", "der", "the", "der"], "lang": ["en", "de", "de", "en"], "count": [90, 90, 10, 10]})]
+    model = language_backoff.LanguageModel(["de", "en"], counts + [counts[0].head(0)] * language_backoff.GRAMS)
+    # Made-up texts with a share of foreign words of their own each.
+    rows = [(i, "the " * (1201 + i) + "der " * (1200 - i), "en") for i in range(1200)]
+    unseen = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    scores = language_backoff.identify_languages(unseen, model).where("lang_pred = lang")
+    middle = scores.agg(F.count("*"), F.percentile_approx("score", 0.5)).first()
+    assert middle[0] == len(rows)
+    assert language_backoff.least_belief(model, unseen) == pytest.approx((0.5 * middle[1]) ** 0.5, rel=1e-9)
