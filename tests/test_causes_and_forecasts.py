@@ -96,3 +96,11 @@ def test_a_metric_that_follows_another_is_found_at_its_lag(spark, tmp_path):
     assert found["leads", "follows", 2].correlation == pytest.approx(1)
     assert found["leads", "follows", 1].correlation < 0.9
     assert found["leads", "leads", 0].correlation == pytest.approx(1)
+
+
+def test_retention_sorts_the_steps_of_accounts_apart_from_their_facts(spark, small_dir):
+    """What a task sorts for the running sums is not held together with joined and grouped facts."""
+    plan = revenue_history.revenue_retention(spark, small_dir)._jdf.queryExecution().executedPlan().toString().splitlines()
+    sums = max(i for i, line in enumerate(plan) if " Window [" in line)  # the innermost one
+    stage = plan[sums:next(i for i in range(sums, len(plan)) if "Exchange" in plan[i])]
+    assert not [line for line in stage if "Aggregate" in line or "Join" in line]
