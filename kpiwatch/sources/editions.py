@@ -1,9 +1,10 @@
 """Outputs of several tables that change all at once.
 
 Each run writes a new edition into a folder of its own and then names it in
-the file ``current``, which is replaced in one step.  Readers ask for the
-current edition; a run that ends early changes nothing for them.  Earlier
-editions stay until somebody removes them.
+the file ``_current``, which is replaced in one step; Spark's readers do not
+take a file of such a name for data.  Readers ask for the current edition; a
+run that ends early changes nothing for them.  Earlier editions stay until
+somebody removes them.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ def publish(spark: SparkSession, out_dir: str, write: Callable[[str], None]) ->
     name = f"edition-{uuid.uuid4().hex}"
     edition = f"{out_dir.rstrip('/')}/{name}"
     write(edition)
-    draft, current = _path(spark, out_dir, f"_{name}"), _path(spark, out_dir, "current")
+    draft, current = _path(spark, out_dir, f"_{name}"), _path(spark, out_dir, "_current")
     fs = draft.getFileSystem(conf)
     out = fs.create(draft, False)
     out.write(bytearray(name, "utf-8"))
@@ -36,17 +37,27 @@ def publish(spark: SparkSession, out_dir: str, write: Callable[[str], None]) ->
     return edition
 
 
+def _named(spark: SparkSession, out_dir: str) -> str | None:
+    """Name of the current edition; folders published first by an earlier version have it in ``current``."""
+    for pointer in (_path(spark, out_dir, "_current"), _path(spark, out_dir, "current")):
+        fs = pointer.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+        if fs.exists(pointer):
+            file = fs.open(pointer)
+            name = spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(file, "UTF-8")
+            file.close()
+            return name.strip()
+    return None
+
+
 def is_published(spark: SparkSession, out_dir: str) -> bool:
-    path = _path(spark, out_dir, "current")
-    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+    return _named(spark, out_dir) is not None
 
 
 def current_edition(spark: SparkSession, out_dir: str) -> str:
     """Folder of the edition that was published last."""
-    path = _path(spark, out_dir, "current")
-    if not is_published(spark, out_dir):
+    name = _named(spark, out_dir)
+    if name is None:
         raise FileNotFoundError(f"nothing has been published in {out_dir}")
-    name = spark.read.text(path.toString()).first().value
     return f"{out_dir.rstrip('/')}/{name}"
 
 
