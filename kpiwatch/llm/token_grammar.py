@@ -23,6 +23,7 @@ from kpiwatch.llm.pieces import PieceEncoder, text_slices
 from kpiwatch.llm.tables import read_table, saved
 
 SYMBOLS = 1 << 16     # tokens and rules together: symbols take two bytes
+PLACES = 24           # bits by which pairs are looked up
 END = 2               # closes every document
 _HEAD = struct.Struct("<4sIIIIQ")  # magic, alphabet, documents, rules, symbols, tokens
 
@@ -48,27 +49,23 @@ def compress(ids: np.ndarray, alphabet: int, least: int = 8, at_once: int = 8192
         if not len(often):
             break
         often = np.sort(often[np.argsort(-counts[often], kind="stable")[:min(room, at_once)]])
-        chosen, order = ordered[starts[often]], np.argsort(np.argsort(-counts[often], kind="stable"))
+        chosen = ordered[starts[often[np.argsort(-counts[often], kind="stable")]]]
         # Priority of the pair at each position, with len(chosen) for pairs that stay.
-        known = np.zeros(1 << 20, bool)
-        slot = lambda p: (p * np.uint32(0x9E3779B1)) >> np.uint32(12)
-        known[slot(chosen)] = True
-        maybe = np.flatnonzero(known[slot(pairs)])
-        at = np.minimum(np.searchsorted(chosen, pairs[maybe]), len(chosen) - 1)
-        hit = chosen[at] == pairs[maybe]
+        place_of = lambda p: (p * np.uint32(0x9E3779B1)) >> np.uint32(32 - PLACES)
+        ranks, own = np.zeros(1 << PLACES, np.uint16), np.arange(len(chosen))
+        ranks[place_of(chosen)] = own
+        rank = ranks[place_of(pairs)]
         priority = np.full(len(pairs) + 2, len(chosen), np.int32)
-        priority[maybe[hit] + 1] = order[at[hit]]
+        np.copyto(priority[1:-1], rank, where=chosen[rank] == pairs)
+        for i in np.flatnonzero(ranks[place_of(chosen)] != own):  # the few whose place another pair took
+            priority[1:-1][pairs == chosen[i]] = i
         middle = priority[1:-1]
         place = np.flatnonzero((middle < len(chosen)) & (middle <= priority[:-2]) & (middle <= priority[2:]))
         # In a run of one pair, every second position is taken.
         linked = np.append(False, np.diff(place) == 1)
         i = np.arange(len(place))
         place = place[(i - np.maximum.accumulate(np.where(linked, 0, i))) % 2 == 0]
-        fresh = np.empty(len(chosen), np.uint16)
-        fresh[order] = np.arange(len(chosen)) + alphabet + len(rules)
-        by_priority = np.argsort(order)
-        rules = np.concatenate([rules, np.stack([chosen[by_priority] >> np.uint32(16), chosen[by_priority] & np.uint32(0xFFFF)],
-                                                axis=1).astype(np.uint16)])
+        rules = np.concatenate([rules, np.stack([chosen >> np.uint32(16), chosen & np.uint32(0xFFFF)], axis=1).astype(np.uint16)])
         ids = ids.copy()
         ids[place] = (middle[place] + (alphabet + len(rules) - len(chosen))).astype(np.uint16)
         kept = np.ones(len(ids), bool)
