@@ -9,6 +9,7 @@ any stretch of tokens can be decoded without the rest.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import zlib
 from collections.abc import Iterator
@@ -16,15 +17,23 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kpiwatch.llm.pieces import PieceEncoder, text_slices
+from kpiwatch.llm.pieces import text_slices
 from kpiwatch.llm.tables import read_table, saved
 
 SYMBOLS = 1 << 16     # tokens and rules together: symbols take two bytes
 PLACES = 24           # bits by which pairs are looked up
 END = 2               # closes every document
+
+#: Characters that may change how their neighbours are put in lower case or composed.
+CONTEXT = re.compile("[^\0-\u017f\u2000-\u20cf]")
+#: A letter or digit and the mark behind it; the small form of \u0130 ends in a mark of its own.
+MARKED = "([0-9A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f\u0131-\u017f])([.,;:!?|*#$%&])"
+
 _HEAD = struct.Struct("<4sIIIIQ")  # magic, alphabet, documents, rules, symbols, tokens
 
 
@@ -32,6 +41,15 @@ def _pairs(ids: np.ndarray) -> np.ndarray:
     return ids[:-1].astype(np.uint32) << np.uint32(16) | ids[1:]
 
 
+def _joined(parts: list[bytes], order: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids, of two bytes each, of the ``parts`` that ``order`` numbers one after another, and where each of them ends."""
+    sizes = np.fromiter(map(len, parts), np.int64, len(parts)) // 2
+    taken = sizes[order]
+    ends = np.cumsum(taken)
+    shift = (np.cumsum(sizes) - sizes)[order] - (ends - taken)
+    return np.frombuffer(b"".join(parts), "<u2")[np.repeat(shift, taken) + np.arange(taken.sum())], ends
+
+
 def compress(ids: np.ndarray, alphabet: int, least: int = 8, at_once: int = 8192) -> tuple[np.ndarray, np.ndarray]:
     """Sequence and rules (rows of two symbols) for token ids below ``alphabet``.
 
@@ -115,8 +133,9 @@ class Shard:
         ends = np.cumsum(self.lengths[self.sequence], dtype=np.int64)
         first, last = np.searchsorted(ends, [start, stop - 1], side="right") if stop > start else (0, -1)
         part, skip = self.sequence[first:last + 1], start - (int(ends[first - 1]) if first else 0)
-        texts = self._expansions(part)
-        return np.frombuffer(b"".join(map(texts.__getitem__, part.tolist())), "<u2")[skip:skip + stop - start]
+        texts, used, number = self._expansions(part), np.unique(part), np.zeros(SYMBOLS, np.int32)
+        number[used] = np.arange(len(used))
+        return _joined([texts[symbol] for symbol in used.tolist()], number[part])[0][skip:skip + stop - start]
 
     def _expansions(self, symbols: np.ndarray) -> dict[int, bytes]:
         needed, texts = np.zeros(self.alphabet + len(self.rules), bool), {}
@@ -130,43 +149,72 @@ class Shard:
         return texts
 
 
-def _stem(word: str) -> tuple[str, ...]:
-    """A word as the tokenizer sees it: in lower case, with the marks behind its last letter apart."""
-    stem = word.rstrip(".,;:!?|*#$%&")
-    if stem and stem[-1].isalpha() and max(stem) < "\u0180":  # beyond these letters, lower case can depend on context
-        return (stem.lower(), word[len(stem):]) if len(stem) < len(word) else (stem.lower(),)
-    return (word,)
-
-
-@lru_cache(maxsize=2)
-def word_encoder(path: str) -> tuple[PieceEncoder, int]:
-    """Encoder of texts to ids of two bytes, and the size of its vocabulary.
+class WordEncoder:
+    """Turns texts into token ids of two bytes, as the tokenizer file at ``path`` says; ``alphabet`` is the size of its vocabulary.
 
     The tokenizer treats what stands between spaces and line ends on its own,
-    so each such word is encoded once.
+    so each such word is encoded once.  Words are remembered between calls;
+    beyond ``remembered`` of them the memory starts anew.
     """
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+    def __init__(self, path: str, remembered: int = 400_000):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.alphabet, self.remembered, self.codes = self.tokenizer.get_vocab_size(), remembered, {}
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        self.closes = np.zeros(self.alphabet, bool)  # tokens that end a word
+        self.closes[[i for token, i in self.tokenizer.get_vocab().items() if suffix and token.endswith(suffix)]] = True
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        if len(self.codes) > self.remembered:
+            self.codes = {}
+        # The tokenizer ignores case, and parts a letter or digit from a mark behind it: both leave fewer different words.
+        lowered = pa.array([t if CONTEXT.search(t) else t.lower() for t in texts], pa.string())
+        parted = pc.replace_substring_regex(pc.replace_substring(lowered, "\n", " "), MARKED, r"\1 \2")
+        words = pc.split_pattern(parted, " ")
+        numbered = words.values.dictionary_encode()
+        distinct = numbered.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [word for word in distinct if word not in self.codes]
+        plain = [word for word in new if word.isalpha()]
+        self.codes.update(zip(plain, self._lines(plain)))
+        mixed = [word for word in new if not word.isalpha()]
+        self.codes.update(zip(mixed, self._words(mixed)))
+        ids, ends = _joined([self.codes[word] for word in distinct], numbered.indices.to_numpy())
+        cuts = np.append(0, ends)[words.offsets.to_numpy()].tolist()
+        return [ids[a:b].tobytes() for a, b in zip(cuts, cuts[1:])]
+
+    def _lines(self, words: list[str], width: int = 100) -> list[bytes]:
+        """Codes of words of letters only, encoded as lines of text: faster, if the tokens show where each word ends."""
+        coded = []
+        for start in range(0, len(words), 20_000):
+            part = words[start:start + 20_000]
+            lines = [" ".join(part[i:i + width]) for i in range(0, len(part), width)]
+            found = self.tokenizer.encode_batch_fast(lines, add_special_tokens=False)
+            ids = np.concatenate([np.array(line.ids, "<u2") for line in found])
+            cuts = np.append(0, np.flatnonzero(self.closes[ids]) + 1)
+            coded += _cut(ids, cuts) if len(cuts) == len(part) + 1 else self._words(part)
+        return coded
 
-    def encode(words: list[str]) -> list[bytes]:
+    def _words(self, words: list[str]) -> list[bytes]:
         coded = []
         for start in range(0, len(words), 20_000):
             part = words[start:start + 20_000]
-            found = tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(found.ids, "<u2").tobytes()
-            cuts = (2 * np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(part) + 1))).tolist()
-            coded += [ids[a:b] for a, b in zip(cuts, cuts[1:])]
+            found = self.tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
+            coded += _cut(np.array(found.ids, "<u2"), np.searchsorted(np.array(found.word_ids, np.int64), np.arange(len(part) + 1)))
         return coded
 
-    stems = PieceEncoder(lambda word: word, encode)
 
-    def encode_words(words: list[str]) -> list[bytes]:
-        return stems([_stem(word) for word in words])
+def _cut(ids: np.ndarray, cuts: np.ndarray) -> list[bytes]:
+    data, cuts = ids.tobytes(), (2 * cuts).tolist()
+    return [data[a:b] for a, b in zip(cuts, cuts[1:])]
+
 
-    return PieceEncoder(lambda text: text.replace("\n", " ").split(" "), encode_words), tokenizer.get_vocab_size()
+@lru_cache(maxsize=2)
+def word_encoder(path: str) -> WordEncoder:
+    return WordEncoder(path)
 
 
 def write_token_files(documents: DataFrame, tokenizer: str, tokens: int = 4_000_000) -> DataFrame:
@@ -180,12 +228,12 @@ def write_token_files(documents: DataFrame, tokenizer: str, tokens: int = 4_000_
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
-        (encoder, alphabet), part = word_encoder(tokenizer), TaskContext.get().partitionId()
+        encoder, part = word_encoder(tokenizer), TaskContext.get().partitionId()
         end, number, ids, coded, held = struct.pack("<H", END), 0, [], [], 0
 
         def shard() -> pd.DataFrame:
             return pd.DataFrame({"part": [part], "number": [number], "n_tokens": [held],
-                                 "file": [Shard.pack(ids, coded, alphabet)]})
+                                 "file": [Shard.pack(ids, coded, encoder.alphabet)]})
 
         for batch in batches:
             texts = batch["text"].tolist()

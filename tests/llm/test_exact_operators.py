@@ -91,6 +91,23 @@ def test_token_files_give_back_every_token(documents, tokenizers):
         start += len(ids)
 
 
+def test_new_words_are_encoded_together_and_like_the_library(tokenizers, monkeypatch):
+    """Case, marks and accents in made-up odd places change no token; words of letters do not go the slow way one by one."""
+    encoder = token_grammar.WordEncoder(os.path.join(tokenizers, "word_bpe_49k.json"), remembered=300)
+    rng, apart = random.Random(4), []
+    slow = encoder._words
+    monkeypatch.setattr(encoder, "_words", lambda words: apart.extend(words) or slow(words))
+    signs = "aAbTtIi\u0130\u017f\u00df\u03a3\u03c2\u00c5\u212b \n\t\x1c\x85\u2028.,;:!?|'\u2019\"-_<>/=09\u00b2\u6f22\u0307\u030a\u030c\u0338\u20ac"
+    texts = ["".join(rng.choice(signs) for _ in range(rng.randint(0, 40))) for _ in range(1500)]
+    texts += ["", "\u0130? \u0130.", "It's. IT'S, x'll!", "<|endoftext|>. A</w> b", "J\u030c j\u030c"]
+    for part in (texts[:700], texts[700:]):
+        found = encoder.tokenizer.encode_batch(part, add_special_tokens=False)
+        assert encoder(part) == [np.array(f.ids, "<u2").tobytes() for f in found]
+    apart.clear()
+    encoder(["Plain words, in Latin letters: déjà vu. Nothing else!\nNEW lines"])
+    assert not any(word.isalpha() for word in apart)
+
+
 def test_a_shard_decodes_any_stretch():
     ids = np.array([3, 4, 5, 3, 4, 5, 3, 3, 3, 3, 3, 9] * 40, "<u2")
     shard = token_grammar.Shard(token_grammar.Shard.pack([1, None], [ids[:99].tobytes(), ids[99:].tobytes()], 10))
